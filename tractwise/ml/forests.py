@@ -1,0 +1,190 @@
+"""Random forests for a hyperparameter search.
+
+For one forest MLlib's regressor does well. But it has no least size for a node that splits, and a
+search with it takes a pass for every level of every candidate and fold. Here the trees of all
+those forests grow together, a level per pass, from histograms over all training rows.
+"""
+
+import math
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml import Estimator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tractwise.ml.blocks import Block, Key
+from tractwise.ml.evaluation import ErrorSums
+from tractwise.ml.stages import NO_FOLD, RegressionStage, param
+from tractwise.ml.tree_models import FEATURE_BINS, BinnedBlocks, TreeSumModel
+from tractwise.ml.trees import Splits, Tree, add_to_histogram, best_splits
+from tractwise.ml.validation import held_out_errors
+
+# A pass grows only as many trees as have histograms of this total size.
+_HISTOGRAM_BYTES_PER_PASS = 256 * 1024 * 1024
+
+# How often a resample holds a row, for each of 2**12 equally likely draws: Poisson with mean 1.
+_DRAW_BITS = 12
+_REPEATS = np.searchsorted(
+    np.cumsum([1 / (math.e * math.factorial(times)) for times in range(10)]),
+    (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS,
+)
+
+_FEATURES_PER_SPLIT = {"all": lambda features: features, "sqrt": math.isqrt}
+
+
+class RandomForest(RegressionStage, Estimator):
+    """The mean of regression trees, each grown on its own resample of the rows."""
+
+    numTrees = param("numTrees", "the number of trees")
+    maxDepth = param("maxDepth", "the greatest depth of a tree, at least 1")
+    minSplitFraction = param("minSplitFraction", "the least share of the rows in a node that splits")
+    minLeafFraction = param("minLeafFraction", "the least share of the rows in a leaf")
+    maxFeatures = param("maxFeatures", "how many features each split may use: 'all' or 'sqrt'")
+    seed = param("seed", "the seed of the resamples and of the features open to each split")
+
+    DEFAULTS = {
+        "numTrees": 100,
+        "maxDepth": 6,
+        "minSplitFraction": 0.0,
+        "minLeafFraction": 0.0,
+        "maxFeatures": "all",
+        "seed": 0,
+    }
+
+    def _fit(self, dataset: DataFrame) -> TreeSumModel:
+        size = self.getOrDefault(self.numTrees)
+        with BinnedBlocks(dataset, self, F.lit(0), size) as blocks:
+            (trees,) = _grow(blocks, [(self, NO_FOLD)])
+        return TreeSumModel(trees=list(map(blocks.node_table, trees)), **self.column_params())
+
+
+def cross_validate_forests(
+    df: DataFrame, forests: Sequence[RandomForest], folds: int
+) -> list[list[ErrorSums]]:
+    """Per forest and value of the column ``fold``, the errors there of a fit to the other rows."""
+    runs = [(forest, fold) for forest in forests for fold in range(folds)]
+    with BinnedBlocks(df, forests[0], F.col("fold"), len(runs)) as blocks:
+        grown = _grow(blocks, runs)
+
+        def predict(model: int, block: Block, rows: np.ndarray) -> np.ndarray:
+            bins = block.features.take(rows, axis=1)
+            return sum(tree.predict(bins) for tree in grown[model])
+
+        return held_out_errors(blocks, len(forests), folds, predict)
+
+
+class _Rules(NamedTuple):
+    """What all trees of one forest have in common."""
+
+    held_out: int
+    max_depth: int
+    min_split_fraction: float
+    min_leaf_fraction: float
+    features: int
+    features_per_split: int
+
+
+class _Sapling(NamedTuple):
+    """A growing tree, with the leaves that may still split and the size of its resample."""
+
+    rules: _Rules
+    seed: int
+    tree: Tree
+    open_leaves: np.ndarray
+    resample_size: float = 0.0
+
+    @property
+    def histogram_shape(self) -> tuple[int, int, int]:
+        return self.rules.features_per_split, len(self.open_leaves), FEATURE_BINS
+
+    def candidate_features(self) -> np.ndarray:
+        """The features that may split each open leaf, in one column per leaf."""
+        random = np.random.default_rng([self.seed, self.tree.depth])
+        shuffled = random.random((self.rules.features, len(self.open_leaves))).argsort(axis=0)
+        return np.sort(shuffled[: self.rules.features_per_split], axis=0)
+
+    def measure(self, block: Block, histogram: np.ndarray) -> None:
+        """Add the block's resampled rows that lie in open leaves to the histogram."""
+        # Multiplying the rows' hashes by the tree's odd seed gives it draws of its own.
+        repeats = _REPEATS[(block.hashes * np.uint64(self.seed)) >> (64 - _DRAW_BITS)]
+        rows = np.flatnonzero((repeats > 0) & (block.folds != self.rules.held_out))
+        slot_of = np.full(len(self.tree.left), -1)
+        slot_of[self.open_leaves] = np.arange(len(self.open_leaves))
+        slots = slot_of[self.tree.leaf_of(block.features, rows)]
+        rows, slots = rows[slots >= 0], slots[slots >= 0]
+        if self.rules.features_per_split == self.rules.features:
+            bins = block.features.take(rows, axis=1)
+        else:
+            bins = block.features[self.candidate_features()[:, slots], rows]
+        add_to_histogram(histogram, bins, slots, block.labels[rows], repeats[rows])
+
+    def decide(self, histogram: np.ndarray) -> tuple:
+        """From the complete histogram the open leaves' splits, and the cell of the first of them."""
+        first = histogram[0, 0].sum(dtype=complex)
+        min_leaf = self.rules.min_leaf_fraction * (self.resample_size or first.imag)
+        slots, choices, bins, sides = best_splits(histogram, min_leaf)
+        features = self.candidate_features()[choices, slots]
+        return (self.open_leaves[slots], features, bins, sides), first
+
+    def deepened(self, splits: Splits, first: complex) -> "_Sapling":
+        rules, size = self.rules, self.resample_size or first.imag
+        parent = self.tree if self.tree.depth else Tree.stump(first.real / max(size, 1))
+        tree = parent.split(splits)
+        least = size * max(rules.min_split_fraction, 2 * rules.min_leaf_fraction)
+        may_split = (splits.sides.imag.ravel() >= least) & (tree.depth < rules.max_depth)
+        return _Sapling(rules, self.seed, tree, len(parent.left) + np.flatnonzero(may_split), size)
+
+
+def _plant(forest: RandomForest, held_out: int, features: int) -> list[_Sapling]:
+    get = forest.getOrDefault
+    limits = map(get, ("maxDepth", "minSplitFraction", "minLeafFraction"))
+    rules = _Rules(held_out, *limits, features, _FEATURES_PER_SPLIT[get("maxFeatures")](features))
+    seeds = np.random.default_rng(get("seed")).integers(2**64, size=get("numTrees"), dtype=np.uint64)
+    return [_Sapling(rules, seed | 1, Tree.stump(), np.zeros(1, int)) for seed in seeds.tolist()]
+
+
+def _grow(blocks: BinnedBlocks, runs: Sequence[tuple[RandomForest, int]]) -> list[list[Tree]]:
+    """Each forest's trees, fitted without the given fold and scaled so that their sum is the mean."""
+    forests = [_plant(forest, fold, blocks.feature_count) for forest, fold in runs]
+    while places := [
+        (forest, at)
+        for forest in forests
+        for at, sapling in enumerate(forest)
+        if len(sapling.open_leaves)
+    ]:
+        deeper = _grow_one_level(blocks, [forest[at] for forest, at in places])
+        for (forest, at), sapling in zip(places, deeper):
+            forest[at] = sapling
+    return list(map(_averaged, forests))
+
+
+def _averaged(forest: Sequence[_Sapling]) -> list[Tree]:
+    """Of very few rows a resample may hold none; its tree has learnt nothing and gets no vote."""
+    trees = [sapling.tree for sapling in forest if sapling.resample_size]
+    return [tree._replace(value=tree.value / len(trees)) for tree in trees] or [Tree.stump()]
+
+
+def _grow_one_level(blocks: BinnedBlocks, waiting: Sequence[_Sapling]) -> list[_Sapling]:
+    """Deepen as many of the leading saplings as fit into one pass, and at least one."""
+    cell_bytes = np.dtype(np.complex64).itemsize
+    sizes = list(accumulate(math.prod(sapling.histogram_shape) * cell_bytes for sapling in waiting))
+    saplings = waiting[: max(sum(size <= _HISTOGRAM_BYTES_PER_PASS for size in sizes), 1)]
+
+    def measure(numbers: range, rows: Iterable[Block]) -> dict[Key, np.ndarray]:
+        histograms = {(at, 0): np.zeros(saplings[at].histogram_shape, np.complex64) for at in numbers}
+        for block in rows:
+            for at in numbers:
+                saplings[at].measure(block, histograms[at, 0])
+        return histograms
+
+    def decide(key: Key, histogram: np.ndarray) -> tuple:
+        return saplings[key[0]].decide(histogram)
+
+    decisions = blocks.total(len(saplings), measure, sizes[len(saplings) - 1], decide)
+    return [
+        sapling.deepened(Splits(*decisions[at, 0][0]), decisions[at, 0][1])
+        for at, sapling in enumerate(saplings)
+    ]

@@ -68,11 +68,16 @@ def fit_scalings(df: DataFrame, columns: Sequence[str], folds: int = 0) -> dict[
     for held_out, index, median, mean_offset, mean_square in moments.collect():
         scaling = scalings[held_out]
         scaling.medians[index] = median
-        scaling.means[index] = median + mean_offset
-        scaling.deviations[index] = np.sqrt(max(mean_square - mean_offset * mean_offset, 0.0))
+        scaling.means[index] = median + _settled(mean_offset)
+        scaling.deviations[index] = np.sqrt(_settled(mean_square - mean_offset * mean_offset))
     return scalings
 
 
+def _settled(total: float) -> float:
+    """Drop the last digits, which vary with the order of summation, so that reruns agree exactly."""
+    return float(f"{total:.12g}")
+
+
 class Preparation(Stage, Estimator, HasInputCols, HasOutputCol):
     """Fills gaps with exact medians, scales to mean 0 and variance 1, and assembles a vector."""
 

@@ -10,23 +10,23 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions import as_column, nan_to_null
+from tractwise.functions import nan_to_null
 from tractwise.operators.frames import small_table
 from tractwise.operators.matrices import sum_over_rows
-from tractwise.operators.ranking import with_mean_rank
+from tractwise.operators.ranking import with_percentile
+from tractwise.operators.statistics import long_values
 
 # Coefficients this close to 0 are rounding noise.
 _NOISE = 1e-9
 
-# A variance below this share of the mean square is the rounding error of a constant.
-_CONSTANT_SHARE = 1e-11
+# Where a variance is less than this share of the mean square, too many of its digits have cancelled.
+_RELIABLE_SHARE = 1e-4
 
 
 def pearson(x: str, y: str) -> Column:
     """Aggregate: Pearson's coefficient of two columns without nulls."""
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return _tidied(F.when(varies, coefficient))
+    return _tidied(F.when(_varies(x) & _varies(y), coefficient))
 
 
 def grouped_correlations(pairs: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
@@ -35,7 +35,7 @@ def grouped_correlations(pairs: DataFrame, by: Sequence[str], x: str, y: str) ->
     The last is Spearman's coefficient. A group without a complete pair gives no row.
     """
     complete = pairs.select(*by, x, y).dropna()
-    ranked = with_mean_rank(with_mean_rank(complete, "_x_rank", x, by), "_y_rank", y, by)
+    ranked = with_percentile(with_percentile(complete, "_x_rank", x, by), "_y_rank", y, by)
     return ranked.groupBy(*by).agg(
         F.count("*").alias("row_count"),
         pearson(x, y).alias("correlation"),
@@ -46,37 +46,54 @@ def grouped_correlations(pairs: DataFrame, by: Sequence[str], x: str, y: str) ->
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``row_count`` and ``correlation`` for every pair ``column_a`` < ``column_b``.
 
-    Two passes serve all pairs: one for the means, and one for the centred cross products.
+    Two passes serve all pairs: one for the columns' means, and one for the cross products around
+    them. A pair whose shared rows lie too far from those means is recomputed in a third.
     """
     columns = sorted(columns)
-    means = df.agg(*[F.avg(nan_to_null(name)) for name in columns]).first()
-    centre = np.array([mean or 0.0 for mean in means])
+    row = F.array(*map(nan_to_null, columns))
+    ranges = long_values(df, columns).groupBy("index").agg(F.avg("value"), _varies("value"))
+    centre, varies = np.zeros(len(columns)), np.zeros(len(columns), bool)
+    for index, mean, has_spread in ranges.dropna().collect():
+        centre[index], varies[index] = mean, has_spread
 
     def cross_products(values: np.ndarray) -> np.ndarray:
         present = ~np.isnan(values)
-        centred = np.where(present, values - centre, 0.0)
-        mask = present.astype(float)
-        return np.stack([mask.T @ mask, centred.T @ mask, (centred**2).T @ mask, centred.T @ centred])
+        centred, mask = np.where(present, values - centre, 0.0), present.astype(float)
+        return np.stack([mask.T @ mask, centred.T @ mask, centred.T**2 @ mask, centred.T @ centred])
 
-    row = F.array(*[as_column(name).cast("double") for name in columns])
-    size = len(columns)
     # Entry (a, b) of each matrix describes column a on the rows where b is present too.
-    counts, sums, squares, products = sum_over_rows(df, row, cross_products, (4, size, size))
-
+    shape = (4, len(columns), len(columns))
+    counts, sums, squares, products = sum_over_rows(df, row, cross_products, shape)
     with np.errstate(invalid="ignore", divide="ignore"):
         scatter = squares - sums**2 / counts
         coefficients = (products - sums * sums.T / counts) / np.sqrt(scatter * scatter.T)
-    varies = scatter > _CONSTANT_SHARE * squares
-    defined = varies & varies.T
+    reliable = scatter > _RELIABLE_SHARE * squares
+
+    pairs = list(combinations(range(len(columns)), 2))
+    defined = [(a, b) for a, b in pairs if varies[a] and varies[b] and counts[a, b] > 1]
+    found = {pair: coefficients[pair] for pair in defined}
+    if doubtful := [(a, b) for a, b in defined if not (reliable[a, b] and reliable[b, a])]:
+        found |= _correlations_of(df, row, doubtful)
 
-    pairs = [
-        (columns[a], columns[b], int(counts[a, b]), coefficients[a, b] if defined[a, b] else None)
-        for a, b in combinations(range(size), 2)
-    ]
+    rows = [(columns[a], columns[b], int(counts[a, b]), found.get((a, b))) for a, b in pairs]
     schema = "column_a string, column_b string, row_count bigint, correlation double"
-    return small_table(df.sparkSession, pairs, schema).withColumn(
-        "correlation", _tidied(F.col("correlation"))
-    )
+    table = small_table(df.sparkSession, rows, schema)
+    return table.withColumn("correlation", _tidied(F.col("correlation")))
+
+
+def _correlations_of(
+    df: DataFrame, row: Column, pairs: Sequence[tuple[int, int]]
+) -> dict[tuple[int, int], float | None]:
+    """Pearson's coefficient for some pairs of positions in the array column ``row``."""
+    stacked = df.select(row.alias("row"), F.explode(F.lit(list(map(list, pairs)))).alias("pair"))
+    x, y = (F.get("row", F.get("pair", side)) for side in (0, 1))
+    complete = stacked.select("pair", x.alias("x"), y.alias("y")).dropna()
+    found = complete.groupBy("pair").agg(pearson("x", "y"))
+    return {tuple(pair): coefficient for pair, coefficient in found.collect()}
+
+
+def _varies(column: str) -> Column:
+    return F.min(column) < F.max(column)
 
 
 def _tidied(coefficient: Column) -> Column:

@@ -73,11 +73,15 @@ def with_row_number(
     return numbered.select(*df.columns, F.col("through").alias(name))
 
 
-def with_mean_rank(df: DataFrame, name: str, value: str, by: Sequence[str]) -> DataFrame:
-    """Rank the rows of each group by a non-null value; tied rows share their mean rank."""
+def with_percentile(df: DataFrame, name: str, value: str, by: Sequence[str]) -> DataFrame:
+    """Add the share of its group that lies below each row's non-null value, ties counting half.
+
+    It is the mean rank of the tied rows, scaled to lie between 0 and 1.
+    """
     placed = running_totals(df.groupBy(*by, value).count(), by, [value], "count")
-    ranks = placed.select(*by, value, ((F.col("before") + F.col("through") + 1) / 2).alias(name))
-    return lookup_join(df, ranks, [*by, value])
+    percentile = (F.col("before") + F.col("through")) / (2 * F.col("total"))
+    percentiles = placed.select(*by, value, percentile.alias(name))
+    return lookup_join(df, percentiles, [*by, value]).select(*df.columns, name)
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:

@@ -12,6 +12,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tractwise.functions import row_hash
 from tractwise.operators.frames import collect_bounded, small_table
@@ -91,14 +92,15 @@ def _deal(
     strata = collect_bounded(
         histogram.groupBy("_stratum").agg(F.sum("count")).orderBy("_stratum"), MAX_STRATA, "strata"
     )
+    ranks = cuts_for([size for _, size in strata])
     cuts = small_table(
         df.sparkSession,
         [
-            (name.asDict(), number, cut)
-            for (name, _), ranks in zip(strata, cuts_for([size for _, size in strata]))
-            for number, cut in enumerate(ranks)
+            (name.asDict(), number, rank)
+            for (name, _), stratum_ranks in zip(strata, ranks)
+            for number, rank in enumerate(stratum_ranks)
         ],
-        units.select("_stratum", F.lit(0).alias("_cut"), F.lit(0).cast("long").alias("_rank")).schema,
+        StructType([units.schema["_stratum"]]).add("_cut", "integer").add("_rank", "long"),
     )
 
     # The first ticket beyond a cut has the cut's rank, counted from 0.
@@ -118,9 +120,12 @@ def _deal(
         .agg(F.collect_list("_ticket").alias("_first_tickets"))
     )
 
-    passed = F.filter("_first_tickets", lambda first: F.col("_ticket") >= first)
+    is_beyond = [
+        (F.col("_ticket") >= F.get("_first_tickets", number)).eqNullSafe(True).cast("int")
+        for number in range(max(map(len, ranks), default=0))
+    ]
     return (
         ticketed.join(F.broadcast(first_tickets), "_stratum", "left")
-        .withColumn("_part", F.coalesce(F.array_size(passed), F.lit(0)))
+        .withColumn("_part", sum(is_beyond, F.lit(0)))
         .drop("_stratum", "_ticket", "_first_tickets")
     )

@@ -48,6 +48,11 @@ def model_rows(encoded: DataFrame) -> DataFrame:
     return split_by_row(encoded).select(*ROW_KEY, "stratum", "split", LABEL, *FEATURES)
 
 
+def stored_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`model_rows` of the base table, computed once for the several passes of a fit."""
+    return materialize(model_rows(encoded_table(spark, data_dir)))
+
+
 def training_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
 

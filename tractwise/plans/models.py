@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from tractwise.ml.boosting import BoostedTrees, fit_boosters
 from tractwise.ml.ensemble import weighted_ensemble
 from tractwise.ml.evaluation import error_metrics
-from tractwise.ml.linear import linear_regression
+from tractwise.ml.forests import RandomForest
+from tractwise.ml.linear import lasso, least_squares
 from tractwise.ml.networks import NeuralNetwork
 from tractwise.ml.preparation import Preparation
 from tractwise.ml.stages import load_model, save_model
 from tractwise.plans.base_tables import ROW_KEY, abt_panel
 from tractwise.plans.city import LABEL, SEED
 from tractwise.plans.encoding import FEATURES, encode, encoded_table
-from tractwise.plans.features import fit_preparation, model_rows, split_by_row, training_rows
+from tractwise.plans.features import (
+    fit_preparation,
+    model_rows,
+    split_by_row,
+    stored_model_rows,
+    training_rows,
+)
 from tractwise.storage import materialize, work_folder
 
 SCORED_COLUMNS = [*ROW_KEY, "split", LABEL]
@@ -33,14 +40,19 @@ def booster(max_depth: int = 5, learning_rate: float = 0.1, loss: str = "squared
 
 
 def forest(
-    trees: int = 100, max_depth: int = 6, min_leaf_fraction: float = 0.01, max_features: str = "all"
-) -> RandomForestRegressor:
-    return RandomForestRegressor(
+    trees: int,
+    max_depth: int,
+    min_split_fraction: float,
+    min_leaf_fraction: float,
+    max_features: str,
+) -> RandomForest:
+    return RandomForest(
         labelCol=LABEL,
         numTrees=trees,
         maxDepth=max_depth,
-        minWeightFractionPerNode=min_leaf_fraction,
-        featureSubsetStrategy=max_features,
+        minSplitFraction=min_split_fraction,
+        minLeafFraction=min_leaf_fraction,
+        maxFeatures=max_features,
         seed=FOREST_SEED,
     )
 
@@ -90,12 +102,20 @@ def with_predictions(rows: DataFrame, models: dict[str, Model]) -> DataFrame:
 
 def linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict child poverty by ordinary least squares."""
-    return _scores(prepared_rows(spark, data_dir), linear_regression(LABEL))
+    return _scores(prepared_rows(spark, data_dir), least_squares(LABEL))
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict child poverty with a random forest of 100 trees."""
-    return _scores(prepared_rows(spark, data_dir), forest())
+    estimator = RandomForestRegressor(
+        labelCol=LABEL,
+        numTrees=100,
+        maxDepth=6,
+        minWeightFractionPerNode=0.01,
+        featureSubsetStrategy="all",
+        seed=FOREST_SEED,
+    )
+    return _scores(prepared_rows(spark, data_dir), estimator)
 
 
 def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +153,8 @@ def saved_model_scoring(
 ) -> DataFrame:
     """Save a Lasso model with its preparation, load it back and score unprepared rows with both."""
     folder = f"{work_folder(spark, 'model', work_dir)}/lasso_model"
-    rows = model_rows(encoded_table(spark, data_dir))
-    stages = [Preparation(inputCols=FEATURES), linear_regression(LABEL, SAVED_MODEL_ALPHA)]
+    rows = stored_model_rows(spark, data_dir)
+    stages = [Preparation(inputCols=FEATURES), lasso(LABEL, SAVED_MODEL_ALPHA)]
     model = Pipeline(stages=stages).fit(training_rows(rows))
     save_model(spark, model, folder)
     models = {"fitted": model, "reloaded_prediction": load_model(spark, folder)}
@@ -146,7 +166,7 @@ def saved_model_scoring(
 def borough_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's errors per split and borough; a null borough stands for the whole split."""
     rows = prepare(split_by_row(encode(abt_panel(spark, data_dir), keep=["borough"])))
-    scored = linear_regression(LABEL).fit(training_rows(rows)).transform(rows)
+    scored = least_squares(LABEL).fit(training_rows(rows)).transform(rows)
     groups = scored.groupingSets([["split", "borough"], ["split"]], "split", "borough")
     return groups.agg(*error_metrics(LABEL))
 

@@ -1,26 +1,38 @@
 """What the models are for: deciding which communities get outreach and mental-health resources."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.operators.ranking import with_row_number
+from tractwise.functions import parse_count, per_thousand
+from tractwise.operators.joins import lookup_join
+from tractwise.operators.ranking import with_percentile, with_row_number
 from tractwise.plans.base_tables import tracts_over_panel
 from tractwise.plans.boroughs import year_panel
-from tractwise.plans.city import LABEL, parquet_tables
+from tractwise.plans.city import LABEL, Tables, parquet_tables
 from tractwise.plans.encoding import encode
 from tractwise.plans.features import model_rows
 from tractwise.plans.records import clean_tracts, tracts_with_label
 from tractwise.plans.searches import over_lasso_grid, search_lassos
-from tractwise.sources.schemas import CENSUS
+from tractwise.plans.tracts import tract_event_rates
+from tractwise.sources.schemas import CENSUS, JOBS
 from tractwise.storage import materialize
 
+# How much each sign of need counts for each service. These weights are policy, not statistics.
+SERVICE_WEIGHTS = {
+    "outreach": {"poverty": 0.5, "evictions": 0.35, "job_scarcity": 0.15},
+    "mental_health": {"poverty": 0.5, "complaints": 0.35, "job_scarcity": 0.15},
+}
+
+# The percentile assumed where a sign is unknown, as for the rates of a tract without a box.
+_TYPICAL = 0.5
+
 
 def predicted_need(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned Lasso's mean prediction for every populated tract, labelled or not."""
     tables = parquet_tables(spark, data_dir)
     panel = materialize(year_panel(tables))
     labelled = encode(tracts_over_panel(tracts_with_label(tables(CENSUS)), panel))
-    _, model = search_lassos(model_rows(labelled), over_lasso_grid)
+    _, model = search_lassos(materialize(model_rows(labelled)), over_lasso_grid)
     populated = clean_tracts(tables(CENSUS).where(F.col("totalpop") > 0))
     return (
         model.transform(encode(tracts_over_panel(populated, panel), keep=["borough"]))
@@ -34,3 +46,69 @@ def tract_priority_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     neediest_first = [F.desc("predicted_childpoverty"), "census_tract"]
     ranked = with_row_number(predicted_need(spark, data_dir), "city_rank", neediest_first)
     return with_row_number(ranked, "borough_rank", ["city_rank"], by=["borough"])
+
+
+def resource_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each populated tract's share of the outreach and of the mental-health budget.
+
+    Predicted child poverty, evictions, complaints and the scarcity of public jobs each become a
+    city-wide percentile, so that no outlier or unit dominates. Their weighted mean is the tract's
+    need for a service, and a budget is shared in proportion to residents times need.
+    """
+    rates = tract_event_rates(spark, data_dir).select(
+        "census_tract", "evictions_per_1000", "complaints_per_1000"
+    )
+    tracts = predicted_need(spark, data_dir).drop(LABEL).join(rates, "census_tract")
+    openings = _openings_by_borough(parquet_tables(spark, data_dir))
+    tracts = materialize(
+        lookup_join(tracts, openings, ["borough"]).select(*tracts.columns, "openings_per_1000")
+    )
+    tracts = materialize(tracts.join(_service_needs(tracts), "census_tract"))
+
+    demands = {name: F.col("totalpop") * F.col(f"{name}_need") for name in SERVICE_WEIGHTS}
+    totals = tracts.agg(*[F.sum(demand).alias(name) for name, demand in demands.items()]).first()
+    needs = [
+        F.struct(F.col(f"{name}_need").alias("need"), F.lit(name).alias("service"))
+        for name in SERVICE_WEIGHTS
+    ]
+    shares = tracts.withColumns(
+        {f"{name}_share": demand / totals[name] for name, demand in demands.items()}
+    ).withColumn("lead_service", F.greatest(*needs)["service"])
+    return with_row_number(shares, "priority", [F.greatest(*needs)["need"].desc(), "census_tract"])
+
+
+def _openings_by_borough(tables: Tables) -> DataFrame:
+    """Public job openings per 1,000 residents. A work address may end in ', <borough>'."""
+    borough = F.lower(F.trim(F.substring_index("work_location", ",", -1))).alias("borough")
+    openings = (
+        tables(JOBS)
+        .groupBy(borough, "job_id")
+        .agg(F.max(parse_count("num_of_positions")).alias("openings"))
+        .groupBy("borough")
+        .agg(F.sum("openings").alias("openings"))
+    )
+    residents = clean_tracts(tables(CENSUS)).groupBy("borough").agg(F.sum("totalpop").alias("people"))
+    rate = per_thousand(F.coalesce("openings", F.lit(0)), "people")
+    return residents.join(openings, "borough", "left").select("borough", rate.alias("openings_per_1000"))
+
+
+def _service_needs(tracts: DataFrame) -> DataFrame:
+    """Per tract ``<service>_need``, between 0 and 1."""
+    signs = tracts.select(
+        "census_tract",
+        F.col("predicted_childpoverty").alias("poverty"),
+        F.col("evictions_per_1000").alias("evictions"),
+        F.col("complaints_per_1000").alias("complaints"),
+        (-F.col("openings_per_1000")).alias("job_scarcity"),
+    ).unpivot("census_tract", None, "sign", "value")
+
+    def percentile(sign: str) -> Column:
+        known = F.max(F.when(F.col("sign") == sign, F.col("percentile")))
+        return F.coalesce(known, F.lit(_TYPICAL))
+
+    needs = [
+        sum(weight * percentile(sign) for sign, weight in weights.items()).alias(f"{service}_need")
+        for service, weights in SERVICE_WEIGHTS.items()
+    ]
+    placed = with_percentile(signs.dropna(), "percentile", "value", ["sign"])
+    return placed.groupBy("census_tract").agg(*needs)

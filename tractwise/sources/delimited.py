@@ -89,7 +89,8 @@ def write_delimited(df: DataFrame, folder: str, source: Source) -> None:
                 value = F.replace(value, F.lit(character), F.lit(" "))
         return value.alias(field.name)
 
-    df.select(*[flattened(field) for field in source.schema]).write.csv(
+    # The writer quotes a line that starts with the comment mark, so that is one no value holds.
+    df.select(*map(flattened, source.schema)).write.option("comment", "\r").csv(
         folder,
         sep=source.separator,
         header=True,

@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_CONCURRENT_ACTIONS = 10
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -15,6 +17,6 @@ def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
     """``action(item)`` for each item, in order. The jobs keep the caller's job group and pool."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

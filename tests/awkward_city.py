@@ -1,4 +1,4 @@
-"""A tiny city in which nearly every row is odd. All of it, dirt included, is made up for the tests."""
+"""A tiny city in which nearly every row is odd. It is all made up for the tests, dirt included."""
 
 import math
 import random
@@ -157,7 +157,7 @@ def _jobs(chance: random.Random) -> list[dict]:
 def _deliveries() -> list[dict]:
     def event_files(source, date: str) -> dict[tuple[str, str], list[str]]:
         good = line_of(source, borough="QUEENS", **{date: "1/5/2020"})
-        dirt = ["", " ", "\t\t", '"open\tquote\\', good + "\t", source.header.upper(), "#not a comment"]
+        dirt = ["", " ", "\t\t", '"open\tquote\\', good + "\t", source.header.upper(), "#hash"]
         return {
             (source.name, f"{source.name} a/../*"): [source.header, good, good, *dirt],
             (source.name, f"_{source.name}"): [line + "\r" for line in (source.header, good, "")],

@@ -14,7 +14,8 @@ def unbroken_run(spark, small_city):
 
 def test_every_row_of_the_base_table_is_scored(small_city, unbroken_run):
     columns = [*ROW_KEY, "childpoverty"]
-    assert_same_rows(unbroken_run.select(columns), sql_result(small_city, "abt_panel").select(columns))
+    base_table = sql_result(small_city, "abt_panel")
+    assert_same_rows(unbroken_run.select(columns), base_table.select(columns))
     test = unbroken_run.to_pandas().query("split == 'test'")
     assert r_squared(test.childpoverty, test.prediction) > 0.6
 
@@ -24,7 +25,9 @@ def test_a_stage_is_refused_before_its_predecessors(spark, tmp_path):
         Chain(spark, str(tmp_path / "raw"), str(tmp_path / "out")).run_stage("encode")
 
 
-def test_a_stopped_run_resumes_with_the_same_result(spark, small_city, tmp_path, monkeypatch, unbroken_run):
+def test_a_stopped_run_resumes_with_the_same_result(
+    spark, small_city, tmp_path, monkeypatch, unbroken_run
+):
     raw_dir = stage_raw_files(spark, small_city, str(tmp_path / "raw"), SOURCES)
     output = tmp_path / "out"
 

@@ -23,7 +23,8 @@ def test_each_eviction_file_is_added_once(spark, tmp_path):
     second = {("evictions", "b"): eviction_file("Bronx", "")}
 
     def refresh(name: str, files: dict, evictions: list):
-        tables = write_tables(tmp_path / name, {"evictions": evictions, "landed_lines": landed(files)})
+        rows = {"evictions": evictions, "landed_lines": landed(files)}
+        tables = write_tables(tmp_path / name, rows)
         return eviction_panel_refresh(spark, tables, str(tmp_path / "work"))
 
     assert_same_rows(refresh("monday", first, history), [("bronx", 0, 3, 2)])
@@ -38,7 +39,8 @@ def test_an_older_census_revision_never_replaces_a_newer_one(spark, tmp_path):
 
     def upsert(first_id: int, *lines: str):
         delivery = landed({("census", "file"): [CENSUS.header, *lines]}, first_id)
-        tables = write_tables(tmp_path / str(first_id), {"census": census, "landed_lines": delivery})
+        rows = {"census": census, "landed_lines": delivery}
+        tables = write_tables(tmp_path / str(first_id), rows)
         stored = census_revision_upsert(spark, tables, str(tmp_path / "work"))
         return stored.select("censustract", "totalpop", "men", "line_id")
 

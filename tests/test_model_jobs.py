@@ -62,7 +62,7 @@ def results(spark, small_city, work_dir) -> dict[str, pd.DataFrame]:
     def run(name: str) -> pd.DataFrame:
         folders = [str(work_dir / name)] if name in STORING_JOBS else []
         result = JOBS[name](spark, small_city, *folders).toArrow().to_pandas()
-        return result.sort_values(ROW_KEY, ignore_index=True) if "complaint_type" in result else result
+        return result.sort_values([key for key in ROW_KEY if key in result], ignore_index=True)
 
     names = list(dict.fromkeys([*STORING_JOBS, *SEARCH_JOBS, *OTHER_JOBS, *SCORING_JOBS]))
     return dict(zip(names, run_concurrently(spark, run, names)))
@@ -124,7 +124,8 @@ def test_borough_errors_add_up_to_the_overall_ones(results):
         boroughs = metrics.dropna(subset="borough")
         assert overall.row_count == boroughs.row_count.sum() == len(scores)
         assert overall.mse == pytest.approx(np.average(boroughs.mse, weights=boroughs.row_count))
-        assert overall.r2 == pytest.approx(r_squared(scores.childpoverty, scores.prediction), abs=1e-4)
+        expected_r2 = r_squared(scores.childpoverty, scores.prediction)
+        assert overall.r2 == pytest.approx(expected_r2, abs=1e-4)
 
 
 @pytest.mark.parametrize("name", SEARCH_JOBS)
@@ -142,11 +143,12 @@ def test_the_adaptive_search_does_as_well_as_the_grid(results):
     assert adaptive.mean_rmse.min() <= 1.02 * grid.mean_rmse.min()
 
 
-def test_the_lasso_weights_are_optimal_and_are_those_reported(spark, results, training_set, work_dir):
+def test_the_lasso_weights_are_optimal_and_reported(spark, results, training_set, work_dir):
     features, labels = training_set
     table = results["lasso_coefficients"].sort_values("position")
     assert table.feature.tolist() == [*FEATURES, "intercept"]
-    weights, intercept, alpha = table.coefficient.values[:-1], table.coefficient.iloc[-1], table.alpha[0]
+    *weights, intercept = table.coefficient
+    (alpha,) = set(table.alpha)
     assert intercept == pytest.approx(labels.mean())
     errors = labels - intercept - features @ weights
     objective = np.mean(errors**2) / 2 + alpha * np.abs(weights).sum()
@@ -229,7 +231,8 @@ def test_whole_budgets_go_to_tracts_by_need(results):
     def percentile(values: pd.Series) -> pd.Series:
         return ((values.rank() - 0.5) / values.count()).fillna(0.5)
 
-    shared = 0.5 * percentile(tracts.predicted_childpoverty) + 0.15 * percentile(-tracts.openings_per_1000)
+    shared = 0.5 * percentile(tracts.predicted_childpoverty)
+    shared += 0.15 * percentile(-tracts.openings_per_1000)
     for service, events in [("outreach", "evictions"), ("mental_health", "complaints")]:
         need = shared + 0.35 * percentile(tracts[f"{events}_per_1000"])
         demand = need * tracts.totalpop

@@ -52,7 +52,8 @@ def test_levels_come_in_their_own_order(spark):
 def test_unknown_and_null_values_set_no_indicator(spark):
     levels = {"borough": ["bronx", "staten island"], "year": [-4]}
     rows = [("staten island", -4, 1.5), ("BRONX", None, None)]
-    encoded = one_hot(small_table(spark, rows, "borough string, year int, x double"), levels, ["year"])
+    table = small_table(spark, rows, "borough string, year int, x double")
+    encoded = one_hot(table, levels, keep=["year"])
     assert encoded.columns == ["year", "borough_bronx", "borough_staten_island", "year_m4", "x"]
     assert_same_rows(encoded, [(-4, 0, 1, 1, 1.5), (None, 0, 0, 0, None)])
     assert list(indicator_names(levels).values())[1:] == ["borough_staten island", "year_-4"]

@@ -13,7 +13,9 @@ from tractwise.sources.delimited import read_delimited, write_delimited
 from tractwise.sources.exchange import read_csv, write_csv
 from tractwise.sources.schemas import Source
 
-NOTES = Source("notes", StructType().add("name", "string").add("text", "string").add("n", "integer"))
+NOTES = Source(
+    "notes", StructType().add("name", "string").add("text", "string").add("n", "integer")
+)
 
 
 def test_every_line_but_the_first_and_the_empty_ones_is_a_row(spark, tmp_path):
@@ -53,7 +55,10 @@ def test_each_file_loses_one_line_however_files_are_split_or_packed(
 )
 def test_a_registered_table_returns_the_staged_rows(spark, tmp_path, source):
     kept = [('"quoted', ' é "a" \\ ', 1), ("#hash", "x", None), (None, None, None)]
-    changed = {(f"a{source.separator}b", "c\r\nd", 2): ("a b", "c  d", 2), ("", "", 3): (None, None, 3)}
+    changed = {
+        (f"a{source.separator}b", "c\r\nd", 2): ("a b", "c  d", 2),
+        ("", "", 3): (None, None, 3),
+    }
     folder = str(tmp_path / "files")
     write_delimited(small_table(spark, [*kept, *changed], source.schema), folder, source)
     database = Database(spark, "source_tests")
@@ -82,7 +87,7 @@ def test_partitions_keep_their_spelling_and_are_pruned(spark, tmp_path):
     assert_same_rows(bronx.select("name"), [("BRONX",), ("Bronx",)])
 
 
-def test_any_value_survives_the_csv_round_trip(spark, tmp_path):
+def test_any_value_reads_back_from_csv_unchanged(spark, tmp_path):
     texts = ["007", "", None, " padded ", 'a,"b"\\', "two\nlines\r\n", "#hash", "null"]
     numbers = [0.1 + 0.2, 1e-300, None, -0.0, 1e22, 3.0, float("inf"), 2.5]
     table = small_table(spark, zip(texts, numbers), "`a text` string, `number_-4` double")
@@ -94,4 +99,5 @@ def test_any_value_survives_the_csv_round_trip(spark, tmp_path):
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text("whole,fraction,text\n1,1,1\n,2.5,x\n")
-    assert [kind for _, kind in read_csv(spark, str(tmp_path)).dtypes] == ["int", "double", "string"]
+    inferred = read_csv(spark, str(tmp_path))
+    assert [kind for _, kind in inferred.dtypes] == ["int", "double", "string"]

@@ -59,7 +59,21 @@ def test_overlaps_equal_trying_every_pair(spark, broadcast_levels):
         for a, b in combinations(sorted(boxes), 2)
     ]
     overlaps = BoxIndex(small_table(spark, boxes, BOX_SCHEMA), "area").overlaps()
-    assert_same_rows(overlaps, [pair for pair in shared if pair[2] <= pair[3] and pair[4] <= pair[5]])
+    expected = [pair for pair in shared if pair[2] <= pair[3] and pair[4] <= pair[5]]
+    assert_same_rows(overlaps, expected)
+
+
+def test_points_meet_few_boxes_that_do_not_hold_them(spark):
+    places = [(float(row), float(column)) for row in range(40) for column in range(40)]
+    tiles = [(south, south + 0.9, west, west + 0.9) for south, west in places]
+    spots = [(south, south, west, west) for south, west in places]
+    slivers = [(row + 0.4, row + 0.6, -200.0, 40.0) for row in range(40)]
+    shapes = [*tiles, *spots, *slivers, (-1e6, 1e6, -1e6, 1e6)]
+    boxes = small_table(spark, [(str(at), *shape) for at, shape in enumerate(shapes)], BOX_SCHEMA)
+    points = small_table(spark, [(0, y + 0.5, x + 0.5) for y, x in places], POINT_SCHEMA)
+    index = BoxIndex(boxes, "area")
+    assert index.join_points(points).count() == 3 * len(places)
+    assert index.candidates(points).count() <= 4 * len(places)
 
 
 def test_an_event_counts_in_every_box_that_holds_it(spark):

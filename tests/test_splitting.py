@@ -33,7 +33,8 @@ def test_apportioned_seats_add_up_and_stay_within_one_of_their_quota(sizes, shar
     seats = math.ceil(share * sum(sizes))
     shares = apportion(seats, sizes)
     assert sum(shares) == seats
-    assert all(abs(got - Fraction(seats * size, sum(sizes))) < 1 for got, size in zip(shares, sizes))
+    quotas = [Fraction(seats * size, sum(sizes)) for size in sizes]
+    assert all(abs(got - quota) < 1 for got, quota in zip(shares, quotas))
 
 
 @pytest.mark.parametrize(
@@ -70,7 +71,8 @@ def test_a_grouped_split_counts_groups_and_never_divides_one(spark):
 
 @pytest.mark.parametrize("size", [3, 5, 1003])
 def test_folds_differ_by_at_most_one_row(spark, size):
-    counts = dict(with_folds(spark.range(size), ["id"], 5, seed=1).groupBy("fold").count().collect())
+    folded = with_folds(spark.range(size), ["id"], 5, seed=1)
+    counts = dict(folded.groupBy("fold").count().collect())
     assert set(counts) <= set(range(5)) and sum(counts.values()) == size
     assert {counts.get(fold, 0) for fold in range(5)} <= {size // 5, size // 5 + 1}
 

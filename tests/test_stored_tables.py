@@ -39,7 +39,8 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, tmp_path):
 
 def test_an_interrupted_write_leaves_the_earlier_table_in_force(spark, tmp_path):
     store_table(spark.range(1), str(tmp_path))
-    with pytest.raises(InterruptedError), VersionedFolder(spark, str(tmp_path)).replacement() as path:
+    folder = VersionedFolder(spark, str(tmp_path))
+    with pytest.raises(InterruptedError), folder.replacement() as path:
         spark.range(5).write.parquet(path)
         raise InterruptedError
     assert load_table(spark, str(tmp_path)).count() == 1

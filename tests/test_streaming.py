@@ -38,7 +38,9 @@ def crash_twice(monkeypatch) -> None:
 
 
 @pytest.mark.parametrize(("job", "source"), STREAMS, ids=[job.__name__ for job, _ in STREAMS])
-def test_restarts_neither_lose_nor_repeat_rows(spark, tmp_path, configure, monkeypatch, awkward_city, job, source):
+def test_restarts_neither_lose_nor_repeat_rows(
+    spark, tmp_path, configure, monkeypatch, awkward_city, job, source
+):
     tables = awkward_tables()
     data_dir, work_dir = tmp_path / "data", str(tmp_path / "work")
     write_rows(data_dir / "census_block.parquet", CENSUS_BLOCK, tables["census_block"])

@@ -32,7 +32,8 @@ def pivoted(data_dir: str, name: str, prefix: str) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def wide_tables(data_dir) -> dict[str, pd.DataFrame]:
-    tracts, outcomes = stated(data_dir, "labelled_tracts"), stated(data_dir, "borough_outcome_pivot")
+    tracts = stated(data_dir, "labelled_tracts")
+    outcomes = stated(data_dir, "borough_outcome_pivot")
     tract_evictions = pivoted(data_dir, "tract_year_evictions", "evictions")
     tract_complaints = pivoted(data_dir, "tract_label_complaints", "complaints")
     borough_complaints = pivoted(data_dir, "borough_label_complaints", "complaints")
@@ -48,7 +49,8 @@ def wide_tables(data_dir) -> dict[str, pd.DataFrame]:
 
 
 @pytest.mark.parametrize(
-    "name", ["tract_eviction_pivot", "borough_complaint_pivot", "abt_borough_wide", "abt_tract_wide"]
+    "name",
+    ["tract_eviction_pivot", "borough_complaint_pivot", "abt_borough_wide", "abt_tract_wide"],
 )
 def test_wide_tables(spark, data_dir, wide_tables, name):
     result = JOBS[name](spark, data_dir)
@@ -118,7 +120,8 @@ def test_distinct_locations_are_exact_while_they_are_few(spark, data_dir):
 def test_the_preview_shows_a_hundred_dated_evictions(spark, data_dir):
     preview = JOBS["eviction_preview"](spark, data_dir).collect()
     assert len(preview) == 100 and all(row.executed_date for row in preview)
-    assert Counter(rows_of(preview)) <= Counter(rows_of(pq.read_table(f"{data_dir}/evictions.parquet")))
+    evictions = pq.read_table(f"{data_dir}/evictions.parquet")
+    assert Counter(rows_of(preview)) <= Counter(rows_of(evictions))
 
 
 @pytest.mark.parametrize(
@@ -158,7 +161,31 @@ def test_the_catalog_lists_every_declared_column(spark, small_city):
 
 
 def test_inference_would_turn_tract_codes_into_numbers(spark, small_city):
-    types = {row.column_name: row[2:] for row in JOBS["inferred_export_types"](spark, small_city).collect()}
+    columns = JOBS["inferred_export_types"](spark, small_city).collect()
+    types = {row.column_name: (row.declared_type, row.inferred_type) for row in columns}
     assert types["census_tract"] == ("string", "bigint")
     assert types["borough_staten island"] == types["relative_data_year_-4"] == ("int", "int")
     assert types["childpoverty"] == ("double", "double")
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("abt_null_audit", 0),
+        ("crime_partitioned_table", 0),
+        ("feature_schema_profile", 49),
+        ("lasso_penalty_path", 0),
+        ("load_gzip_complaints", 0),
+        ("stream_latest_complaints", 0),
+        ("tract_complaint_pivot", 0),
+        ("train_test_export", 0),
+        ("variance_screen", 48),
+    ],
+)
+def test_empty_tables_are_no_error(spark, empty_city, name, rows):
+    assert JOBS[name](spark, empty_city).count() == rows
+
+
+def test_a_model_is_not_fitted_to_empty_tables(spark, empty_city):
+    with pytest.raises(ValueError, match="no training rows"):
+        JOBS["linear_scores"](spark, empty_city)

@@ -1,9 +1,10 @@
 """Column expressions. All are built from Spark's own functions, and none fails on dirty input."""
 
 from tractwise.functions.columns import as_column, is_missing, safe_names
-from tractwise.functions.dates import parse_date, parse_year, year_digits
+from tractwise.functions.dates import is_date, parse_date, parse_year, year_digits
 from tractwise.functions.hashing import row_fingerprint, row_hash, uniform_draw
 from tractwise.functions.numbers import (
+    as_doubles,
     is_decimal,
     nan_to_null,
     parse_count,
@@ -24,10 +25,12 @@ from tractwise.functions.text import (
 
 __all__ = [
     "as_column",
+    "as_doubles",
     "blank_to_null",
     "code_prefix",
     "fold_case",
     "has_text",
+    "is_date",
     "is_decimal",
     "is_missing",
     "matches_whole",

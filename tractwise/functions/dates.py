@@ -7,6 +7,7 @@ from tractwise.functions.columns import as_column
 from tractwise.functions.text import matches_whole
 
 _MONTH_DAY_YEAR = r"[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
+_IN_EVERY_MONTH = r"(?:0?[1-9]|1[0-2])/(?:1[0-9]|2[0-8]|0?[1-9])/(?!0000)[0-9]{4}"
 
 
 def parse_date(text: Column | str) -> Column:
@@ -21,6 +22,11 @@ def parse_date(text: Column | str) -> Column:
     return F.when(matches_whole(text, _MONTH_DAY_YEAR), iso.try_cast("date"))
 
 
+def is_date(text: Column | str) -> Column:
+    """Whether :func:`parse_date` can read the text. Only days after the 28th need the calendar."""
+    return matches_whole(text, _IN_EVERY_MONTH) | parse_date(text).isNotNull()
+
+
 def parse_year(text: Column | str) -> Column:
     """The year of a real M/D/YYYY date, else null."""
     return F.year(parse_date(text))

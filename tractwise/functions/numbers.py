@@ -4,6 +4,8 @@ Text is checked against a pattern before it is cast, because Spark's casts also
 such as 'NaN', 'Infinity' and '1d' that are dirt in these sources. Outer spaces are ignored.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ def nan_to_null(number: Column | str) -> Column:
     return F.nanvl(as_column(number).cast("double"), F.lit(None))
 
 
+def as_doubles(columns: Iterable[Column | str]) -> Column:
+    """Numeric columns of any types as one array of doubles."""
+    return F.array(*map(as_column, columns)).cast("array<double>")
+
+
 def per_thousand(count: Column | str, population: Column | str) -> Column:
     """A count per 1,000 residents; null unless the population is positive."""
     population = as_column(population)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def error_metrics(label: str, prediction: str = "prediction") -> list[Column]:
-    """Aggregates ``row_count``, ``mse``, ``rmse`` and ``r2``; the last is null for constant labels."""
+    """Aggregates ``row_count``, ``mse``, ``rmse`` and ``r2``, which is null for equal labels."""
     mse = F.avg(F.pow(F.col(prediction) - F.col(label), 2))
     return [
         F.count("*").alias("row_count"),

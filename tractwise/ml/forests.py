@@ -24,6 +24,7 @@ from tractwise.ml.validation import held_out_errors
 
 # A pass grows only as many trees as have histograms of this total size.
 _HISTOGRAM_BYTES_PER_PASS = 256 * 1024 * 1024
+_CELL = np.dtype(np.complex64)
 
 # How often a resample holds a row, for each of 2**12 equally likely draws: Poisson with mean 1.
 _DRAW_BITS = 12
@@ -40,7 +41,7 @@ class RandomForest(RegressionStage, Estimator):
 
     numTrees = param("numTrees", "the number of trees")
     maxDepth = param("maxDepth", "the greatest depth of a tree, at least 1")
-    minSplitFraction = param("minSplitFraction", "the least share of the rows in a node that splits")
+    minSplitFraction = param("minSplitFraction", "the least share of the rows in a splitting node")
     minLeafFraction = param("minLeafFraction", "the least share of the rows in a leaf")
     maxFeatures = param("maxFeatures", "how many features each split may use: 'all' or 'sqrt'")
     seed = param("seed", "the seed of the resamples and of the features open to each split")
@@ -122,7 +123,7 @@ class _Sapling(NamedTuple):
         add_to_histogram(histogram, bins, slots, block.labels[rows], repeats[rows])
 
     def decide(self, histogram: np.ndarray) -> tuple:
-        """From the complete histogram the open leaves' splits, and the cell of the first of them."""
+        """From the complete histogram the open leaves' splits, and the first leaf's total."""
         first = histogram[0, 0].sum(dtype=complex)
         min_leaf = self.rules.min_leaf_fraction * (self.resample_size or first.imag)
         slots, choices, bins, sides = best_splits(histogram, min_leaf)
@@ -130,6 +131,7 @@ class _Sapling(NamedTuple):
         return (self.open_leaves[slots], features, bins, sides), first
 
     def deepened(self, splits: Splits, first: complex) -> "_Sapling":
+        """The sapling one level on. ``first`` matters at the root, where it sums the resample."""
         rules, size = self.rules, self.resample_size or first.imag
         parent = self.tree if self.tree.depth else Tree.stump(first.real / max(size, 1))
         tree = parent.split(splits)
@@ -142,12 +144,13 @@ def _plant(forest: RandomForest, held_out: int, features: int) -> list[_Sapling]
     get = forest.getOrDefault
     limits = map(get, ("maxDepth", "minSplitFraction", "minLeafFraction"))
     rules = _Rules(held_out, *limits, features, _FEATURES_PER_SPLIT[get("maxFeatures")](features))
-    seeds = np.random.default_rng(get("seed")).integers(2**64, size=get("numTrees"), dtype=np.uint64)
+    random = np.random.default_rng(get("seed"))
+    seeds = random.integers(2**64, size=get("numTrees"), dtype=np.uint64)
     return [_Sapling(rules, seed | 1, Tree.stump(), np.zeros(1, int)) for seed in seeds.tolist()]
 
 
 def _grow(blocks: BinnedBlocks, runs: Sequence[tuple[RandomForest, int]]) -> list[list[Tree]]:
-    """Each forest's trees, fitted without the given fold and scaled so that their sum is the mean."""
+    """Each forest's trees, fitted without its fold and scaled so that their sum is their mean."""
     forests = [_plant(forest, fold, blocks.feature_count) for forest, fold in runs]
     while places := [
         (forest, at)
@@ -169,12 +172,11 @@ def _averaged(forest: Sequence[_Sapling]) -> list[Tree]:
 
 def _grow_one_level(blocks: BinnedBlocks, waiting: Sequence[_Sapling]) -> list[_Sapling]:
     """Deepen as many of the leading saplings as fit into one pass, and at least one."""
-    cell_bytes = np.dtype(np.complex64).itemsize
-    sizes = list(accumulate(math.prod(sapling.histogram_shape) * cell_bytes for sapling in waiting))
+    sizes = list(accumulate(math.prod(each.histogram_shape) * _CELL.itemsize for each in waiting))
     saplings = waiting[: max(sum(size <= _HISTOGRAM_BYTES_PER_PASS for size in sizes), 1)]
 
     def measure(numbers: range, rows: Iterable[Block]) -> dict[Key, np.ndarray]:
-        histograms = {(at, 0): np.zeros(saplings[at].histogram_shape, np.complex64) for at in numbers}
+        histograms = {(at, 0): np.zeros(saplings[at].histogram_shape, _CELL) for at in numbers}
         for block in rows:
             for at in numbers:
                 saplings[at].measure(block, histograms[at, 0])

@@ -14,7 +14,7 @@ from pyspark.ml.param.shared import HasInputCols, HasOutputCol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions import nan_to_null
+from tractwise.functions import as_doubles, nan_to_null
 from tractwise.ml.stages import NO_FOLD, Stage, param
 from tractwise.operators.ranking import exact_quantiles
 from tractwise.operators.statistics import value_counts
@@ -51,9 +51,11 @@ def fit_scalings(df: DataFrame, columns: Sequence[str], folds: int = 0) -> dict[
         counts = value_counts(df, columns).withColumn("held_out", F.lit(NO_FOLD))
     counts = materialize(counts)
 
-    # Measured from the median a filled gap is 0, a constant column exactly 0, and no sum cancels.
+    # There is one median per fold and column, however many rows there are.
     key = ["held_out", "index"]
-    medians = exact_quantiles(counts, key, [0.5]).select(*key, F.get("quantiles", 0).alias("median"))
+    medians = exact_quantiles(counts, key, [0.5]).withColumn("median", F.get("quantiles", 0))
+
+    # Measured from the median a filled gap is 0, a constant column exactly 0, and no sum cancels.
     offset = F.coalesce(F.col("value") - F.col("median"), F.lit(0.0))
     moments = (
         counts.join(F.broadcast(medians), key)
@@ -74,7 +76,7 @@ def fit_scalings(df: DataFrame, columns: Sequence[str], folds: int = 0) -> dict[
 
 
 def _settled(total: float) -> float:
-    """Drop the last digits, which vary with the order of summation, so that reruns agree exactly."""
+    """Drop the last digits, which vary with the order of summation, so that reruns agree."""
     return float(f"{total:.12g}")
 
 
@@ -103,18 +105,19 @@ class PreparationModel(Stage, Model, HasInputCols, HasOutputCol):
         statistics = {name: values.tolist() for name, values in scaling._asdict().items()}
         return cls(inputCols=list(columns), outputCol=output, **statistics)
 
-    def scaled_columns(self) -> dict[str, Column]:
-        """Each input column, filled and scaled."""
+    def scaled_array(self) -> Column:
+        """The input columns, filled and scaled, as an array.
+
+        This is a loop because one expression per column is more code than the JVM will compile.
+        """
 
-        def scaled(name: str, median: float, mean: float, deviation: float) -> Column:
-            if not deviation > 0:
-                return F.lit(0.0)
-            return (F.coalesce(nan_to_null(name), F.lit(median)) - mean) / deviation
+        def scaled(value: Column, statistics: Column) -> Column:
+            median, mean, deviation = statistics[0], statistics[1], statistics[2]
+            centred = F.coalesce(nan_to_null(value), median) - mean
+            return F.when(deviation > 0, centred / deviation).otherwise(0.0)
 
-        names = self.getInputCols()
-        statistics = [self.getOrDefault(name) for name in Scaling._fields]
-        return dict(zip(names, map(scaled, names, *statistics)))
+        per_column = np.transpose([self.getOrDefault(name) for name in Scaling._fields])
+        return F.zip_with(as_doubles(self.getInputCols()), F.lit(per_column.tolist()), scaled)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        features = array_to_vector(F.array(*self.scaled_columns().values()))
-        return dataset.withColumn(self.getOutputCol(), features)
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(self.scaled_array()))

@@ -19,7 +19,7 @@ from tractwise.operators.statistics import long_values
 # Coefficients this close to 0 are rounding noise.
 _NOISE = 1e-9
 
-# Where a variance is less than this share of the mean square, too many of its digits have cancelled.
+# A variance below this share of the mean square has lost too many digits to cancellation.
 _RELIABLE_SHARE = 1e-4
 
 

@@ -17,10 +17,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is about to be multiplied or heavily worked on.
 
-    An input that already has enough partitions, as any large one does, is not shuffled.
+    An input that already keeps half the cores busy, as any large one does, is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -18,6 +18,9 @@ _FIELD_BYTES = 8
 # Only the heaviest keys are salted, which bounds their broadcast. The rest join as they are.
 _MAX_HOT_KEYS = 100_000
 
+# The sizes of keys are estimated from a sample. That affects only the balance, never the result.
+_SAMPLED_ROWS_PER_SLICE = 500
+
 _LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -54,10 +57,12 @@ def salted_join(
         raise TypeError(f"The join keys {list(on)} must have the same types on both sides.")
 
     rows_per_slice = HOT_KEY_ROWS.get(facts.sparkSession)
+    fraction = min(_SAMPLED_ROWS_PER_SLICE / rows_per_slice, 1.0)
     key_hash = F.xxhash64(*on)
     hot_keys = materialize(
-        facts.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
+        facts.sample(fraction, seed=0)
+        .groupBy(key_hash.alias("_key"))
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_slice)).alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"))
         .limit(_MAX_HOT_KEYS)

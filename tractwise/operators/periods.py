@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from tractwise.functions import as_column, parse_date, year_digits
+from tractwise.functions import as_column, is_date, year_digits
 
 
 @dataclass(frozen=True)
@@ -25,11 +25,8 @@ class YearSpan:
 def dated_within(events: DataFrame, date: str, span: YearSpan) -> DataFrame:
     """The events whose M/D/YYYY text is a real date in the span, with its year as ``year``.
 
-    The cheap test on the year's digits comes first, so only dates in the span are parsed, and
-    each of them once.
+    The cheap test on the year's digits comes first, so only dates in the span are checked.
     """
     digits = year_digits(date)
     in_span = digits.between(f"{span.first:04d}", f"{span.last:04d}")
-    return events.where(in_span & parse_date(date).isNotNull()).withColumn(
-        "year", digits.try_cast("int")
-    )
+    return events.where(in_span & is_date(date)).withColumn("year", digits.try_cast("int"))

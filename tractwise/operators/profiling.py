@@ -63,12 +63,9 @@ def is_sparse(missing: Column, rows: Column) -> Column:
 def missingness_patterns(df: DataFrame) -> DataFrame:
     """Count the rows per set of ``missing_columns``, given as sorted, comma-separated names."""
     fields = sorted(df.schema, key=lambda field: field.name)
-    # Rows are grouped on a short string of flags; only the groups are spelt out.
-    flags = F.concat(*[F.when(is_missing(field), "1").otherwise("0") for field in fields])
-    names = F.filter(
-        F.lit([field.name for field in fields]),
-        lambda _, at: F.col("_flags").substr(at + 1, F.lit(1)) == "1",
-    )
+    # Rows are grouped on their flags; only the groups are spelt out.
+    flags = F.array(*map(is_missing, fields))
+    names = F.filter(F.lit([field.name for field in fields]), lambda _, at: F.get("_flags", at))
     return (
         df.groupBy(flags.alias("_flags"))
         .agg(F.count("*").alias("row_count"))

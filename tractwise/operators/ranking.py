@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractwise.functions import as_column
 from tractwise.operators.joins import lookup_join
 from tractwise.storage import materialize
 
@@ -30,7 +31,7 @@ def running_totals(
     group = F.struct(F.lit(0).alias("_all"), *by)
     ranged = materialize(
         df.repartitionByRange(*by, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_weight": _as_weight(weight)}
+            {"_range": F.spark_partition_id(), "_weight": as_column(weight)}
         )
     ).withColumn("_group", group)
 
@@ -61,10 +62,6 @@ def running_totals(
     )
 
 
-def _as_weight(weight: Column | str) -> Column:
-    return F.col(weight) if isinstance(weight, str) else weight
-
-
 def with_row_number(
     df: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:

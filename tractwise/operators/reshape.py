@@ -19,7 +19,7 @@ Levels = Mapping[str, Sequence[object]]
 def level_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[object, int]]:
     """For each column its non-null values in ascending order, with their row counts, in one pass.
 
-    Every level is to become a column, so more of them than ``spark.sql.pivotMaxValues`` is an error.
+    Levels are to become columns, so more of them than ``spark.sql.pivotMaxValues`` is an error.
     """
     limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     keys = [as_column(name) for name in columns]

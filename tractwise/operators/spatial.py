@@ -5,13 +5,13 @@ put on a grid and joined on the cell, and the exact test runs only on pairs that
 
 No single cell size suits all boxes: one stray point can stretch a box over the whole map. So there
 are nested grids, each eight times coarser than the last, and a box lives on the level where it is
-at most four cells wide. It is thus repeated at most 25 times whatever its size, and meets few
+a few cells wide. However large it is, it is thus repeated a bounded number of times, and meets few
 points that it doesn't hold. A point probes one cell on each level in use.
 
 Boxes are closed on all sides, and may overlap or be a single point.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +27,16 @@ BOUNDS = ["min_lat", "max_lat", "min_long", "max_long"]
 
 _CELL = ["_cell_size", "_row", "_column"]
 _LEVEL_RATIO = 8.0
-_CELLS_PER_BOX_SIDE = 4
+
+# A box spans up to this many cells each way, and an unusually long, thin one that many lengthwise.
+_CELLS_ACROSS = 4
+_MAX_CELLS_ALONG = 1024
+
+# What one box in one cell takes in a broadcast hash table, apart from the name of its area.
 _CELL_ENTRY_BYTES = 112
 
-# Coordinates beyond this share the outermost cells, which keeps cell numbers within 64 bits.
+# Coordinates beyond the reach share the outermost cells, which keeps cell numbers within 64 bits.
+# It also leaves room for no more than 20 levels.
 _GRID_REACH = 2.0**30
 _FINEST_CELL = _LEVEL_RATIO**-8
 
@@ -67,34 +73,42 @@ class BoxIndex:
     def __init__(self, boxes: DataFrame, area: str):
         self.area = area
         self.boxes = materialize(boxes.select(area, *BOUNDS).dropna())
+        self._sized = self.boxes.withColumn("_cell_size", _cell_sizes(self.boxes))
 
-        # At most 20 cell sizes lie between the finest cell and the reach of the grid.
-        extent = F.greatest(_span("min_lat", "max_lat"), _span("min_long", "max_long"))
-        sized = self.boxes.withColumn("_cell_size", F.when(extent > 0, _cell_size_for(extent)))
         entry_bytes = _CELL_ENTRY_BYTES + F.octet_length(as_column(area).cast("string"))
-        levels = sized.groupBy("_cell_size").agg(
-            F.sum(F.coalesce(_cells_covered(), F.lit(1)) * entry_bytes)
-        )
-        self._level_bytes: dict[float, int] = dict(levels.collect())
-
-        # A box that is a single point fits any level, so it doesn't get one of its own.
-        point_box_bytes = self._level_bytes.pop(None, 0)
-        finest = min(self._level_bytes, default=_FINEST_CELL)
-        self._level_bytes[finest] = self._level_bytes.get(finest, 0) + point_box_bytes
-        self._sized = sized.fillna({"_cell_size": finest})
-
-    def join_points(self, points: DataFrame) -> DataFrame:
-        """One row per row of ``points`` and box that holds it, with the box's area added."""
+        levels = self._sized.groupBy("_cell_size").agg(F.sum(_cells_covered() * entry_bytes))
+        level_bytes: dict[float, int] = dict(levels.collect())
+
+        # Levels are broadcast from the lightest on, for as long as their measured size allows. That
+        # covers the few huge boxes, whose cells hold most points. The other levels are shuffled.
+        budget = BROADCAST_BYTES.get(boxes.sparkSession)
+        self._broadcast_levels: list[float] = [] if level_bytes else [_FINEST_CELL]
+        self._shuffled_levels: list[float] = []
+        for cell_size in sorted(level_bytes, key=level_bytes.get):
+            budget -= level_bytes[cell_size]
+            (self._broadcast_levels if budget >= 0 else self._shuffled_levels).append(cell_size)
+
+    def candidates(self, points: DataFrame) -> DataFrame:
+        """Each point with the area and bounds of every box with which it shares a cell."""
+        if self._shuffled_levels:
+            # Looking for hot cells and the two kinds of join would each compute the points anew.
+            points = materialize(points)
 
         def probes(cell_sizes: list[float]) -> DataFrame:
             return points.withColumn("_cell_size", F.explode(F.lit(cell_sizes))).withColumns(
                 {"_row": _cell_of("latitude"), "_column": _cell_of("longitude")}
             )
 
-        inside = F.col("latitude").between(F.col("min_lat"), F.col("max_lat")) & F.col(
-            "longitude"
-        ).between(F.col("min_long"), F.col("max_long"))
-        return self._meet(probes).where(inside).select(*map(as_column, points.columns), self.area)
+        return self._meet(probes).drop(*_CELL)
+
+    def join_points(self, points: DataFrame) -> DataFrame:
+        """One row per row of ``points`` and box that holds it, with the box's area added."""
+        return (
+            self.candidates(points)
+            .where(F.col("latitude").between(F.col("min_lat"), F.col("max_lat")))
+            .where(F.col("longitude").between(F.col("min_long"), F.col("max_long")))
+            .drop(*BOUNDS)
+        )
 
     def totals(self, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Sum the result of :func:`point_counts` per area and ``by``.
@@ -141,40 +155,40 @@ class BoxIndex:
             & (_cell_of("min_long") == F.col("_column"))
         ).drop(*_CELL)
 
-    def _meet(self, probes) -> DataFrame:
-        """Pair the rows that ``probes(cell_sizes)`` puts in cells with the boxes in those cells.
-
-        Levels are broadcast from the lightest on for as long as their measured size allows. That
-        covers the few huge boxes, whose cells hold most points. The other levels are shuffled.
-        """
-        budget = BROADCAST_BYTES.get(self.boxes.sparkSession)
-        light, heavy = [], []
-        for cell_size in sorted(self._level_bytes, key=self._level_bytes.get):
-            budget -= self._level_bytes[cell_size]
-            (light if budget >= 0 else heavy).append(cell_size)
+    def _meet(self, probes: Callable[[list[float]], DataFrame]) -> DataFrame:
+        """Pair the rows that ``probes(cell_sizes)`` puts in cells with the boxes in those cells."""
 
         def cells(cell_sizes: list[float]) -> DataFrame:
             return _cover(self._sized.where(F.col("_cell_size").isin(cell_sizes)))
 
         pairs = []
-        if light:
+        if light := self._broadcast_levels:
             pairs.append(probes(light).join(F.broadcast(cells(light)), _CELL))
-        if heavy:
+        if heavy := self._shuffled_levels:
             pairs.append(salted_join(probes(heavy), cells(heavy), _CELL))
         return union_all(pairs)
 
 
-def _on_grid(coordinate: str) -> Column:
-    return F.greatest(F.least(coordinate, F.lit(_GRID_REACH)), F.lit(-_GRID_REACH))
-
+def _cell_sizes(boxes: DataFrame) -> Column:
+    """The size of the cells on each box's level.
 
-def _span(low: str, high: str) -> Column:
-    return _on_grid(high) - _on_grid(low)
+    It follows the box's longer side up to the median box's, and the shorter side beyond that. With
+    cells as long as itself, a sliver across the map would meet every point on it.
+    """
+    height = _on_grid("max_lat") - _on_grid("min_lat")
+    width = _on_grid("max_long") - _on_grid("min_long")
+    longer, shorter = F.greatest(height, width), F.least(height, width)
+    usual = boxes.agg(F.percentile_approx(F.when(longer > 0, longer), 0.5, 100)).first()[0]
+    wanted = F.greatest(
+        F.greatest(shorter, F.least(longer, F.lit(usual))) / _CELLS_ACROSS,
+        longer / _MAX_CELLS_ALONG,
+        F.lit(_FINEST_CELL),
+    )
+    return F.pow(_LEVEL_RATIO, F.ceil(F.log(_LEVEL_RATIO, wanted)))
 
 
-def _cell_size_for(extent: Column) -> Column:
-    level = F.ceil(F.log(_LEVEL_RATIO, extent / _CELLS_PER_BOX_SIDE))
-    return F.greatest(F.pow(_LEVEL_RATIO, level), F.lit(_FINEST_CELL))
+def _on_grid(coordinate: str) -> Column:
+    return F.greatest(F.least(coordinate, F.lit(_GRID_REACH)), F.lit(-_GRID_REACH))
 
 
 def _cell_of(coordinate: str) -> Column:

@@ -18,6 +18,7 @@ from tractwise.functions import row_hash
 from tractwise.operators.frames import collect_bounded, small_table
 from tractwise.storage import materialize
 
+# The limit on strata bounds everything that is collected or broadcast here.
 MAX_STRATA = 10_000
 
 _BUCKET_BITS = 12

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions import as_column, nan_to_null
+from tractwise.functions import as_doubles, nan_to_null
 from tractwise.operators.ranking import exact_quantiles
 
 
@@ -14,8 +14,7 @@ def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
 
     Carrying an index instead of the column's name keeps the following shuffle narrow.
     """
-    cells = F.array(*[as_column(name).cast("double") for name in columns])
-    stacked = df.select(*keep, F.posexplode(cells).alias("index", "value"))
+    stacked = df.select(*keep, F.posexplode(as_doubles(columns)).alias("index", "value"))
     return stacked.withColumn("value", nan_to_null("value"))
 
 

@@ -108,7 +108,8 @@ class Chain:
 
     def _score(self, path: str) -> None:
         model = PipelineModel.load(f"{self._outputs['tune'].current()}/model")
-        model.transform(self._saved_sets()).select(*SCORED_COLUMNS, "prediction").write.parquet(path)
+        scored = model.transform(self._saved_sets())
+        scored.select(*SCORED_COLUMNS, "prediction").write.parquet(path)
 
     def _saved_sets(self) -> DataFrame:
         return read_sets(self._spark, self._outputs["split"].current())

@@ -53,7 +53,7 @@ _EXPORT_SCHEMA = StructType(
 
 
 def encode(base_table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The row key, ``keep``, 13 indicators for borough, year and offence level, and all measures."""
+    """The row key, ``keep``, 13 indicators of borough, year and offence level, all measures."""
     return one_hot(base_table, LEVELS, keep=[*ROW_KEY, *keep])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions import stratum_key
 from tractwise.ml.preparation import Preparation, PreparationModel
-from tractwise.operators.frames import union_all
+from tractwise.operators.frames import small_table, union_all
 from tractwise.operators.splitting import stratified_split
 from tractwise.operators.statistics import approximate_medians, fill_with_medians, long_values
 from tractwise.plans.base_tables import ROW_KEY, abt_panel
@@ -48,32 +48,36 @@ def model_rows(encoded: DataFrame) -> DataFrame:
     return split_by_row(encoded).select(*ROW_KEY, "stratum", "split", LABEL, *FEATURES)
 
 
-def stored_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`model_rows` of the base table, computed once for the several passes of a fit."""
-    return materialize(model_rows(encoded_table(spark, data_dir)))
-
-
 def training_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
 
 
+def stored_for_training(rows: DataFrame) -> DataFrame:
+    """Split rows, computed once for the many passes of a fit; an error if none is for training."""
+    rows = materialize(rows)
+    if training_rows(rows).isEmpty():
+        raise ValueError("There are no training rows: no labelled tract has a borough panel.")
+    return rows
+
+
 def fit_preparation(rows: DataFrame) -> PreparationModel:
     """Medians and scaling of the features, which test rows never influence."""
     return Preparation(inputCols=FEATURES).fit(training_rows(rows))
 
 
 def feature_variances(rows: DataFrame) -> DataFrame:
+    """Each feature's variance on the training rows and on all, and whether the first suffices."""
     train_variance = F.var_pop(F.when(F.col("split") == "train", F.col("value")))
-    return (
+    variances = (
         long_values(rows, FEATURES, keep=["split"])
         .groupBy("index")
         .agg(train_variance.alias("train_variance"), F.var_pop("value").alias("overall_variance"))
-        .select(
-            F.get(F.lit(FEATURES), "index").alias("feature"),
-            "train_variance",
-            "overall_variance",
-            (F.col("train_variance") > VARIANCE_THRESHOLD).eqNullSafe(True).alias("kept"),
-        )
+    )
+    return (
+        small_table(rows.sparkSession, enumerate(FEATURES), "index int, feature string")
+        .join(variances, "index", "left")
+        .withColumn("kept", (F.col("train_variance") > VARIANCE_THRESHOLD).eqNullSafe(True))
+        .drop("index")
     )
 
 
@@ -138,12 +142,13 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 48 features of the whole base table, imputed and scaled to mean 0 and variance 1."""
     encoded = encoded_table(spark, data_dir)
-    scaled = Preparation(inputCols=FEATURES).fit(encoded).scaled_columns()
-    return encoded.select(*ROW_KEY, LABEL, *FEATURES).withColumns(scaled)
+    scaled = Preparation(inputCols=FEATURES).fit(encoded).scaled_array()
+    features = [F.get("scaled", at).alias(name) for at, name in enumerate(FEATURES)]
+    return encoded.withColumn("scaled", scaled).select(*ROW_KEY, LABEL, *features)
 
 
 def train_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's feature array, with imputation and scaling fitted on the training rows only."""
     rows = model_rows(encoded_table(spark, data_dir))
-    features = F.array(*fit_preparation(rows).scaled_columns().values())
+    features = fit_preparation(rows).scaled_array()
     return rows.select(*ROW_KEY, "split", LABEL, features.alias("features"))

@@ -20,10 +20,10 @@ from tractwise.plans.features import (
     fit_preparation,
     model_rows,
     split_by_row,
-    stored_model_rows,
+    stored_for_training,
     training_rows,
 )
-from tractwise.storage import materialize, work_folder
+from tractwise.storage import work_folder
 
 SCORED_COLUMNS = [*ROW_KEY, "split", LABEL]
 
@@ -85,8 +85,8 @@ def ensemble_boosters() -> list[BoostedTrees]:
 
 
 def prepare(rows: DataFrame) -> DataFrame:
-    """Split rows with their features replaced by one vector, stored for the many passes of a fit."""
-    return materialize(fit_preparation(rows).transform(rows).drop(*FEATURES))
+    """Split rows with their features replaced by one prepared vector, ready for a fit."""
+    return stored_for_training(fit_preparation(rows).transform(rows).drop(*FEATURES))
 
 
 def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def saved_model_scoring(
 ) -> DataFrame:
     """Save a Lasso model with its preparation, load it back and score unprepared rows with both."""
     folder = f"{work_folder(spark, 'model', work_dir)}/lasso_model"
-    rows = stored_model_rows(spark, data_dir)
+    rows = stored_for_training(model_rows(encoded_table(spark, data_dir)))
     stages = [Preparation(inputCols=FEATURES), lasso(LABEL, SAVED_MODEL_ALPHA)]
     model = Pipeline(stages=stages).fit(training_rows(rows))
     save_model(spark, model, folder)
@@ -164,7 +164,7 @@ def saved_model_scoring(
 
 
 def borough_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear model's errors per split and borough; a null borough stands for the whole split."""
+    """The linear model's errors per split and borough; a null borough is the whole split."""
     rows = prepare(split_by_row(encode(abt_panel(spark, data_dir), keep=["borough"])))
     scored = least_squares(LABEL).fit(training_rows(rows)).transform(rows)
     groups = scored.groupingSets([["split", "borough"], ["split"]], "split", "borough")

@@ -10,7 +10,7 @@ from tractwise.plans.base_tables import tracts_over_panel
 from tractwise.plans.boroughs import year_panel
 from tractwise.plans.city import LABEL, Tables, parquet_tables
 from tractwise.plans.encoding import encode
-from tractwise.plans.features import model_rows
+from tractwise.plans.features import model_rows, stored_for_training
 from tractwise.plans.records import clean_tracts, tracts_with_label
 from tractwise.plans.searches import over_lasso_grid, search_lassos
 from tractwise.plans.tracts import tract_event_rates
@@ -32,7 +32,7 @@ def predicted_need(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = parquet_tables(spark, data_dir)
     panel = materialize(year_panel(tables))
     labelled = encode(tracts_over_panel(tracts_with_label(tables(CENSUS)), panel))
-    _, model = search_lassos(materialize(model_rows(labelled)), over_lasso_grid)
+    _, model = search_lassos(stored_for_training(model_rows(labelled)), over_lasso_grid)
     populated = clean_tracts(tables(CENSUS).where(F.col("totalpop") > 0))
     return (
         model.transform(encode(tracts_over_panel(populated, panel), keep=["borough"]))
@@ -87,9 +87,14 @@ def _openings_by_borough(tables: Tables) -> DataFrame:
         .groupBy("borough")
         .agg(F.sum("openings").alias("openings"))
     )
-    residents = clean_tracts(tables(CENSUS)).groupBy("borough").agg(F.sum("totalpop").alias("people"))
-    rate = per_thousand(F.coalesce("openings", F.lit(0)), "people")
-    return residents.join(openings, "borough", "left").select("borough", rate.alias("openings_per_1000"))
+    rate = per_thousand(F.coalesce("openings", F.lit(0)), "residents")
+    return (
+        clean_tracts(tables(CENSUS))
+        .groupBy("borough")
+        .agg(F.sum("totalpop").alias("residents"))
+        .join(openings, "borough", "left")
+        .select("borough", rate.alias("openings_per_1000"))
+    )
 
 
 def _service_needs(tracts: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ PREVIEW_ROWS = 100
 
 
 def clean_tracts(census: DataFrame) -> DataFrame:
-    """Census rows ready to join: ``census_tract``, a lower-case borough and measures without NaN."""
+    """Census rows ready to join: ``census_tract``, a lower-case borough, measures without NaN."""
     measures = [
         nan_to_null(name).alias(name) if CENSUS.schema[name].dataType == DoubleType() else name
         for name in CENSUS_MEASURES
@@ -57,7 +57,8 @@ def housing_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eviction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any 100 evictions that state a date, for a quick look at the data."""
-    return read_table(spark, data_dir, EVICTIONS).where(has_text("executed_date")).limit(PREVIEW_ROWS)
+    evictions = read_table(spark, data_dir, EVICTIONS)
+    return evictions.where(has_text("executed_date")).limit(PREVIEW_ROWS)
 
 
 def typed_evictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def borough_outcome_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def school_tract_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Graduates and dropouts of all cohorts per tract number; unplaced schools form a null group."""
+    """Graduates and dropouts of all cohorts per tract number, null for unplaced schools."""
     tables = parquet_tables(spark, data_dir)
     schools = tables(HS_INFO).select("dbn", blank_to_null("census_tract").alias("census_tract"))
     per_school = _school_sums(tables(GRAD_OUTCOMES)).join(schools, "dbn", "left")
@@ -63,7 +63,7 @@ def school_tract_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _school_sums(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Summing per school ahead of the join leaves it a few rows per key, however skewed they were."""
+    """Summing per school ahead of the join leaves it a few rows per key, whatever the skew."""
     sums = [F.sum(parse_decimal(text)).alias(name) for name, text in _OUTCOME_SUMS.items()]
     return outcomes.where(has_graduate_count()).groupBy("dbn", *by).agg(*sums)
 

@@ -17,10 +17,10 @@ class Setting:
 
 
 # Largest measured size of a table that may be broadcast. Larger ones are joined by shuffling.
-BROADCAST_BYTES = Setting("spark.tractwise.broadcastBytes", 32 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.tractwise.broadcastBytes", 128 * 1024 * 1024)
 
 # A join key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Setting("spark.tractwise.hotKeyRows", 2_000_000)
+HOT_KEY_ROWS = Setting("spark.tractwise.hotKeyRows", 500_000)
 
 # Most rows that one task handles in a pass of an iterative fit.
 TRAINING_ROWS_PER_TASK = Setting("spark.tractwise.trainingRowsPerTask", 1_000_000)

@@ -16,11 +16,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField
 from tractwise.functions import as_column, blank_to_null, parse_decimal, parse_integer
 from tractwise.sources.schemas import Source
 
-_FIELD_PARSERS = {
-    StringType(): blank_to_null,
-    IntegerType(): parse_integer,
-    DoubleType(): parse_decimal,
-}
+_NUMBER_PARSERS = {IntegerType(): parse_integer, DoubleType(): parse_decimal}
 
 
 def split_fields(line: Column | str, separator: str) -> Column:
@@ -29,9 +25,9 @@ def split_fields(line: Column | str, separator: str) -> Column:
 
 
 def field_count(line: Column | str, separator: str) -> Column:
-    """How many fields a line has, without building them."""
+    """How many fields a line has, without building them. The separator is one ASCII character."""
     line = as_column(line)
-    return F.length(line) - F.length(F.replace(line, F.lit(separator))) + 1
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator))) + 1
 
 
 def parse_lines(lines: DataFrame, source: Source, keep: Sequence[str] = ()) -> DataFrame:
@@ -40,14 +36,17 @@ def parse_lines(lines: DataFrame, source: Source, keep: Sequence[str] = ()) -> D
     Empty, absent and unreadable fields become null and surplus fields are dropped, so that every
     line gives a row.
     """
-    split = lines.select(*keep, split_fields("line", source.separator).alias("_fields"))
-    return split.select(
-        *keep,
-        *[
-            _FIELD_PARSERS[field.dataType](F.get("_fields", position)).alias(field.name)
-            for position, field in enumerate(source.schema)
-        ],
-    )
+    rows = lines.select(*keep, split_fields("line", source.separator).alias("_fields"))
+    texts = {name: F.get("_fields", position) for position, name in enumerate(source.columns)}
+    values = {name: blank_to_null(text) for name, text in texts.items()}
+
+    # One loop per type: a parser per column makes more code than the JVM is willing to compile.
+    for data_type, parse in _NUMBER_PARSERS.items():
+        if names := [field.name for field in source.schema if field.dataType == data_type]:
+            numbers = f"_{data_type.simpleString()}s"
+            rows = rows.withColumn(numbers, F.transform(F.array(*map(texts.get, names)), parse))
+            values |= {name: F.get(numbers, position) for position, name in enumerate(names)}
+    return rows.select(*keep, *[value.alias(name) for name, value in values.items()])
 
 
 def read_delimited(spark: SparkSession, folder: str, source: Source) -> DataFrame:
@@ -62,6 +61,9 @@ def read_delimited(spark: SparkSession, folder: str, source: Source) -> DataFram
     body = lines.select(F.col("value").alias("line"), file_id.alias("file_id")).mapInArrow(
         _without_first_lines, "line string"
     )
+    if source.compression != "none":
+        # One task must unpack each file, but it need not do all further work on that file too.
+        body = body.hint("rebalance")
     return parse_lines(body.where(F.col("line") != ""), source)
 
 

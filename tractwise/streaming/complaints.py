@@ -38,7 +38,7 @@ def latest_reports(reports: DataFrame) -> DataFrame:
 def stream_borough_year_complaints(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep the complaints per borough, year and offence level up to date, however late they come."""
+    """Keep the complaint counts per borough, year and offence level up to date."""
     folder = f"{work_folder(spark, 'stream', work_dir)}/borough_year_complaints"
     return keep_totals(complaints_by_year(stream_table(spark, data_dir, CRIME)), folder)
 
@@ -48,5 +48,6 @@ def stream_latest_complaints(
 ) -> DataFrame:
     """Keep the latest report of each complaint as repeats and corrections arrive."""
     folder = f"{work_folder(spark, 'stream', work_dir)}/latest_complaints"
-    complaints = stream_table(spark, data_dir, CRIME).select("cmplnt_num", "rpt_dt", *_REPORT_DETAILS)
-    return keep_upserted(complaints, as_reports, latest_reports, folder)
+    complaints = stream_table(spark, data_dir, CRIME)
+    reports = complaints.select("cmplnt_num", "rpt_dt", *_REPORT_DETAILS)
+    return keep_upserted(reports, as_reports, latest_reports, folder)

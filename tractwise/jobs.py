@@ -75,6 +75,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         tracts.tract_match_coverage,
         tracts.tract_event_rates,
         base_tables.abt_panel,
+        base_tables.abt_sampled_panel,
         base_tables.abt_eviction_totals,
         base_tables.abt_borough_wide,
         base_tables.abt_tract_wide,

@@ -7,7 +7,8 @@ from tractwise.operators.frames import spread
 from tractwise.operators.joins import join_all, lookup_join
 from tractwise.operators.spatial import point_counts
 from tractwise.plans.boroughs import borough_complaint_pivot, borough_eviction_pivot, year_panel
-from tractwise.plans.city import Tables, parquet_tables
+from tractwise.plans.city import Tables, parquet_tables, with_complaints
+from tractwise.plans.ingest import complaint_sample
 from tractwise.plans.records import labelled_tracts, tracts_with_label
 from tractwise.plans.schools import borough_outcome_pivot
 from tractwise.plans.tracts import complaint_pivot, eviction_pivot, tract_index
@@ -25,6 +26,7 @@ def tracts_over_panel(tracts: DataFrame, panel: DataFrame) -> DataFrame:
 
 
 def panel_base_table(tables: Tables) -> DataFrame:
+    """The labelled tracts over the borough panel."""
     return tracts_over_panel(tracts_with_label(tables(CENSUS)), year_panel(tables))
 
 
@@ -33,6 +35,12 @@ def abt_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_base_table(parquet_tables(spark, data_dir))
 
 
+def abt_sampled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel base table with the complaint counts of the 2% sample, not scaled up."""
+    tables = with_complaints(parquet_tables(spark, data_dir), complaint_sample(spark, data_dir))
+    return panel_base_table(tables)
+
+
 def abt_eviction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every census tract with the evictions ever located in its box, null if there are none."""
     points = point_counts(read_table(spark, data_dir, EVICTIONS))

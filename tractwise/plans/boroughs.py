@@ -40,6 +40,7 @@ _SKETCH_SIZE_LOG2 = 14
 
 
 def evictions_by_year(evictions: DataFrame) -> DataFrame:
+    """Count evictions per borough and relative year, within the panel's five years."""
     return (
         _in_panel_years(evictions, EVICTION_EVENTS)
         .groupBy(*BOROUGH_YEAR)
@@ -48,6 +49,7 @@ def evictions_by_year(evictions: DataFrame) -> DataFrame:
 
 
 def complaints_by_year(complaints: DataFrame) -> DataFrame:
+    """Count complaints per borough, relative year and offence level; also works on a stream."""
     return (
         _in_panel_years(complaints, COMPLAINT_EVENTS)
         .groupBy(*BOROUGH_YEAR, blank_to_null("law_cat_cd").alias("complaint_type"))
@@ -62,6 +64,7 @@ def labelled_complaints(complaints: DataFrame) -> DataFrame:
 
 
 def year_panel(tables: Tables) -> DataFrame:
+    """The three sources side by side. A borough-year that any of them lacks is left out."""
     counts = [
         evictions_by_year(tables(EVICTIONS)),
         complaints_by_year(tables(CRIME)),

@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.plans.base_tables import panel_base_table
+from tractwise.plans.city import with_complaints
 from tractwise.plans.encoding import encode, read_export, write_export
 from tractwise.plans.features import read_sets, write_sets
 from tractwise.plans.ingest import (
@@ -90,10 +91,7 @@ class Chain:
 
     def _encode(self, path: str) -> None:
         complaints = self._complaint_table(self._outputs["partition"].current())
-
-        def tables(source: Source) -> DataFrame:
-            return complaints if source is CRIME else self._raw_table(source)
-
+        tables = with_complaints(self._raw_table, complaints)
         write_export(encode(panel_base_table(tables)), path)
 
     def _split(self, path: str) -> None:

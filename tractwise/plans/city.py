@@ -47,4 +47,10 @@ SEED = 1699
 
 
 def parquet_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The input tables in a data folder."""
     return partial(read_table, spark, data_dir)
+
+
+def with_complaints(tables: Tables, complaints: DataFrame) -> Tables:
+    """The same tables, but with the complaints taken from elsewhere."""
+    return lambda source: complaints if source is CRIME else tables(source)

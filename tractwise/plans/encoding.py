@@ -58,6 +58,7 @@ def encode(base_table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def encoded_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encoded base table straight from the input tables, without the detour through CSV."""
     return encode(abt_panel(spark, data_dir))
 
 

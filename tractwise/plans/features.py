@@ -49,6 +49,7 @@ def model_rows(encoded: DataFrame) -> DataFrame:
 
 
 def training_rows(rows: DataFrame) -> DataFrame:
+    """The only rows that a fit or a choice may see."""
     return rows.where(F.col("split") == "train")
 
 

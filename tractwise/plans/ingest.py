@@ -26,10 +26,12 @@ SAMPLE_FRACTION = 0.02
 
 
 def is_bronx_misdemeanor() -> Column:
+    """Matches in any case, but without trimming."""
     return (F.lower("law_cat_cd") == "misdemeanor") & (F.lower("borough") == "bronx")
 
 
 def is_housing_agency() -> Column:
+    """Matches in capitals only, and also inside a word such as 'WAREHOUSING'."""
     return F.col("agency").contains("HOUSING")
 
 
@@ -86,6 +88,7 @@ def store_complaints(
 
 
 def complaint_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same 2% of the complaints on every run."""
     return sample_rows(read_table(spark, data_dir, CRIME), SAMPLE_FRACTION, SEED)
 
 

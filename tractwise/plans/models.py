@@ -36,6 +36,7 @@ ENSEMBLE_WEIGHTS = [0.2, 0.2, 0.2, 0.2, 0.2]
 
 
 def booster(max_depth: int = 5, learning_rate: float = 0.1, loss: str = "squared") -> BoostedTrees:
+    """A booster of 100 stages; by default the untuned one."""
     return BoostedTrees(labelCol=LABEL, maxDepth=max_depth, learningRate=learning_rate, loss=loss)
 
 
@@ -46,6 +47,7 @@ def forest(
     min_leaf_fraction: float,
     max_features: str,
 ) -> RandomForest:
+    """A forest at one point of the search space."""
     return RandomForest(
         labelCol=LABEL,
         numTrees=trees,
@@ -58,6 +60,7 @@ def forest(
 
 
 def small_network() -> NeuralNetwork:
+    """Three narrow ReLU layers, trained by exactly 300 unpenalized steps on the full batch."""
     return NeuralNetwork(
         labelCol=LABEL,
         hiddenLayers=[10, 7, 5],
@@ -81,6 +84,7 @@ def perceptron(
 
 
 def ensemble_boosters() -> list[BoostedTrees]:
+    """The unfitted members of the weighted ensemble."""
     return [booster(depth, rate) for depth, rate in ENSEMBLE_MEMBERS]
 
 
@@ -90,6 +94,7 @@ def prepare(rows: DataFrame) -> DataFrame:
 
 
 def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base table split by row and prepared; see :func:`prepare`."""
     return prepare(model_rows(encoded_table(spark, data_dir)))
 
 

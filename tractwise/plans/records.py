@@ -42,6 +42,7 @@ def clean_tracts(census: DataFrame) -> DataFrame:
 
 
 def tracts_with_label(census: DataFrame) -> DataFrame:
+    """The :func:`clean_tracts` whose child poverty is known; 0 counts as known."""
     return clean_tracts(census.where(F.col(LABEL).isNotNull() & ~F.isnan(LABEL)))
 
 

@@ -19,10 +19,12 @@ _OUTCOME_SUMS = {"annual_grad_n": "total_grads_n", "annual_dropped_out_n": "drop
 
 
 def has_graduate_count() -> Column:
+    """Whether an outcome states its graduates, rather than omitting or suppressing them."""
     return has_text("total_grads_n") & (F.col("total_grads_n") != SUPPRESSED)
 
 
 def outcomes_by_cohort(tables: Tables) -> DataFrame:
+    """Graduates and dropouts per borough and relative year, of schools in the directory."""
     cohort = parse_integer("cohort")
     outcomes = (
         tables(GRAD_OUTCOMES)
@@ -38,12 +40,6 @@ def outcomes_by_cohort(tables: Tables) -> DataFrame:
     return _area_sums(per_school, ["borough", "relative_data_year"])
 
 
-def outcome_pivot(tables: Tables) -> DataFrame:
-    measures = {name: name for name in sorted(_OUTCOME_SUMS)}
-    by_cohort = outcomes_by_cohort(tables)
-    return pivot_sum(by_cohort, "borough", "relative_data_year", measures, RELATIVE_YEARS)
-
-
 def borough_cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graduates and dropouts per borough for each of the cohorts 2002 to 2006."""
     return outcomes_by_cohort(parquet_tables(spark, data_dir))
@@ -51,7 +47,9 @@ def borough_cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_outcome_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dropouts and graduates with one row per borough and one column per measure and cohort."""
-    return outcome_pivot(parquet_tables(spark, data_dir))
+    measures = {name: name for name in sorted(_OUTCOME_SUMS)}
+    by_cohort = borough_cohort_outcomes(spark, data_dir)
+    return pivot_sum(by_cohort, "borough", "relative_data_year", measures, RELATIVE_YEARS)
 
 
 def school_tract_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,27 +25,32 @@ LARGEST_TRACTS = 15
 
 
 def tract_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box around each tract's block points. Points without a code form a null tract."""
     tract = code_prefix("blockcode", TRACT_CODE_LENGTH).alias("census_tract")
     return bounding_boxes(read_table(spark, data_dir, CENSUS_BLOCK), tract)
 
 
 def tract_index(spark: SparkSession, data_dir: str) -> BoxIndex:
+    """The tract boxes, ready for placing events in them."""
     return BoxIndex(tract_boxes(spark, data_dir), "census_tract")
 
 
 def evictions_by_tract_year(evictions: DataFrame, tracts: BoxIndex) -> DataFrame:
+    """Count evictions per tract and calendar year, null where the date is unreadable."""
     points = point_counts(evictions, [parse_year(EVICTION_EVENTS.date).alias("year")])
     totals = tracts.totals(points, ["year"])
     return totals.withColumnRenamed("count", "annual_evictions_x_census_tract")
 
 
 def complaints_by_tract_label(complaints: DataFrame, tracts: BoxIndex) -> DataFrame:
+    """Count complaints since 2017 per tract and year-and-level label."""
     points = point_counts(labelled_complaints(complaints), ["year_w_complaint"])
     totals = tracts.totals(points, ["year_w_complaint"])
     return totals.withColumnRenamed("count", "annual_complaints_x_census_tract")
 
 
 def eviction_pivot(evictions: DataFrame, tracts: BoxIndex) -> DataFrame:
+    """Evictions per tract, in one column ``evictions_<year>`` for each year that occurs."""
     counts = evictions_by_tract_year(evictions, tracts)
     return pivot_sum(
         counts, "census_tract", "year", {"annual_evictions_x_census_tract": "evictions"}
@@ -53,6 +58,7 @@ def eviction_pivot(evictions: DataFrame, tracts: BoxIndex) -> DataFrame:
 
 
 def complaint_pivot(complaints: DataFrame, tracts: BoxIndex) -> DataFrame:
+    """Complaints per tract, in one column ``complaints_<year>_<level>`` for each that occurs."""
     counts = complaints_by_tract_label(complaints, tracts)
     return pivot_sum(
         counts,

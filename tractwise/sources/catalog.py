@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tractwise.sources.delimited import table_options
 from tractwise.sources.schemas import Source
-from tractwise.storage import shared_folder
+from tractwise.storage import absolute_path, shared_folder
 
 DEFAULT_DATABASE = "tractwise"
 
@@ -19,7 +19,7 @@ class Database:
     def __init__(self, spark: SparkSession, name: str = DEFAULT_DATABASE):
         self.spark = spark
         self.name = name
-        location = _literal(f"{shared_folder(spark)}/tractwise/{name}.db")
+        location = _literal(self._location(f"{shared_folder(spark)}/tractwise/{name}.db"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {location}")
 
     def table(self, table: str) -> DataFrame:
@@ -30,7 +30,7 @@ class Database:
         name = self._qualified(source.name)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         return self.spark.catalog.createTable(
-            name, path=folder, source="csv", schema=source.schema, **table_options(source)
+            name, self._location(folder), "csv", source.schema, **table_options(source)
         )
 
     def register_partitioned(
@@ -42,7 +42,7 @@ class Database:
         self.spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))}) "
-            f"LOCATION {_literal(folder)}"
+            f"LOCATION {_literal(self._location(folder))}"
         )
         self.spark.catalog.recoverPartitions(name)
         return self.table(table)
@@ -64,6 +64,10 @@ class Database:
         if absent:
             raise LookupError(f"The database {self.name} does not list {', '.join(absent)}.")
 
+    def _location(self, folder: str) -> str:
+        """The catalog would look for a relative folder inside the database's own."""
+        return absolute_path(self.spark, folder)
+
     def _qualified(self, table: str) -> str:
         return f"{_identifier(self.name)}.{_identifier(table)}"
 

@@ -38,6 +38,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """A location in full, with its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     file_system, path = _resolve(spark, pattern)

@@ -15,6 +15,7 @@ _REPORT_DETAILS = ["cmplnt_fr_dt", "law_cat_cd", "borough", "latitude", "longitu
 
 
 def as_reports(complaints: DataFrame) -> DataFrame:
+    """Each arriving row in the shape of the stored table, as one report."""
     return complaints.select(
         "cmplnt_num",
         parse_date("rpt_dt").alias("reported_on"),

@@ -15,6 +15,7 @@ from tractwise.streaming.sinks import keep_upserted
 
 
 def add_tract_years(counts: DataFrame) -> DataFrame:
+    """Merge stored and newly counted evictions."""
     total = F.sum("annual_evictions_x_census_tract").alias("annual_evictions_x_census_tract")
     return counts.groupBy("census_tract", "year").agg(total)
 

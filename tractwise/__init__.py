@@ -1,3 +1,10 @@
 """Spark jobs that turn raw city records into tract-level tables and child-poverty models."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task functions travel with their job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

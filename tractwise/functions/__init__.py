@@ -1,6 +1,6 @@
 """Column expressions. All are built from Spark's own functions, and none fails on dirty input."""
 
-from tractwise.functions.columns import as_column, is_missing, safe_names
+from tractwise.functions.columns import as_column, is_missing, quoted, safe_names
 from tractwise.functions.dates import is_date, parse_date, parse_year, year_digits
 from tractwise.functions.hashing import row_fingerprint, row_hash, uniform_draw
 from tractwise.functions.numbers import (
@@ -42,6 +42,7 @@ __all__ = [
     "parse_year",
     "per_thousand",
     "period_label",
+    "quoted",
     "row_fingerprint",
     "row_hash",
     "safe_names",

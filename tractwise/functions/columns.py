@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 
+def quoted(name: str) -> str:
+    """A name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(column: Column | str) -> Column:
     """A column from its literal name, which may hold dots, spaces or backticks."""
-    if isinstance(column, str):
-        return F.col("`" + column.replace("`", "``") + "`")
-    return column
+    return F.expr(quoted(column)) if isinstance(column, str) else column
 
 
 def is_missing(field: StructField) -> Column:
     """Whether the field is null or, if it is a floating-point number, NaN."""
     column = as_column(field.name)
     if isinstance(field.dataType, (DoubleType, FloatType)):
-        return column.isNull() | F.isnan(column)
-    return column.isNull()
+        return F.isnull(column) | F.isnan(column)
+    return F.isnull(column)
 
 
 def safe_names(prefix: str, levels: Iterable[object]) -> list[str]:

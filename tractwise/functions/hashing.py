@@ -20,7 +20,7 @@ def row_hash(columns: Sequence[Column | str], seed: int) -> Column:
     Spark's hashes skip nulls, so null flags are added to tell ('a', null) from (null, 'a').
     """
     values = [as_column(column) for column in columns]
-    return F.xxhash64(F.lit(seed), *values, *[value.isNull() for value in values])
+    return F.xxhash64(F.lit(seed), *values, *map(F.isnull, values))
 
 
 def row_fingerprint(columns: Sequence[Column | str]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.ml.param.shared import HasInputCols, HasOutputCol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions import as_doubles, nan_to_null
+from tractwise.functions import as_column
 from tractwise.ml.stages import NO_FOLD, Stage, param
 from tractwise.operators.ranking import exact_quantiles
 from tractwise.operators.statistics import value_counts
@@ -105,19 +105,24 @@ class PreparationModel(Stage, Model, HasInputCols, HasOutputCol):
         statistics = {name: values.tolist() for name, values in scaling._asdict().items()}
         return cls(inputCols=list(columns), outputCol=output, **statistics)
 
-    def scaled_array(self) -> Column:
-        """The input columns, filled and scaled, as an array.
-
-        This is a loop because one expression per column is more code than the JVM will compile.
-        """
-
-        def scaled(value: Column, statistics: Column) -> Column:
-            median, mean, deviation = statistics[0], statistics[1], statistics[2]
-            centred = F.coalesce(nan_to_null(value), median) - mean
-            return F.when(deviation > 0, centred / deviation).otherwise(0.0)
-
-        per_column = np.transpose([self.getOrDefault(name) for name in Scaling._fields])
-        return F.zip_with(as_doubles(self.getInputCols()), F.lit(per_column.tolist()), scaled)
+    def with_array(self, df: DataFrame) -> DataFrame:
+        """Like ``transform``, but the output column is a plain array instead of a vector."""
+        scaling = Scaling(*[np.array(self.getOrDefault(name)) for name in Scaling._fields])
+
+        def scaled(name: str, median: float, mean: float, deviation: float) -> Column:
+            if not deviation > 0:
+                return F.lit(0.0)
+            return (F.coalesce(as_column(name), F.lit(median)) - mean) * (1 / deviation)
+
+        # A division or a NaN test in every column makes a method too long for the JVM to compile,
+        # and the stage four times slower. So NaN passes through, and is mended where it occurs.
+        name = self.getOutputCol()
+        mended = F.zip_with(name, F.lit(scaling.apply(scaling.medians)), F.nanvl)
+        columns = map(scaled, self.getInputCols(), *[part.tolist() for part in scaling])
+        return df.withColumn(name, F.array(*columns)).withColumn(
+            name, F.when(F.array_contains(name, np.nan), mended).otherwise(F.col(name))
+        )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getOutputCol(), array_to_vector(self.scaled_array()))
+        name = self.getOutputCol()
+        return self.with_array(dataset).withColumn(name, array_to_vector(name))

@@ -4,15 +4,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import tractwise
-
-# Task functions travel with the job, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(tractwise)
-
 
 def as_matrix(rows: pa.Array) -> np.ndarray:
     """An Arrow array of equally long lists as a matrix, with NaN for null."""

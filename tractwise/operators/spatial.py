@@ -188,11 +188,11 @@ def _cell_sizes(boxes: DataFrame) -> Column:
 
 
 def _on_grid(coordinate: str) -> Column:
-    return F.greatest(F.least(coordinate, F.lit(_GRID_REACH)), F.lit(-_GRID_REACH))
+    return F.expr(f"greatest(least({coordinate}, {_GRID_REACH}D), -{_GRID_REACH}D)")
 
 
 def _cell_of(coordinate: str) -> Column:
-    return F.floor(_on_grid(coordinate) / F.col("_cell_size"))
+    return F.floor(_on_grid(coordinate) / as_column("_cell_size"))
 
 
 def _cells_covered() -> Column:

@@ -143,13 +143,12 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 48 features of the whole base table, imputed and scaled to mean 0 and variance 1."""
     encoded = encoded_table(spark, data_dir)
-    scaled = Preparation(inputCols=FEATURES).fit(encoded).scaled_array()
-    features = [F.get("scaled", at).alias(name) for at, name in enumerate(FEATURES)]
-    return encoded.withColumn("scaled", scaled).select(*ROW_KEY, LABEL, *features)
+    prepared = Preparation(inputCols=FEATURES).fit(encoded).with_array(encoded)
+    features = [F.get("features", at).alias(name) for at, name in enumerate(FEATURES)]
+    return prepared.select(*ROW_KEY, LABEL, *features)
 
 
 def train_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's feature array, with imputation and scaling fitted on the training rows only."""
     rows = model_rows(encoded_table(spark, data_dir))
-    features = fit_preparation(rows).scaled_array()
-    return rows.select(*ROW_KEY, "split", LABEL, features.alias("features"))
+    return fit_preparation(rows).with_array(rows).select(*ROW_KEY, "split", LABEL, "features")

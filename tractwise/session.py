@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates more than the 100 classes that Spark keeps by default, and reuses many.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Iterative fits run hundreds of short Python tasks; local sockets halve their latency.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording a call site for every column expression slows the planning of wide tables.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tractwise.functions import quoted
 from tractwise.sources.delimited import table_options
 from tractwise.sources.schemas import Source
 from tractwise.storage import absolute_path, shared_folder
@@ -20,7 +21,7 @@ class Database:
         self.spark = spark
         self.name = name
         location = _literal(self._location(f"{shared_folder(spark)}/tractwise/{name}.db"))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {location}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {location}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
@@ -41,7 +42,7 @@ class Database:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))}) "
+            f"PARTITIONED BY ({', '.join(map(quoted, partition_by))}) "
             f"LOCATION {_literal(self._location(folder))}"
         )
         self.spark.catalog.recoverPartitions(name)
@@ -53,12 +54,12 @@ class Database:
 
     def table_names(self) -> list[str]:
         """The tables that the catalog lists in this database."""
-        listed = self.spark.sql(f"SHOW TABLES IN {_identifier(self.name)}")
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}")
         return sorted(row.tableName for row in listed.where(~F.col("isTemporary")).collect())
 
     def require_tables(self, tables: Iterable[str]) -> None:
         """Raise unless the catalog lists this database and all the given tables."""
-        if not self.spark.catalog.databaseExists(_identifier(self.name)):
+        if not self.spark.catalog.databaseExists(quoted(self.name)):
             raise LookupError(f"The catalog does not list the database {self.name}.")
         absent = sorted(set(tables) - set(self.table_names()))
         if absent:
@@ -69,7 +70,7 @@ class Database:
         return absolute_path(self.spark, folder)
 
     def _qualified(self, table: str) -> str:
-        return f"{_identifier(self.name)}.{_identifier(table)}"
+        return f"{quoted(self.name)}.{quoted(table)}"
 
 
 def write_partitioned(df: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
@@ -81,9 +82,5 @@ def write_partitioned(df: DataFrame, folder: str, partition_by: Sequence[str]) -
     df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

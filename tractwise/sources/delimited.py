@@ -16,7 +16,11 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField
 from tractwise.functions import as_column, blank_to_null, parse_decimal, parse_integer
 from tractwise.sources.schemas import Source
 
-_NUMBER_PARSERS = {IntegerType(): parse_integer, DoubleType(): parse_decimal}
+_FIELD_PARSERS = {
+    StringType(): blank_to_null,
+    IntegerType(): parse_integer,
+    DoubleType(): parse_decimal,
+}
 
 
 def split_fields(line: Column | str, separator: str) -> Column:
@@ -36,17 +40,12 @@ def parse_lines(lines: DataFrame, source: Source, keep: Sequence[str] = ()) -> D
     Empty, absent and unreadable fields become null and surplus fields are dropped, so that every
     line gives a row.
     """
-    rows = lines.select(*keep, split_fields("line", source.separator).alias("_fields"))
-    texts = {name: F.get("_fields", position) for position, name in enumerate(source.columns)}
-    values = {name: blank_to_null(text) for name, text in texts.items()}
-
-    # One loop per type: a parser per column makes more code than the JVM is willing to compile.
-    for data_type, parse in _NUMBER_PARSERS.items():
-        if names := [field.name for field in source.schema if field.dataType == data_type]:
-            numbers = f"_{data_type.simpleString()}s"
-            rows = rows.withColumn(numbers, F.transform(F.array(*map(texts.get, names)), parse))
-            values |= {name: F.get(numbers, position) for position, name in enumerate(names)}
-    return rows.select(*keep, *[value.alias(name) for name, value in values.items()])
+    values = [
+        _FIELD_PARSERS[field.dataType](F.get("_fields", position)).alias(field.name)
+        for position, field in enumerate(source.schema)
+    ]
+    split = lines.select(*keep, split_fields("line", source.separator).alias("_fields"))
+    return split.select(*keep, *values)
 
 
 def read_delimited(spark: SparkSession, folder: str, source: Source) -> DataFrame:

@@ -4,9 +4,10 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tests.support import r_squared, sql_result
+from tests.support import assert_same_rows, r_squared, sql_result
 from tractwise.jobs import JOBS
 from tractwise.ml.stages import load_model
 from tractwise.plans.base_tables import ROW_KEY
@@ -104,6 +105,26 @@ def test_a_reloaded_model_predicts_the_same(results):
     np.testing.assert_allclose(scores.reloaded_prediction, scores.prediction, atol=1e-9)
 
 
+def test_a_forest_stays_within_the_training_labels(results, training_set):
+    _, labels = training_set
+    assert results["forest_scores"].prediction.between(labels.min(), labels.max()).all()
+
+
+def test_odd_rows_are_all_scored(spark, awkward_city):
+    names = ["linear_scores", "forest_scores", "robust_boosted_scores", "saved_model_scoring"]
+    columns = [*ROW_KEY, "childpoverty"]
+    base_table = sql_result(awkward_city, "abt_panel").select(columns)
+
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, awkward_city).toArrow()
+
+    for scores in run_concurrently(spark, run, names):
+        assert_same_rows(scores.select(columns), base_table)
+        test = scores.to_pandas().query("split == 'test'")
+        for _, predictions in test.filter(like="prediction").items():
+            assert r_squared(test.childpoverty.to_numpy(), predictions.to_numpy()) > 0.7
+
+
 def test_the_ensemble_is_the_mean_of_its_members(results):
     scores = results["ensemble_scores"]
     members = scores[[f"prediction_{number}" for number in range(1, 6)]]

@@ -79,11 +79,12 @@ def test_folds_differ_by_at_most_one_row(spark, size):
 
 def test_a_sample_has_about_the_right_size_whatever_the_layout(spark):
     rows = spark.range(100_000)
-    sample = sample_rows(rows, 0.02, seed=1)
+    sample = sample_rows(rows, 0.02, seed=1, key=["id"])
     assert abs(sample.count() - 2000) < 4 * math.sqrt(2000)
-    assert_same_rows(sample, sample_rows(rows.repartition(5), 0.02, seed=1))
-    assert rows_of(sample) != rows_of(sample_rows(rows, 0.02, seed=2))
+    assert_same_rows(sample, sample_rows(rows.repartition(5), 0.02, seed=1, key=["id"]))
+    assert rows_of(sample) != rows_of(sample_rows(rows, 0.02, seed=2, key=["id"]))
 
 
 def test_the_extreme_fractions_keep_nothing_and_everything(spark):
-    assert [sample_rows(spark.range(500), fraction, 1).count() for fraction in (0, 1)] == [0, 500]
+    sizes = [sample_rows(spark.range(500), fraction, 1, ["id"]).count() for fraction in (0, 1)]
+    assert sizes == [0, 500]

@@ -1,10 +1,15 @@
 """Every job that has an SQL statement returns what DuckDB computes from it."""
 
+import inspect
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, physical_plan, sql_result
 from tractwise.jobs import JOBS
 from tractwise.statements import has_statement
+from tractwise.threads import run_concurrently
 
 STATED_JOBS = [name for name in JOBS if has_statement(name.removeprefix("stream_"))]
 
@@ -21,22 +26,42 @@ JOINING_JOBS = [
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    result = JOBS[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
-    actual, expected = result.toArrow(), sql_result(data_dir, name.removeprefix("stream_"))
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
+class Outcome(NamedTuple):
+    plan: str
+    rows: pa.Table
+
+
+def run(spark, name: str, data_dir: str) -> Outcome:
+    uses_catalog = "database" in inspect.signature(JOBS[name]).parameters
+    result = JOBS[name](spark, data_dir, **({"database": name} if uses_catalog else {}))
+    return Outcome(physical_plan(result), result.toArrow())
+
+
+def check(outcome: Outcome, name: str, data_dir: str) -> None:
+    expected = sql_result(data_dir, name.removeprefix("stream_"))
+    assert "CartesianProduct" not in outcome.plan and "NestedLoop" not in outcome.plan
+    assert outcome.rows.schema.names == expected.schema.names
+    assert outcome.rows.schema.types == expected.schema.types
+    assert_same_rows(outcome.rows, expected)
+
+
+@pytest.fixture(scope="module", params=["city", "awkward_city"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, data_dir) -> dict[str, Outcome]:
+    """The outcomes of all jobs, run side by side because each alone leaves most cores idle."""
+    found = run_concurrently(spark, lambda name: run(spark, name, data_dir), STATED_JOBS)
+    return dict(zip(STATED_JOBS, found))
 
 
-@pytest.mark.parametrize("tables", ["city", "awkward_city"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_agrees_with_its_statement(spark, request, name, tables):
-    check(spark, name, request.getfixturevalue(tables))
+def test_job_agrees_with_its_statement(outcomes, data_dir, name):
+    check(outcomes[name], name, data_dir)
 
 
 @pytest.mark.parametrize("name", JOINING_JOBS)
 def test_job_agrees_without_broadcasts(spark, nothing_fits, awkward_city, name):
-    check(spark, name, awkward_city)
+    check(run(spark, name, awkward_city), name, awkward_city)

@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import ALL_SOURCES, assert_same_rows, rows_of, sql_result
+from tests.support import ALL_SOURCES, assert_same_rows, rows_of, sql_result, write_tables
 from tractwise.functions import safe_names
 from tractwise.jobs import JOBS
 from tractwise.sources.schemas import CRIME, RAW_SOURCES
@@ -158,6 +158,13 @@ def test_the_sample_is_a_repeatable_fiftieth_of_the_complaints(spark, city, tmp_
         assert_same_rows(JOBS[sampled](spark, city), sql_result(str(tmp_path), whole))
 
 
+def test_copies_of_one_complaint_are_sampled_like_any_rows(spark, tmp_path):
+    copy = {"cmplnt_num": "1", "cmplnt_fr_dt": "1/1/2020"}
+    tables = write_tables(tmp_path, {"crime": [copy] * 20_000})
+    panel = JOBS["sampled_complaint_panel"](spark, tables)
+    assert panel.first().annual_complaint_counts == pytest.approx(400, abs=80)
+
+
 def test_the_catalog_lists_every_declared_column(spark, small_city):
     listing = JOBS["catalog_listing"](spark, small_city)
     assert listing.count() == sum(len(source.columns) for source in RAW_SOURCES)

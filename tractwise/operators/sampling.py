@@ -2,20 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tractwise.functions import uniform_draw
 
 
 def sample_rows(
-    df: DataFrame, fraction: float, seed: int, key: Sequence[str] | None = None
+    df: DataFrame, fraction: float, seed: int, key: Sequence[Column | str]
 ) -> DataFrame:
     """Keep each row with probability ``fraction``, in one scan and without a shuffle.
 
-    The draw is a hash of ``key``, by default the whole row. Unlike with ``DataFrame.sample`` the
-    same rows are kept on any cluster and after any rewrite of the files. Rows with equal keys
-    share their fate.
+    The draw is a hash of ``key``, so that, unlike with ``DataFrame.sample``, the same rows are kept
+    on a cluster of any size. Rows with equal keys share their fate.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}.")
-    return df.where(uniform_draw(key or df.columns, seed) < fraction)
+    return df.where(uniform_draw(key, seed) < fraction)
+
+
+def file_position() -> list[Column]:
+    """A key for the rows of a Parquet scan that tells even identical rows apart."""
+    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]

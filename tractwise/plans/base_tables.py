@@ -1,5 +1,7 @@
 """The analytics base tables: census tracts joined with what happened in and around them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tractwise.plans.schools import borough_outcome_pivot
 from tractwise.plans.tracts import complaint_pivot, eviction_pivot, tract_index
 from tractwise.sources.schemas import CENSUS, CENSUS_MEASURES, CRIME, EVICTIONS
 from tractwise.sources.tables import read_table
+from tractwise.threads import run_concurrently
 
 # The columns that identify a row of the panel base table.
 ROW_KEY = ["census_tract", "relative_data_year", "complaint_type"]
@@ -73,14 +76,16 @@ def abt_tract_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     A year without events is 0, but a tract without any is null throughout: its box may be missing.
     """
     tracts = tract_index(spark, data_dir)
-    per_tract = [
-        labelled_tracts(spark, data_dir),
-        eviction_pivot(read_table(spark, data_dir, EVICTIONS), tracts),
-        complaint_pivot(read_table(spark, data_dir, CRIME), tracts),
-    ]
-    return _with_borough_columns(
-        join_all(per_tract, ["census_tract"], "left"), borough_outcome_pivot(spark, data_dir)
+    pivots = run_concurrently(
+        spark,
+        lambda pivot: pivot(tracts),
+        [
+            partial(eviction_pivot, read_table(spark, data_dir, EVICTIONS)),
+            partial(complaint_pivot, read_table(spark, data_dir, CRIME)),
+        ],
     )
+    per_tract = join_all([labelled_tracts(spark, data_dir), *pivots], ["census_tract"], "left")
+    return _with_borough_columns(per_tract, borough_outcome_pivot(spark, data_dir))
 
 
 def _with_borough_columns(tracts: DataFrame, boroughs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tractwise.operators.frames import small_table, union_all
 from tractwise.operators.profiling import probe
-from tractwise.operators.sampling import sample_rows
+from tractwise.operators.sampling import file_position, sample_rows
 from tractwise.plans.city import SEED
 from tractwise.plans.reports import report
 from tractwise.sources import schemas
@@ -88,8 +88,9 @@ def store_complaints(
 
 
 def complaint_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same 2% of the complaints on every run."""
-    return sample_rows(read_table(spark, data_dir, CRIME), SAMPLE_FRACTION, SEED)
+    """The same 2% of the same files on every run. Copies of a row are drawn independently."""
+    complaints = read_table(spark, data_dir, CRIME)
+    return sample_rows(complaints, SAMPLE_FRACTION, SEED, ["cmplnt_num", *file_position()])
 
 
 def register_raw_tables(

@@ -5,6 +5,8 @@ Everything stored there is readable from every executor and outlives the loss of
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,19 @@ def work_folder(spark: SparkSession, purpose: str, chosen: str | None = None) ->
     return f"{shared_folder(spark)}/tractwise/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared folder, made for one block of code and removed at its end."""
+    folder = work_folder(spark, purpose)
+    file_system, path = _resolve(spark, folder)
+    if file_system.exists(path) or not file_system.mkdirs(path):
+        raise OSError(f"Could not make the new folder {folder}.")
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
     context = df.sparkSession.sparkContext

@@ -105,3 +105,25 @@ class Pieces:
 def split_words(texts: pa.Array) -> Pieces:
     """The runs of characters between ASCII white space."""
     return Pieces.of(pc.ascii_split_whitespace(texts))
+
+
+class WordMemo:
+    """Remembers what a function made of short words, and starts afresh when it holds too many."""
+
+    def __init__(self, max_words: int = 400_000, max_chars: int = 32):
+        self._max_words, self._max_chars = max_words, max_chars
+        self._results = {}
+
+    def map(self, function: Callable[[str], object], words: pa.Array) -> list:
+        """``function(word)`` for each word. It must be the same function in every call."""
+        results = self._results
+        if len(results) > self._max_words:
+            results.clear()
+
+        def compute(word: str) -> object:
+            result = function(word)
+            if len(word) <= self._max_chars:
+                results[word] = result
+            return result
+
+        return [results.get(word) or compute(word) for word in words.to_numpy(zero_copy_only=False)]

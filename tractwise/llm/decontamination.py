@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tractwise.functions import as_column
 from tractwise.llm.batches import map_texts, offsets_of, share, task_text
 from tractwise.llm.corpus import digest
+from tractwise.llm.rows import packed, unpacked
 from tractwise.llm.scratch import scratch_tables, stored
 from tractwise.llm.wu_manber import PatternSearch
 from tractwise.operators.frames import union_all
@@ -57,9 +58,7 @@ def with_benchmark_overlap(
     def broadcast_index(block: DataFrame) -> Broadcast:
         return share(spark, _WindowIndex(block.collect(), window_words))
 
-    found = docs.select(
-        F.struct("*").alias("row"), _overlap(broadcast_index(first), text).alias("overlap")
-    )
+    found = packed(docs, overlap=_overlap(broadcast_index(first), text))
     if others:
         with scratch_tables(spark, "benchmark-blocks") as store:
             passes = []
@@ -75,10 +74,8 @@ def with_benchmark_overlap(
         found = found.join(more, digest(F.col("row")[text]) == F.col("digest"), "left").select(
             "row", F.struct("overlap.n_words", *both).alias("overlap")
         )
-    row = F.col("row")
-    for name in ("n_words", *_LISTS):
-        row = row.withField(name, F.col("overlap")[name])
-    return found.select(F.inline(F.array(row))).withColumn("contaminated", F.size("hit_words") > 0)
+    results = {name: f"overlap.{name}" for name in ("n_words", *_LISTS)}
+    return unpacked(found, {**results, "contaminated": F.size("overlap.hit_words") > 0})
 
 
 class _WindowIndex:

@@ -1,28 +1,113 @@
 """Each operator applied to the whole ``documents`` table, as a job ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.llm.corpus import is_held_out, read_benchmark, read_documents, read_labels
+from tractwise.llm.corpus import (
+    digest,
+    is_held_out,
+    read_benchmark,
+    read_documents,
+    read_labels,
+    text_or_empty,
+)
 from tractwise.llm.decontamination import with_benchmark_overlap
 from tractwise.llm.language import fit_languages, with_language
+from tractwise.llm.line_dedup import remove_repeated_lines
+from tractwise.llm.mentions import FIXED_FORMATS
+from tractwise.llm.packing import pack_documents
+from tractwise.llm.personal_data import find_personal_data
+from tractwise.llm.quality import FERTILITY, assess_quality
+from tractwise.llm.sharding import with_shards
+from tractwise.llm.similarity import JaccardJoin
+from tractwise.llm.text_measures import TextMeter
 from tractwise.llm.token_counts import UnigramCounter, with_token_counts
 from tractwise.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
-from tractwise.llm.vocabularies import PIECE_MODEL, vocabulary_path
+from tractwise.llm.vocabularies import BYTE_RANKS, PIECE_MODEL, vocabulary_path
 from tractwise.operators.frames import spread
 from tractwise.operators.joins import lookup_join
 
+SEQUENCE_TOKENS = 2048
+SHARDS = 24
+
+# A stored record holds its length in front of its text.
+_RECORD_HEADER_BYTES = 8
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that the corpus already had, and which they were."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", F.length("text").alias("chars"))
+    runs = F.transform("removed_runs", lambda run: F.concat_ws("-", run["first"], run["last"]))
+    lines = F.aggregate("removed_runs", F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
+    return remove_repeated_lines(docs).select(
+        "doc_id",
+        "text",
+        lines.cast("long").alias("n_removed_lines"),
+        F.coalesce(F.col("chars") - F.length("text"), F.lit(0)).cast("long").alias("n_removed_chars"),
+        F.array_join(runs, ",").alias("removed_runs"),
+    )
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return pack_corpus(spread(read_documents(spark, data_dir)), tokenizer_dir)
+
+
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Counts of words and repeats in each document, its fertility, and whether it is kept."""
+    meter = TextMeter(*(vocabulary_path(name, tokenizer_dir) for name in (PIECE_MODEL, BYTE_RANKS)))
+    return assess_quality(spread(read_documents(spark, data_dir)), meter).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "script",
+        *FERTILITY,
+        F.array_join("out_of_band", ",").alias("out_of_band"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the fixed formats."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    fixed = [form.kind for form in FIXED_FORMATS]
+    return find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in fixed),
+        F.sha2(listed(of_kinds(*fixed)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five words."""
+    return JaccardJoin().classes(spread(read_documents(spark, data_dir)))
+
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of unigram tokens in each document."""
-    counter = UnigramCounter.from_sentencepiece(vocabulary_path(PIECE_MODEL, tokenizer_dir))
-    docs = spread(read_documents(spark, data_dir))
-    return with_token_counts(docs, counter).select("doc_id", "n_tokens")
+    counted = _with_tokens(spread(read_documents(spark, data_dir)), tokenizer_dir)
+    return counted.select("doc_id", "n_tokens")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
-    docs = spread(read_documents(spark, data_dir)).select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return with_benchmark_overlap(docs, read_benchmark(spark, data_dir)).select(
         "doc_id",
         "n_words",
@@ -33,6 +118,21 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's slot in one of 24 shards whose numbers of rows are at most one apart.
+
+    Bounded loads can move rows between old shards when one is added, so ``grown_shard`` is null.
+    """
+    content = text_or_empty("text").cast("binary")
+    records = read_documents(spark, data_dir).select(
+        "doc_id",
+        (F.length(content).cast("long") + _RECORD_HEADER_BYTES).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    return with_shards(records, ["doc_id"], SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a network that never saw the held-out fifth."""
     docs = read_documents(spark, data_dir)
@@ -53,7 +153,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on the labelled documents that are not held out. Of repeated labels, toxic wins."""
-    verdicts = labels.where(~is_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = docs.where(~is_held_out()).select("doc_id", "text")
-    verdicts = verdicts.withColumn("doc_id", F.col("doc_id").cast(texts.schema["doc_id"].dataType))
+    doc_id = F.col("doc_id").cast(texts.schema["doc_id"].dataType).alias("doc_id")
+    verdicts = labels.where(~is_held_out()).groupBy(doc_id).agg(F.max("toxic").alias("toxic"))
     return fit_toxicity(lookup_join(texts, verdicts, ["doc_id"]))
+
+
+def pack_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack by token counts. No sequence holds two pieces of one source, or of equal texts."""
+    described = _with_tokens(docs, tokenizer_dir).withColumn("cluster", F.hex(digest("text")))
+    return pack_documents(described, SEQUENCE_TOKENS)
+
+
+def _with_tokens(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    counter = UnigramCounter.from_sentencepiece(vocabulary_path(PIECE_MODEL, tokenizer_dir))
+    return with_token_counts(docs, counter)

@@ -20,16 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tractwise.llm.batches import Pieces, map_texts, offsets_of, share
+from tractwise.llm.batches import Pieces, WordMemo, map_texts, offsets_of, share
 
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _SLICE_BYTES = 4 * 1024 * 1024
 
-# Each Python worker remembers the counts of so many words, of at most so many characters.
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_CHARS = 32
-
 
 class UnigramCounter:
     """Counts tokens under a vocabulary of pieces and scores, in which U+2581 marks a space.
@@ -53,7 +49,7 @@ class UnigramCounter:
         self._byte_fallback = byte_fallback
         self._normalizer = normalizer
         self._pieces_span_words = any(re.search("[^ ] ", piece) for piece in pieces)
-        self._remembered: dict[str, int] = {}
+        self._counts = WordMemo()
 
     @classmethod
     def from_sentencepiece(cls, path: str | Path) -> "UnigramCounter":
@@ -72,9 +68,7 @@ class UnigramCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         words = self._split([self._normalize(text).encode() for text in texts.to_pylist()])
-        remembered = self._remembered.get
-        counts = [remembered(word) or self._count_new(word) for word in words.distinct.to_pylist()]
-        return words.totals(np.array(counts, np.int64))
+        return words.totals(np.array(self._counts.map(self._viterbi, words.distinct), np.int64))
 
     def _normalize(self, text: str) -> str:
         if self._normalizer is not None:
@@ -95,14 +89,6 @@ class UnigramCounter:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
         return Pieces.of(pa.LargeListArray.from_arrays(np.searchsorted(cuts, text_offsets), words))
 
-    def _count_new(self, word: str) -> int:
-        count = self._viterbi(word)
-        if len(self._remembered) >= _REMEMBERED_WORDS:
-            self._remembered.clear()
-        if len(word) <= _REMEMBERED_CHARS:
-            self._remembered[word] = count
-        return count
-
     def _viterbi(self, word: str) -> int:
         # Matches come by their end and then longest first, so a strict comparison settles ties.
         matches = self._automaton.iter(word)

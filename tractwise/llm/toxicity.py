@@ -28,7 +28,7 @@ _SLICE_BYTES = 128 * 1024
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 # Imagined texts per n-gram, shared between the classes by their size, that smooth the ratios.
-_SMOOTHING = 4.0
+_SMOOTHING = 1.0
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ def fit_toxicity(
     label: str = "toxic",
     grams: CharacterGrams = CharacterGrams(),
     min_ratio: float = 1.0,
-    penalty: float = 30.0,
+    penalty: float = 10.0,
 ) -> ToxicityModel:
     """Train on every row whose label is 0 or 1; other rows are ignored and null texts are empty.
 

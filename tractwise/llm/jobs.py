@@ -43,7 +43,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "text",
         lines.cast("long").alias("n_removed_lines"),
-        F.coalesce(F.col("chars") - F.length("text"), F.lit(0)).cast("long").alias("n_removed_chars"),
+        F.zeroifnull(F.col("chars") - F.length("text")).cast("long").alias("n_removed_chars"),
         F.array_join(runs, ",").alias("removed_runs"),
     )
 
@@ -130,7 +130,8 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
-    return with_shards(records, ["doc_id"], SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+    sharded = with_shards(records, ["doc_id"], SHARDS)
+    return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

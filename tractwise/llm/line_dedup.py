@@ -153,7 +153,7 @@ def _without(text: Column, runs: Column) -> Column:
 
     def kept(lines: Column) -> Column:
         stops = F.array_append(runs["first"], F.size(lines))
-        return F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start))
+        return F.zip_with(starts, stops, lambda at, stop: F.slice(lines, at + 1, stop - at))
 
     # Passing the lines as a lambda's argument splits the text once, not once per run.
     return F.array_join(F.flatten(F.transform(F.array(F.split(text, "\n")), kept)[0]), "\n")

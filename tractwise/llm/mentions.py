@@ -114,7 +114,7 @@ def _running_sums(values: Column) -> Column:
     sweeps = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
 
     def sweep(sums: Column, distance: Column) -> Column:
-        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - distance), F.lit(0)))
+        return F.transform(sums, lambda own, i: own + F.zeroifnull(F.get(sums, i - distance)))
 
     return F.aggregate(F.transform(sweeps, lambda k: F.pow(2, k).cast("int")), values, sweep)
 

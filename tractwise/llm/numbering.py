@@ -46,6 +46,7 @@ def with_lottery(df: DataFrame, name: str, key: Sequence[str], store: Store) ->
     It is a hash of the key and of how many rows with that key came before, so a row with a key of
     its own draws the same number however the table is partitioned.
     """
-    rows = store(df.withColumns({"_key": F.xxhash64(*key), "_row": F.monotonically_increasing_id()}))
+    row = F.monotonically_increasing_id()
+    rows = store(df.withColumns({"_key": F.xxhash64(*key), "_row": row}))
     numbered = with_total_before(rows, "_repeat", ["_key"], block_of("_row"), ["_row"], F.lit(1))
     return numbered.select(*df.columns, F.xxhash64("_key", "_repeat").alias(name))

@@ -18,6 +18,9 @@ from tractwise.llm.scratch import Store, scratch_tables, stored
 
 _SPANS_TYPE = "array<struct<kind: string, start: int, end: int, score: double>>"
 
+# Confidences only ever rise. They have settled once all together rise by less than this.
+_SETTLED = 0.01
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -25,7 +28,7 @@ class Bootstrap:
 
     A pattern's confidence is the summed score of its distinct instances, over their number plus
     ``prior``, so a text that is repeated is no further evidence. From ``min_confidence`` on, its
-    instances score ``decay`` times that. It ends after ``passes``, or when no pattern is new.
+    instances score ``decay`` times that. It ends after ``passes``, or when confidences settle.
     """
 
     min_confidence: float = 0.6
@@ -37,7 +40,7 @@ class Bootstrap:
         """The ``score`` of every trusted ``instance``, from distinct edges to each ``pattern``."""
         scores = seeds = seeds.select("instance", F.lit(1.0).alias("score"))
         confidence = F.round(F.sum("score") / (F.count("*") + self.prior), 9)
-        reliable_before = 0
+        total_before = 0.0
         for _ in range(self.passes):
             reliable = store(
                 edges.join(scores, "instance", "left")
@@ -45,10 +48,10 @@ class Bootstrap:
                 .agg(confidence.alias("confidence"))
                 .where(F.col("confidence") >= self.min_confidence)
             )
-            reliable_now = reliable.count()
-            if reliable_now == reliable_before:
+            total = reliable.agg(F.sum("confidence")).first()[0] or 0.0
+            if total - total_before < _SETTLED:
                 break
-            reliable_before = reliable_now
+            total_before = total
             vouched = edges.join(reliable, "pattern").select(
                 "instance", (self.decay * F.col("confidence")).alias("score")
             )
@@ -64,7 +67,7 @@ def find_personal_data(
     known_values: DataFrame | None = None,
     bootstrap: Bootstrap = Bootstrap(),
 ) -> DataFrame:
-    """Per row its id and its ``spans``, each with a ``kind``, ``start``, ``end`` and ``score``.
+    """Per row its id and its ``spans``, each with ``kind``, ``start``, ``end`` and ``score``.
 
     Offsets count code points from 0, and the end is exclusive. Spans are sorted by start and then
     by kind: ``email``, ``ip``, ``card``, ``phone``, which may overlap one another, and
@@ -102,4 +105,5 @@ def _without_covered_identifiers(mentions: DataFrame) -> DataFrame:
 def _spans_by_text(mentions: DataFrame) -> DataFrame:
     kind_order = F.array_position(F.lit([form.kind for form in FORMATS]), F.col("kind"))
     entry = F.struct("start", kind_order, F.struct("kind", "start", "end", "score").alias("span"))
-    return mentions.groupBy("digest").agg(F.sort_array(F.collect_list(entry))["span"].alias("spans"))
+    spans = F.sort_array(F.collect_list(entry))["span"]
+    return mentions.groupBy("digest").agg(spans.alias("spans"))

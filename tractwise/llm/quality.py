@@ -23,7 +23,11 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 # Limits that hold however small or poor the corpus is, for scripts that vocabularies cover well.
-_WELL_COVERED = {"chars_per_token": (1.2, 10.0), "fallback_share": (0.0, 0.3), "token_entropy": (3.0, 20.0)}
+_WELL_COVERED = {
+    "chars_per_token": (1.2, 10.0),
+    "fallback_share": (0.0, 0.3),
+    "token_entropy": (3.0, float("inf")),
+}
 SCRIPT_LIMITS = {"Latin": _WELL_COVERED, "Cyrillic": _WELL_COVERED}
 
 _PEERS = ["script", "language", "octave"]
@@ -70,7 +74,7 @@ def assess_quality(
     language are peers of each other. Other columns of ``docs`` are ignored; no text is shuffled.
     """
     shared = share(docs.sparkSession, meter)
-    measures = map_texts(lambda texts: shared.value.measure(texts), text, MEASURES_TYPE, _SLICE_BYTES)
+    measures = map_texts(lambda some: shared.value.measure(some), text, MEASURES_TYPE, _SLICE_BYTES)
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     measured = stored(
         docs.select(

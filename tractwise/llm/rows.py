@@ -13,7 +13,8 @@ def packed(df: DataFrame, **derived: Column) -> DataFrame:
 
 def unpacked(df: DataFrame, results: Mapping[str, Column | str]) -> DataFrame:
     """The columns inside ``row``. Each result replaces the one of its name, or else follows."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in df.schema["row"].dataType.names}
+    names = df.schema["row"].dataType.names
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
     for name, result in results.items():
         columns[name.lower()] = (F.col(result) if isinstance(result, str) else result).alias(name)
     return df.select(*columns.values())

@@ -61,7 +61,8 @@ class JaccardJoin:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each class, unchanged: that with the lowest id, and then the lowest MD5."""
         leaders = self._classified(docs).where(F.col("document") == F.col("leader"))
-        once = packed(docs, document=document_key(self.doc_id, self.text)).dropDuplicates(["document"])
+        keyed = packed(docs, document=document_key(self.doc_id, self.text))
+        once = keyed.dropDuplicates(["document"])
         return unpacked(once.join(leaders.select("document").distinct(), "document"), {})
 
     def pairs(self, docs: DataFrame) -> DataFrame:
@@ -99,8 +100,8 @@ class JaccardJoin:
                 )
             )
             leaders = store(linked.groupBy("component").agg(F.min("document").alias("leader")))
-            by_text = linked.join(leaders, "component").select("document.digest", "leader", "n_links")
-            rows = signatures.select("document", "document.digest").join(by_text, "digest", "left")
+            texts = linked.join(leaders, "component").select("document.digest", "leader", "n_links")
+            rows = signatures.select("document", "document.digest").join(texts, "digest", "left")
             classified = rows.select(
                 "document",
                 F.coalesce("leader", "document").alias("leader"),
@@ -185,7 +186,8 @@ def _nodes(signatures: DataFrame) -> DataFrame:
     return (
         signatures.groupBy(F.col("document.digest"), "bytes", "bands")
         .agg(F.min("document").alias("document"), F.count("*").alias("copies"))
-        .select(F.monotonically_increasing_id().alias("node"), "document", "copies", "bytes", "bands")
+        .drop("digest")
+        .withColumn("node", F.monotonically_increasing_id())
         .where(F.size("bands") > 0)
     )
 

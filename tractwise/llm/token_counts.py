@@ -48,7 +48,7 @@ class UnigramCounter:
         self._unknown_score = min(pieces.values()) - _UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
         self._normalizer = normalizer
-        self._pieces_span_words = any(re.search("[^ ] ", piece) for piece in pieces)
+        self._words_stand_alone = " " in pieces and not any(re.search("[^ ] ", p) for p in pieces)
         self._counts = WordMemo()
 
     @classmethod
@@ -76,11 +76,11 @@ class UnigramCounter:
         return f" {text}".replace(_SPACE_MARK, " ") if text else ""
 
     def _split(self, texts: list[bytes]) -> Pieces:
-        """Cut before each run of spaces, if no piece reaches across; every path passes there."""
+        """Cut before each run of spaces, if no token can reach across; every path passes there."""
         data = b"".join(texts)
         text_offsets = offsets_of([len(text) for text in texts])
         is_cut = np.zeros(len(data) + 1, bool)
-        if not self._pieces_span_words:
+        if self._words_stand_alone:
             is_space = np.frombuffer(data, np.uint8) == ord(" ")
             is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
         is_cut[text_offsets] = True
@@ -105,11 +105,16 @@ class UnigramCounter:
             if total > best[end]:
                 tokens = 1
                 if score == unknown:
-                    continues_run, last_unknown_end = last_unknown_end == last, end
-                    tokens = len(word[last].encode()) if self._byte_fallback else 1 - continues_run
+                    tokens = self._unknown_tokens(word[last], last_unknown_end == last)
+                    last_unknown_end = end
                 best[end], counts[end] = total, counts[end - length] + tokens
         return counts[-1]
 
+    def _unknown_tokens(self, character: str, follows_unknown: bool) -> int:
+        if self._byte_fallback:
+            return len(character.replace(" ", _SPACE_MARK).encode())
+        return 0 if follows_unknown else 1
+
 
 def with_token_counts(docs: DataFrame, counter: UnigramCounter, text: str = "text") -> DataFrame:
     """Add or replace ``n_tokens`` in every row: that of the whole text, 0 if it is null or empty.

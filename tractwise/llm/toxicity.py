@@ -25,6 +25,7 @@ from tractwise.llm.batches import map_texts, offsets_of, share, slices, sorted_d
 from tractwise.llm.scratch import scratch_tables
 
 _SLICE_BYTES = 128 * 1024
+_BLOCK_CHARS = 2 * _SLICE_BYTES
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 # Imagined texts per n-gram, shared between the classes by their size, that smooth the ratios.
@@ -44,9 +45,26 @@ class CharacterGrams:
         """The distinct pairs of row and bucket, sorted; only ``wanted`` buckets if given."""
         padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
         characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-        characters = np.maximum(characters, ord(" "))
         rows = np.repeat(np.arange(len(padded), dtype=np.int32), [len(text) for text in padded])
-        hashes, pairs = np.zeros(len(characters) + 1, np.uint32), []
+        pairs = np.empty(0, np.int64)
+        for start in range(0, len(characters), _BLOCK_CHARS):
+            block = slice(start, start + _BLOCK_CHARS + max(self.sizes) - 1)
+            found = self._pairs(characters[block], rows[block], wanted)
+            pairs = sorted_distinct(np.concatenate([pairs, *found]))
+        return pairs >> self.bits, pairs & (2**self.bits - 1)
+
+    def mask(self, buckets: np.ndarray) -> np.ndarray:
+        """A flag per bucket that is set for the given ones."""
+        flags = np.zeros(2**self.bits, bool)
+        flags[buckets] = True
+        return flags
+
+    def _pairs(
+        self, characters: np.ndarray, rows: np.ndarray, wanted: np.ndarray | None
+    ) -> Iterator[np.ndarray]:
+        """Per size, row and bucket of each n-gram as one number. Line breaks count as spaces."""
+        characters = np.maximum(characters, ord(" "))
+        hashes = np.zeros(len(characters) + 1, np.uint32)
         for size in range(1, max(self.sizes) + 1):
             hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ characters[size - 1 :]) * _MULTIPLIER
             if size in self.sizes:
@@ -54,15 +72,7 @@ class CharacterGrams:
                 kept = starts == rows[size - 1 :]
                 if wanted is not None:
                     kept &= wanted.take(buckets)
-                pairs.append((starts[kept].astype(np.int64) << self.bits) | buckets[kept])
-        distinct = sorted_distinct(np.concatenate(pairs))
-        return distinct >> self.bits, distinct & (2**self.bits - 1)
-
-    def mask(self, buckets: np.ndarray) -> np.ndarray:
-        """A flag per bucket that is set for the given ones."""
-        flags = np.zeros(2**self.bits, bool)
-        flags[buckets] = True
-        return flags
+                yield (starts[kept].astype(np.int64) << self.bits) | buckets[kept]
 
 
 @dataclass(frozen=True)

@@ -3,11 +3,12 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan
 from tractwise.operators.frames import small_table
 from tractwise.operators.spatial import BoxIndex, point_counts
-from tractwise.settings import BROADCAST_BYTES
+from tractwise.settings import BROADCAST_BYTES, CROWDED_CELL_BOXES, HOT_KEY_ROWS
 
 BOX_SCHEMA = "area string, min_lat double, max_lat double, min_long double, max_long double"
 POINT_SCHEMA = "id int, latitude double, longitude double"
@@ -63,6 +64,21 @@ def test_overlaps_equal_trying_every_pair(spark, broadcast_levels):
     assert_same_rows(overlaps, expected)
 
 
+def test_the_pairs_of_a_crowded_cell_are_shared_between_tasks(spark, configure, tmp_path):
+    configure(CROWDED_CELL_BOXES.key, 100)
+    configure(HOT_KEY_ROWS.key, 200)
+    boxes = [(str(n), 0.01, 0.02 + n / 1e6, 0.01, 0.02) for n in range(1500)]
+    points = [(n, 0.02 + n / 1e5, 0.015) for n in range(200)]
+    small_table(spark, points, POINT_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "points"))
+    index = BoxIndex(small_table(spark, boxes, BOX_SCHEMA), "area")
+    joined = index.join_points(spark.read.parquet(str(tmp_path / "points")))
+    assert "FileScan parquet" in physical_plan(joined)
+    pairs = joined.select("id", "area", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+    expected = [(point[0], box[0]) for point in points for box in boxes if point[1] <= box[2]]
+    assert sorted(zip(pairs.id, pairs.area)) == sorted(expected)
+    assert pairs.task.value_counts().max() < len(pairs) / 2
+
+
 def test_points_meet_few_boxes_that_do_not_hold_them(spark):
     places = [(float(row), float(column)) for row in range(40) for column in range(40)]
     tiles = [(south, south + 0.9, west, west + 0.9) for south, west in places]

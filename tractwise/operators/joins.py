@@ -21,6 +21,9 @@ _MAX_HOT_KEYS = 100_000
 # The sizes of keys are estimated from a sample. That affects only the balance, never the result.
 _SAMPLED_ROWS_PER_SLICE = 500
 
+# Testing this many pairs costs a task about as much as shuffling and sorting one row.
+_PAIRS_PER_ROW = 100
+
 _LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -46,10 +49,11 @@ def lookup_join(
 def salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A shuffle join that cuts each hot key of the facts into slices of bounded size.
+    """A shuffle join that cuts each hot key of the facts into slices of bounded work.
 
-    The lookup rows of a hot key are repeated for each of its slices, so the result is that of a
-    plain join. Null keys, which pile up in outer joins, are sliced like any other.
+    A key is hot if it has many facts, or many pairs of a fact and a lookup row. Its lookup rows are
+    repeated for each of its slices, so the result is that of a plain join.
+    Null keys, which pile up in outer joins, are sliced like any other.
     """
     if how not in _LOOKUP_JOIN_TYPES:
         raise ValueError(f"how must be one of {_LOOKUP_JOIN_TYPES}, not {how!r}.")
@@ -59,10 +63,14 @@ def salted_join(
     rows_per_slice = HOT_KEY_ROWS.get(facts.sparkSession)
     fraction = min(_SAMPLED_ROWS_PER_SLICE / rows_per_slice, 1.0)
     key_hash = F.xxhash64(*on)
+    sampled = facts.sample(fraction, seed=0).select(key_hash, F.lit(True)).toDF("_key", "_fact")
+    # A key that the sample missed may still have as many facts as one sampled row stands for.
+    fact_rows = F.greatest(F.count_if("_fact"), F.lit(1)) / fraction
+    work_per_fact = F.greatest(F.count_if(~F.col("_fact")) / _PAIRS_PER_ROW, F.lit(1))
     hot_keys = materialize(
-        facts.sample(fraction, seed=0)
-        .groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_slice)).alias("_slices"))
+        sampled.union(lookup.select(key_hash, F.lit(False)))
+        .groupBy("_key")
+        .agg(F.ceil(fact_rows * work_per_fact / rows_per_slice).alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"))
         .limit(_MAX_HOT_KEYS)
@@ -72,13 +80,17 @@ def salted_join(
         tagged = df.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
         return tagged.fillna({"_slices": 1}).drop("_key")
 
-    # The partition number separates identical rows and, unlike a random number, is the same when
-    # a lost task runs again.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), key_hash), F.col("_slices"))
+    # A row's values and its partition number, which separates identical rows, are the same when a
+    # lost task runs again. A random number would not be.
+    values = [as_column(name) for name, kind in facts.dtypes if "map<" not in kind]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), F.col("_slices"))
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slices") - 1))
     salted_facts = with_slices(facts).withColumn("_salt", salt).drop("_slices")
     salted_lookup = with_slices(lookup).withColumn("_salt", every_salt).drop("_slices")
-    return salted_facts.join(salted_lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    # Slices can be small in bytes but long in work, so their partitions must not be coalesced.
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = salted_facts.repartition(partitions, *on, "_salt")
+    return sliced.join(salted_lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _measured_bytes(df: DataFrame) -> int:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tractwise.functions import as_column, is_decimal, nan_to_null
 from tractwise.operators.frames import union_all
 from tractwise.operators.joins import salted_join
-from tractwise.settings import BROADCAST_BYTES
+from tractwise.settings import BROADCAST_BYTES, CROWDED_CELL_BOXES
 from tractwise.storage import materialize
 
 POINT = ["latitude", "longitude"]
@@ -76,23 +76,33 @@ class BoxIndex:
         self._sized = self.boxes.withColumn("_cell_size", _cell_sizes(self.boxes))
 
         entry_bytes = _CELL_ENTRY_BYTES + F.octet_length(as_column(area).cast("string"))
-        levels = self._sized.groupBy("_cell_size").agg(F.sum(_cells_covered() * entry_bytes))
-        level_bytes: dict[float, int] = dict(levels.collect())
+        levels = (
+            _cover(self._sized)
+            .groupBy(*_CELL)
+            .agg(F.sum(entry_bytes).alias("bytes"), F.count("*").alias("boxes"))
+            .groupBy("_cell_size")
+            .agg(F.sum("bytes").alias("bytes"), F.max("boxes"))
+            .collect()
+        )
 
         # Levels are broadcast from the lightest on, for as long as their measured size allows. That
-        # covers the few huge boxes, whose cells hold most points. The other levels are shuffled.
+        # covers the few huge boxes, whose cells hold most points. The other levels are shuffled, as
+        # are those with a crowded cell, whose pairs have to be shared between tasks.
         budget = BROADCAST_BYTES.get(boxes.sparkSession)
-        self._broadcast_levels: list[float] = [] if level_bytes else [_FINEST_CELL]
+        self._broadcast_levels: list[float] = [] if levels else [_FINEST_CELL]
         self._shuffled_levels: list[float] = []
-        for cell_size in sorted(level_bytes, key=level_bytes.get):
-            budget -= level_bytes[cell_size]
-            (self._broadcast_levels if budget >= 0 else self._shuffled_levels).append(cell_size)
+        for cell_size, size, most_boxes in sorted(levels, key=lambda level: level.bytes):
+            if size <= budget and most_boxes <= CROWDED_CELL_BOXES.get(boxes.sparkSession):
+                budget -= size
+                self._broadcast_levels.append(cell_size)
+            else:
+                self._shuffled_levels.append(cell_size)
 
     def candidates(self, points: DataFrame) -> DataFrame:
-        """Each point with the area and bounds of every box with which it shares a cell."""
-        if self._shuffled_levels:
-            # Looking for hot cells and the two kinds of join would each compute the points anew.
-            points = materialize(points)
+        """Each point with the area and bounds of every box with which it shares a cell.
+
+        With shuffled levels the points are read up to three times, which suits a pruned scan.
+        """
 
         def probes(cell_sizes: list[float]) -> DataFrame:
             return points.withColumn("_cell_size", F.explode(F.lit(cell_sizes))).withColumns(
@@ -115,7 +125,7 @@ class BoxIndex:
 
         A point counts in every box that holds it, and nowhere if none does.
         """
-        placed = self.join_points(counts)
+        placed = self.join_points(materialize(counts) if self._shuffled_levels else counts)
         return placed.groupBy(self.area, *by).agg(F.sum("count").alias("count"))
 
     def overlaps(self) -> DataFrame:
@@ -165,7 +175,11 @@ class BoxIndex:
         if light := self._broadcast_levels:
             pairs.append(probes(light).join(F.broadcast(cells(light)), _CELL))
         if heavy := self._shuffled_levels:
-            pairs.append(salted_join(probes(heavy), cells(heavy), _CELL))
+            # A floating-point key would make Spark shuffle the salted probes a second time.
+            level = F.round(F.log(_LEVEL_RATIO, "_cell_size")).cast("int")
+            probing = probes(heavy).withColumn("_level", level)
+            boxes = cells(heavy).withColumn("_level", level).drop("_cell_size")
+            pairs.append(salted_join(probing, boxes, ["_level", "_row", "_column"]).drop("_level"))
         return union_all(pairs)
 
 
@@ -195,12 +209,6 @@ def _cell_of(coordinate: str) -> Column:
     return F.floor(_on_grid(coordinate) / as_column("_cell_size"))
 
 
-def _cells_covered() -> Column:
-    rows = _cell_of("max_lat") - _cell_of("min_lat") + 1
-    columns = _cell_of("max_long") - _cell_of("min_long") + 1
-    return rows * columns
-
-
 def _cover(boxes: DataFrame) -> DataFrame:
     """Repeat each box for every cell that it touches on the level ``_cell_size``."""
     rows = F.sequence(_cell_of("min_lat"), _cell_of("max_lat"))

@@ -22,6 +22,9 @@ BROADCAST_BYTES = Setting("spark.tractwise.broadcastBytes", 128 * 1024 * 1024)
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.tractwise.hotKeyRows", 500_000)
 
+# A grid cell with more boxes than this has its point-in-box tests spread over several tasks.
+CROWDED_CELL_BOXES = Setting("spark.tractwise.crowdedCellBoxes", 1_000)
+
 # Most rows that one task handles in a pass of an iterative fit.
 TRAINING_ROWS_PER_TASK = Setting("spark.tractwise.trainingRowsPerTask", 1_000_000)
 

@@ -10,6 +10,12 @@ from tractwise.session import build_session
 from tractwise.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
 
+def supplied_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
@@ -30,13 +36,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_city() -> str:
     """The supplied tables with 60 tracts."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def city() -> str:
     """The supplied tables with 600 tracts."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

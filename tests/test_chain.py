@@ -1,15 +1,22 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_same_rows, r_squared, sql_result
 from tractwise.plans import chain
-from tractwise.plans.base_tables import ROW_KEY
-from tractwise.plans.chain import SOURCES, STAGES, Chain, UnfinishedStageError
+from tractwise.plans.base_tables import PANEL_SOURCES, ROW_KEY
+from tractwise.plans.chain import STAGES, Chain, UnfinishedStageError
 from tractwise.plans.ingest import stage_raw_files
 
 
 @pytest.fixture(scope="module")
-def unbroken_run(spark, small_city):
-    return chain.raw_files_to_scores(spark, small_city).toArrow()
+def work_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("chain")
+
+
+@pytest.fixture(scope="module")
+def unbroken_run(spark, small_city, work_dir):
+    return chain.raw_files_to_scores(spark, small_city, str(work_dir)).toArrow()
 
 
 def test_every_row_of_the_base_table_is_scored(small_city, unbroken_run):
@@ -28,7 +35,7 @@ def test_a_stage_is_refused_before_its_predecessors(spark, tmp_path):
 def test_a_stopped_run_resumes_with_the_same_result(
     spark, small_city, tmp_path, monkeypatch, unbroken_run
 ):
-    raw_dir = stage_raw_files(spark, small_city, str(tmp_path / "raw"), SOURCES)
+    raw_dir = stage_raw_files(spark, small_city, str(tmp_path / "raw"), PANEL_SOURCES)
     output = tmp_path / "out"
 
     def write_half(encoded, folder):
@@ -48,3 +55,18 @@ def test_a_stopped_run_resumes_with_the_same_result(
 
     resumed.run_stage("register")
     assert resumed.finished_stages() == ["register"]
+
+    Path(raw_dir, "evictions", "late.tsv").write_text("header\n1\n")
+    assert resumed.finished_stages() == []
+    with pytest.raises(UnfinishedStageError, match="register before partition"):
+        resumed.run_stage("partition")
+
+
+def test_earlier_work_is_resumed_only_for_the_same_tables(
+    spark, small_city, awkward_city, work_dir, unbroken_run
+):
+    assert_same_rows(chain.raw_files_to_scores(spark, small_city, str(work_dir)), unbroken_run)
+    assert all(len(list(stage.iterdir())) == 1 for stage in work_dir.iterdir())
+
+    scores = chain.raw_files_to_scores(spark, awkward_city, str(work_dir))
+    assert_same_rows(scores.select(ROW_KEY), sql_result(awkward_city, "abt_panel").select(ROW_KEY))

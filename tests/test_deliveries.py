@@ -1,12 +1,18 @@
 """Deliveries applied again, in pieces and out of order. All lines are made up for the tests."""
 
-from tests.support import assert_same_rows, landed, line_of, write_tables
+import pyarrow.parquet as pq
+
+from tests.support import assert_same_rows, landed, line_of, rows_of, sql_result, write_tables
+from tractwise.plans.base_tables import PANEL_SOURCES
+from tractwise.plans.city import parquet_tables
 from tractwise.plans.deliveries import (
     census_revision_upsert,
     eviction_panel_refresh,
     landed_file_audit,
+    register_delivered_feeds,
 )
-from tractwise.sources.schemas import CENSUS, EVICTIONS
+from tractwise.plans.maintenance import StoredBaseTable, deliveries_to_base_table
+from tractwise.sources.schemas import CENSUS, CRIME, EVICTIONS, LANDED_LINES
 from tractwise.sources.versions import load_table
 
 KNOWN, UNTOUCHED, NEW = "00000000001", "00000000002", "00000000003"
@@ -64,3 +70,87 @@ def test_malformed_lines_are_quarantined_with_their_place(spark, tmp_path):
         load_table(spark, str(tmp_path / "quarantine")).select("file_name", "line_no", "reason"),
         [("a", 4, "repeated_header"), ("a", 5, "short_line"), ("a", 6, "long_line")],
     )
+
+
+def test_delivered_files_become_a_table_per_feed_and_line_terminator(spark, tmp_path):
+    def listing(name: str, files: dict):
+        tables = write_tables(tmp_path / name, {"landed_lines": landed(files)})
+        columns = register_delivered_feeds(spark, tables).where("position IN (1, 4)")
+        return columns.where("database_name = 'deliveries'").drop("database_name", "column_name")
+
+    complaints = {("crime", "c"): ["", "\0é\ra", "\t\t", ""]}
+    files = complaints | {
+        ("census", "a"): ["header\r", "1,,, 7 \r", "\r", "2", "3,,,x\r"],
+        ("census", "b"): ["only a header"],
+    }
+    complaint_rows = [
+        ("crime_lf", "LF", 1, "string", 2, 1, 4),
+        ("crime_lf", "LF", 4, "string", 2, 2, 0),
+    ]
+    assert_same_rows(
+        listing("monday", files),
+        [
+            ("census_crlf", "CRLF", 1, "string", 2, 0, 4),
+            ("census_crlf", "CRLF", 4, "int", 2, 1, 0),
+            ("census_lf", "LF", 1, "string", 0, 0, 0),
+            ("census_lf", "LF", 4, "int", 0, 0, 0),
+            *complaint_rows,
+        ],
+    )
+    assert_same_rows(listing("tuesday", complaints), complaint_rows)
+
+
+def test_the_updated_base_table_equals_one_built_from_all_rows(spark, small_city, tmp_path):
+    tables = {
+        source.name: pq.read_table(f"{small_city}/{source.name}.parquet").to_pylist()
+        for source in PANEL_SOURCES
+    }
+    tables["census"] = sql_result(small_city, "census_revision_upsert").to_pylist()
+    tables["crime"] += sql_result(small_city, "load_gzip_complaints").to_pylist()
+    tables["evictions"] += sql_result(small_city, "parse_eviction_lines").to_pylist()
+    rebuilt = sql_result(write_tables(tmp_path / "all", tables), "abt_panel")
+
+    changes = deliveries_to_base_table(spark, small_city, str(tmp_path / "work"))
+    assert_same_rows(changes.where("change != 'deleted'").drop("change"), rebuilt)
+    unchanged = set(rows_of(rebuilt)) & set(rows_of(sql_result(small_city, "abt_panel")))
+    assert_same_rows(changes.where("change = 'unchanged'").drop("change"), unchanged)
+    assert_same_rows(deliveries_to_base_table(spark, small_city, str(tmp_path / "work")), changes)
+
+
+def test_files_insert_update_and_delete_rows_in_any_order(spark, tmp_path):
+    def tract(code: str, label: object) -> dict:
+        return {"censustract": code, "borough": "Bronx", "childpoverty": label}
+
+    years = [(2022, 2021, "2006"), (2021, 2020, "2005")]
+    files = {
+        ("census", "older"): ["", *(line_of(CENSUS, **tract(code, 5)) for code in (KNOWN, NEW))],
+        ("census", "newer"): ["", line_of(CENSUS, **tract(KNOWN, ""))],
+        ("evictions", "older"): eviction_file("Bronx"),
+    }
+    history = {
+        "census": [tract(KNOWN, 1.0), tract(UNTOUCHED, 2.0)],
+        "evictions": [{"borough": "BRONX", "executed_date": f"1/1/{y}"} for y, _, _ in years],
+        "crime": [{"borough": "BRONX", "cmplnt_fr_dt": f"1/1/{y}"} for _, y, _ in years],
+        "grad_outcomes": [{"dbn": "1", "cohort": y, "total_grads_n": "1"} for _, _, y in years],
+        "hs_info": [{"dbn": "1", "borough": "Bronx"}],
+    }
+    data_dir = write_tables(tmp_path / "tables", history | {"landed_lines": landed(files)})
+    changes = deliveries_to_base_table(spark, data_dir)
+    columns = ["census_tract", "relative_data_year", "annual_evictions_x_borough", "change"]
+    assert_same_rows(
+        changes.select(columns),
+        [
+            (KNOWN, -1, 1, "deleted"),
+            (KNOWN, 0, 1, "deleted"),
+            (UNTOUCHED, -1, 1, "unchanged"),
+            (UNTOUCHED, 0, 2, "updated"),
+            (NEW, -1, 1, "inserted"),
+            (NEW, 0, 2, "inserted"),
+        ],
+    )
+
+    tables, in_pieces = parquet_tables(spark, data_dir), StoredBaseTable(spark, str(tmp_path / "t"))
+    in_pieces.create(tables)
+    in_pieces.apply(tables(LANDED_LINES).where("file_name = 'newer'"))
+    in_pieces.apply(tables(LANDED_LINES))
+    assert_same_rows(in_pieces.rows(), changes.where("change != 'deleted'").drop("change"))

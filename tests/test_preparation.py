@@ -27,7 +27,8 @@ def test_new_rows_use_the_fitted_statistics(spark, fitted):
     np.testing.assert_allclose(features, [[0, 0, 0], [997.5 / 1.25**0.5, 0, 0]])
 
 
-def test_each_folds_scaling_ignores_that_fold(spark):
+@pytest.mark.parametrize("together", [[], ["offset"]])
+def test_each_folds_scaling_ignores_that_fold(spark, join_strategy, together):
     random = np.random.default_rng(0)
     frame = pd.DataFrame(
         {
@@ -37,7 +38,7 @@ def test_each_folds_scaling_ignores_that_fold(spark):
         }
     )
     frame.loc[0, "gappy"] = 1e6
-    scalings = fit_scalings(spark.createDataFrame(frame), ["gappy", "offset"], folds=3)
+    scalings = fit_scalings(spark.createDataFrame(frame), ["gappy", "offset"], 3, together)
     assert set(scalings) == {NO_FOLD, 0, 1, 2}
     for fold, scaling in scalings.items():
         others = frame[frame.fold != fold][["gappy", "offset"]]

@@ -20,7 +20,7 @@ def values() -> pd.DataFrame:
 
 
 @pytest.fixture
-def table(spark, values, nothing_fits):
+def table(spark, values, join_strategy):
     return spark.createDataFrame(pa.Table.from_pandas(values))
 
 

@@ -1,5 +1,6 @@
 import gzip
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -18,14 +19,23 @@ NOTES = Source(
 )
 
 
-def test_every_line_but_the_first_and_the_empty_ones_is_a_row(spark, tmp_path):
+@pytest.fixture(params=["directly", "through the catalog"])
+def read(request, spark):
+    """Reads a folder of a source's files."""
+    if request.param == "directly":
+        return partial(read_delimited, spark)
+    register = Database(spark, "source_tests").register_delimited
+    return lambda folder, source, **options: register(source, folder, **options)
+
+
+def test_every_line_but_the_first_and_the_empty_ones_is_a_row(read, tmp_path):
     # Malformed lines, made up for the test.
     lines = 'any header\n"open\tback\\\t1\r\nshort\rx\t\t2.5\textra\n\n\t\t\nname\ttext\tn'
     (tmp_path / "a.tsv.gz").write_bytes(gzip.compress(lines.encode()))
     (tmp_path / "b.tsv").write_text("\nfirst\t \t 3 \n")
     (tmp_path / "c.tsv").write_text("only a header\n")
     assert_same_rows(
-        read_delimited(spark, str(tmp_path), NOTES),
+        read(str(tmp_path), NOTES),
         [
             ('"open', "back\\", 1),
             ("short", None, None),
@@ -39,7 +49,7 @@ def test_every_line_but_the_first_and_the_empty_ones_is_a_row(spark, tmp_path):
 
 @pytest.mark.parametrize("split_bytes", [2_000, 2**27])
 def test_each_file_loses_one_line_however_files_are_split_or_packed(
-    spark, tmp_path, configure, split_bytes
+    read, tmp_path, configure, split_bytes
 ):
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     configure("spark.sql.files.minPartitionNum", 1)
@@ -47,14 +57,47 @@ def test_each_file_loses_one_line_however_files_are_split_or_packed(
     for name in "abc":
         (tmp_path / name).write_text("\n".join(["header", *(f"{name}\t\t{n}" for n in range(699))]))
     expected = [(name, None, n) for name in "abc" for n in range(699)]
-    assert_same_rows(read_delimited(spark, str(tmp_path), NOTES), expected)
+    rows = read(str(tmp_path), NOTES)
+    assert_same_rows(rows, expected)
+    tasks = rows.select(F.spark_partition_id()).distinct().count()
+    assert tasks > 3 if split_bytes == 2_000 else tasks == 1
+
+
+@pytest.mark.parametrize(
+    ("line_terminator", "names"),
+    [
+        (None, ["\0a", "b", "c", "d"]),
+        ("LF", ["\0a", "b\rc\r", "d"]),
+        ("CRLF", ["\0a\nb\rc", "d\n"]),
+    ],
+)
+def test_only_a_declared_terminator_ends_a_line(read, tmp_path, line_terminator, names):
+    (tmp_path / "mixed").write_bytes(b"header\r\n\0a\nb\rc\r\nd\n")
+    rows = read(str(tmp_path), NOTES, line_terminator=line_terminator)
+    assert_same_rows(rows, [(name, None, None) for name in names])
+
+
+@pytest.mark.parametrize("separator", [",", "|"])
+def test_only_plain_numbers_are_read(read, tmp_path, separator):
+    source = Source("numbers", StructType().add("x", "double").add("n", "integer"), separator)
+    lines = ["x,n", "1d,1d", "Infinity,NaN", " 3 , 3 ", "-.5,3000000000", "1e3,+7"]
+    (tmp_path / "numbers").write_text("\n".join(lines).replace(",", separator))
+    expected = [(None, None), (None, None), (3.0, 3), (-0.5, None), (None, 7)]
+    assert_same_rows(read(str(tmp_path), source), expected)
+
+
+def test_doubles_of_any_size_read_back_exactly(spark, tmp_path):
+    source = Source("numbers", StructType().add("x", "double"), ",")
+    rows = [(x,) for x in (0.0, 1e-4, -1.25e-300, 5e-324, 1e7, -12345678.9, 0.1 + 0.2, 1.5e300)]
+    write_delimited(small_table(spark, rows, source.schema), str(tmp_path / "files"), source)
+    assert_same_rows(read_delimited(spark, str(tmp_path / "files"), source), rows, tolerance=0)
 
 
 @pytest.mark.parametrize(
     "source", [NOTES, replace(NOTES, separator=","), replace(NOTES, compression="gzip")]
 )
 def test_a_registered_table_returns_the_staged_rows(spark, tmp_path, source):
-    kept = [('"quoted', ' é "a" \\ ', 1), ("#hash", "x", None), (None, None, None)]
+    kept = [('"quoted', ' é "a" \\ ', 1), ("\0#", "x", None), (None, None, None)]
     changed = {
         (f"a{source.separator}b", "c\r\nd", 2): ("a b", "c  d", 2),
         ("", "", 3): (None, None, 3),
@@ -67,6 +110,13 @@ def test_a_registered_table_returns_the_staged_rows(spark, tmp_path, source):
     assert_same_rows(read_delimited(spark, folder, source), [*kept, *changed.values()])
 
 
+def test_a_managed_table_is_never_replaced(spark, tmp_path):
+    database = Database(spark, "managed_tests")
+    spark.range(1).write.saveAsTable("managed_tests.notes")
+    with pytest.raises(ValueError, match="managed"):
+        database.register_delimited(NOTES, str(tmp_path))
+
+
 def test_a_missing_table_is_reported(spark):
     with pytest.raises(LookupError, match="nowhere"):
         Database(spark, "source_tests").require_tables(["nowhere"])

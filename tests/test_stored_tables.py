@@ -4,11 +4,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 from tractwise.operators.frames import small_table
 from tractwise.sources.upserts import UpsertTable
 from tractwise.sources.versions import VersionedFolder, load_table, store_table
-from tractwise.storage import shared_folder, work_folder
+from tractwise.storage import matching_paths, shared_folder, temporary_folder, work_folder
 
 
 def add_up(rows):
@@ -31,6 +31,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(cluster_session({}))
 
 
+def test_a_temporary_folder_goes_even_after_an_error(spark):
+    with pytest.raises(InterruptedError), temporary_folder(spark, "test") as folder:
+        spark.range(1).write.parquet(f"{folder}/rows")
+        raise InterruptedError
+    assert not matching_paths(spark, folder) and matching_paths(spark, shared_folder(spark))
+
+
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, tmp_path):
     first = store_table(spark.range(3), str(tmp_path))
     store_table(first.withColumn("id", first.id + 10), str(tmp_path))
@@ -54,15 +61,16 @@ def test_a_folder_without_a_finished_version_cannot_be_read(spark, tmp_path):
 def test_a_batch_offered_twice_counts_once(spark, tmp_path):
     batch = small_table(spark, [(1, 1), (1, 2), (None, 5)], "id long, n long")
     for number in (0, 1, 1, 0):
-        UpsertTable(spark, str(tmp_path), add_up).upsert(batch, number)
-    assert_same_rows(UpsertTable(spark, str(tmp_path), add_up).read(), [(1, 6), (None, 10)])
+        UpsertTable(spark, str(tmp_path), ["id"], add_up).upsert(batch, number)
+    stored = UpsertTable(spark, str(tmp_path), ["id"], add_up)
+    assert_same_rows(stored.read(), [(1, 6), (None, 10)])
 
 
 def test_only_large_batches_rewrite_the_table(spark, tmp_path):
     def table_versions() -> int:
         return len(list(Path(tmp_path / "table").iterdir()))
 
-    table = UpsertTable(spark, str(tmp_path), add_up)
+    table = UpsertTable(spark, str(tmp_path), ["id"], add_up)
     large = spark.range(50_000).withColumn("n", F.lit(1))
     table.upsert(large)
     table.upsert(small_table(spark, [(7, 10), (-1, 1)], "id long, n long"))
@@ -72,3 +80,18 @@ def test_only_large_batches_rewrite_the_table(spark, tmp_path):
     table.upsert(large)
     assert table_versions() == 2
     assert_same_rows(table.read().where("id in (-1, 7, 8)"), [(-1, 1), (7, 12), (8, 2)])
+    assert len(table.superseded()) == 3
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert in_use.isdisjoint(Path(path).name for path in table.superseded())
+
+
+def test_only_rows_with_a_waiting_change_are_shuffled(spark, tmp_path, join_strategy):
+    table = UpsertTable(spark, str(tmp_path), ["id"], add_up)
+    table.upsert(spark.range(50_000).selectExpr("nullif(id, 0) AS id", "1 AS n"))
+    table.upsert(small_table(spark, [(7, 10), (None, 2)], "id long, n long"))
+    rows = table.read()
+    assert rows.count() == 50_000
+    assert_same_rows(rows.where("n > 1"), [(7, 11), (None, 3)])
+    if join_strategy == "broadcast":
+        passed_through, shuffled = physical_plan(rows).split("Exchange hashpartitioning")
+        assert "LeftAnti" in passed_through and "LeftSemi" in shuffled.split("FileScan")[0]

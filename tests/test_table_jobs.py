@@ -2,15 +2,26 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-
-from tests.support import ALL_SOURCES, assert_same_rows, rows_of, sql_result, write_tables
+from pyspark.sql.types import StructType
+
+from tests.support import (
+    ALL_SOURCES,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    sql_result,
+    write_tables,
+)
 from tractwise.functions import safe_names
 from tractwise.jobs import JOBS
-from tractwise.sources.schemas import CRIME, RAW_SOURCES
+from tractwise.plans import ingest
+from tractwise.sources.catalog import Database
+from tractwise.sources.schemas import CRIME, RAW_SOURCES, Source
 from tractwise.sources.versions import load_table
 
 
@@ -165,10 +176,85 @@ def test_copies_of_one_complaint_are_sampled_like_any_rows(spark, tmp_path):
     assert panel.first().annual_complaint_counts == pytest.approx(400, abs=80)
 
 
-def test_the_catalog_lists_every_declared_column(spark, small_city):
-    listing = JOBS["catalog_listing"](spark, small_city)
-    assert listing.count() == sum(len(source.columns) for source in RAW_SOURCES)
-    assert_same_rows(listing, sql_result(small_city, "raw_column_profile").select(listing.columns))
+def test_the_listing_shows_whatever_the_catalog_holds(spark, small_city, tmp_path):
+    (tmp_path / "notes").write_text("header\r\né😀\r\n")
+    notes = Source("notes", StructType().add("a", "string").add("b", "double"))
+    Database(spark, "listed").register_delimited(notes, str(tmp_path), line_terminator="CRLF")
+    listing = JOBS["catalog_listing"](spark, small_city, database="listed").toPandas()
+    assert_same_rows(
+        listing[listing.table_name == "notes"],
+        [
+            ("listed", "notes", "CRLF", 1, "a", "string", 1, 0, 2),
+            ("listed", "notes", "CRLF", 2, "b", "double", 1, 1, 0),
+        ],
+    )
+    columns = ["table_name", "position", "column_name", "data_type", "row_count"]
+    declared = sql_result(small_city, "raw_column_profile").select(columns)
+    assert len(declared) == sum(len(source.columns) for source in RAW_SOURCES)
+    assert_same_rows(listing[listing.table_name != "notes"][columns], declared)
+
+
+def test_rows_lost_on_the_way_into_the_catalog_are_an_error(spark, small_city, monkeypatch):
+    write = ingest.write_delimited
+    monkeypatch.setattr(ingest, "write_delimited", lambda df, *rest: write(df.limit(5), *rest))
+    with pytest.raises(RuntimeError, match="has 5 rows"):
+        JOBS["register_raw_tables"](spark, small_city)
+
+
+def test_the_profile_of_wide_tables_stays_in_generated_code(spark, small_city, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    plan = physical_plan(JOBS["raw_column_profile"](spark, small_city))
+    assert plan.count("HashAggregate") == plan.count(") HashAggregate") > 0
+
+
+def test_a_job_counts_once_in_the_first_of_its_boroughs(spark, tmp_path):
+    postings = [
+        ("1", "1 Main St, Queens ", "3"),
+        ("1", "BRONX", "TBD"),
+        ("1", "BRONX", "TBD"),
+        ("2", "Bronx, Elsewhere", " 5 "),
+        ("3", None, None),
+    ]
+    tables = {
+        "census": [
+            {"censustract": "1", "borough": "Bronx", "totalpop": 1500, "childpoverty": 20.0},
+            {"censustract": "2", "borough": "Queens", "totalpop": 0},
+        ],
+        "jobs": [dict(zip(["job_id", "work_location", "num_of_positions"], p)) for p in postings],
+    }
+    assert_same_rows(
+        JOBS["borough_job_opportunities"](spark, write_tables(tmp_path, tables)),
+        [
+            ("bronx", 1, 3, 1500, 2.0, 20.0, None, 0.0, None),
+            ("queens", 0, 0, 0, None, None, None, None, None),
+            (None, 2, 5, None, None, None, None, None, None),
+        ],
+    )
+
+
+def test_two_tracts_five_years_and_three_levels_give_thirty_rows(spark, tmp_path):
+    years, levels = range(-4, 1), ["FELONY", "MISDEMEANOR", "VIOLATION"]
+    tables = {
+        "census": [
+            {"censustract": tract, "borough": "Bronx", "childpoverty": label}
+            for tract, label in [("a", 0.0), ("b", 31.5), ("unlabelled", None)]
+        ],
+        "evictions": [{"borough": "BRONX", "executed_date": f"1/5/{2022 + y}"} for y in years] * 2,
+        "crime": [
+            {"borough": "bronx", "cmplnt_fr_dt": f"02/{day}/{2021 + y}", "law_cat_cd": level}
+            for y, level, day in product(range(-5, 2), levels, [28, 30])
+        ],
+        "hs_info": [{"dbn": "1", "borough": "Bronx"}],
+        "grad_outcomes": [
+            {"dbn": "1", "cohort": str(2006 + y), "total_grads_n": count, "dropped_out_n": "4"}
+            for y, count in product(years, ["70", "s"])
+        ],
+    }
+    base_table = JOBS["abt_panel"](spark, write_tables(tmp_path, tables))
+    assert_same_rows(
+        base_table.select(base_table.columns[:8]),
+        [(t, "bronx", y, 2, level, 1, 70.0, 4.0) for t, y, level in product("ab", years, levels)],
+    )
 
 
 def test_inference_would_turn_tract_codes_into_numbers(spark, small_city):
@@ -184,9 +270,11 @@ def test_inference_would_turn_tract_codes_into_numbers(spark, small_city):
     [
         ("abt_null_audit", 0),
         ("crime_partitioned_table", 0),
+        ("deliveries_to_base_table", 0),
         ("feature_schema_profile", 49),
         ("lasso_penalty_path", 0),
         ("load_gzip_complaints", 0),
+        ("register_delivered_feeds", 0),
         ("stream_latest_complaints", 0),
         ("tract_complaint_pivot", 0),
         ("train_test_export", 0),

@@ -13,14 +13,14 @@ from tractwise.functions.columns import as_column
 from tractwise.functions.text import matches_whole
 
 # Up to 308 significant digits before the point always give a finite double.
-_DECIMAL = r" *[+-]?(?=\.?[0-9])0*+[0-9]{0,308}+(?:\.[0-9]*+)? *"
-_INTEGER = r" *[+-]?[0-9]+ *"
-_COUNT = r" *[0-9]{1,9} *"
+DECIMAL_PATTERN = r" *[+-]?(?=\.?[0-9])0*+[0-9]{0,308}+(?:\.[0-9]*+)? *"
+INTEGER_PATTERN = r" *[+-]?[0-9]+ *"
+_COUNT_PATTERN = r" *[0-9]{1,9} *"
 
 
 def is_decimal(text: Column | str) -> Column:
     """Whether the text is a finite number made of an optional sign, digits and a fraction."""
-    return matches_whole(text, _DECIMAL)
+    return matches_whole(text, DECIMAL_PATTERN)
 
 
 def parse_decimal(text: Column | str) -> Column:
@@ -30,12 +30,25 @@ def parse_decimal(text: Column | str) -> Column:
 
 def parse_integer(text: Column | str) -> Column:
     """Optionally signed digits as a 32-bit integer; null for other text or on overflow."""
-    return F.when(matches_whole(text, _INTEGER), as_column(text).try_cast("int"))
+    return F.when(matches_whole(text, INTEGER_PATTERN), as_column(text).try_cast("int"))
 
 
 def parse_count(text: Column | str) -> Column:
     """One to nine unsigned digits as an integer, else null."""
-    return F.when(matches_whole(text, _COUNT), as_column(text).try_cast("int"))
+    return F.when(matches_whole(text, _COUNT_PATTERN), as_column(text).try_cast("int"))
+
+
+def decimal_text(number: Column | str) -> Column:
+    """A double as text without an exponent, which :func:`parse_decimal` reads back exactly."""
+    text = as_column(number).cast("string")
+    digits = F.translate(F.substring_index(text, "E", 1), "-.", "")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
+    large = F.overlay(padded, F.lit("."), exponent + 2, 0)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    written_out = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
+    return F.when(text.contains("E"), written_out).otherwise(text)
 
 
 def nan_to_null(number: Column | str) -> Column:

@@ -20,7 +20,9 @@ from tractwise.plans import (
     exploration,
     features,
     ingest,
+    maintenance,
     models,
+    open_levels,
     priorities,
     records,
     schools,
@@ -40,10 +42,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         deliveries.parse_eviction_lines,
         deliveries.parse_census_lines,
         deliveries.load_gzip_complaints,
+        deliveries.register_delivered_feeds,
         deliveries.infer_column_types,
         deliveries.landed_file_audit,
         deliveries.eviction_panel_refresh,
         deliveries.census_revision_upsert,
+        maintenance.deliveries_to_base_table,
         records.labelled_tracts,
         records.housing_job_postings,
         records.eviction_preview,
@@ -61,6 +65,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         boroughs.borough_eviction_pivot,
         boroughs.borough_complaint_pivot,
         boroughs.borough_profile,
+        boroughs.borough_job_opportunities,
         boroughs.approx_distinct_locations,
         tracts.tract_bounding_boxes,
         tracts.largest_tracts,
@@ -119,6 +124,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         searches.booster_feature_importance,
         comparison.regressor_comparison,
         comparison.split_leakage_report,
+        open_levels.learned_encoding_scores,
+        open_levels.base_table_comparison,
         selection.automatic_model_selection,
         priorities.tract_priority_ranking,
         priorities.resource_recommendations,

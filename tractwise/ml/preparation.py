@@ -34,13 +34,16 @@ class Scaling(NamedTuple):
         return centred / np.where(self.deviations > 0, self.deviations, np.inf)
 
 
-def fit_scalings(df: DataFrame, columns: Sequence[str], folds: int = 0) -> dict[int, Scaling]:
+def fit_scalings(
+    df: DataFrame, columns: Sequence[str], folds: int = 0, together: Sequence[str] = ()
+) -> dict[int, Scaling]:
     """The scaling of all rows, under ``NO_FOLD``, and that of the rows outside each ``fold``.
 
-    The table is read once, into counts of its distinct values, from which everything else follows.
+    Everything follows from counts of the distinct values; see :func:`value_counts` for how
+    ``together`` speeds up the counting.
     """
     if folds:
-        per_fold = value_counts(df, columns, ["fold"])
+        per_fold = value_counts(df, columns, ["fold"], together)
         counts = (
             per_fold.withColumn("held_out", F.explode(F.lit([NO_FOLD, *range(folds)])))
             .where(F.col("held_out") != F.col("fold"))
@@ -48,7 +51,7 @@ def fit_scalings(df: DataFrame, columns: Sequence[str], folds: int = 0) -> dict[
             .agg(F.sum("count").alias("count"))
         )
     else:
-        counts = value_counts(df, columns).withColumn("held_out", F.lit(NO_FOLD))
+        counts = value_counts(df, columns, [], together).withColumn("held_out", F.lit(NO_FOLD))
     counts = materialize(counts)
 
     # There is one median per fold and column, however many rows there are.
@@ -83,11 +86,13 @@ def _settled(total: float) -> float:
 class Preparation(Stage, Estimator, HasInputCols, HasOutputCol):
     """Fills gaps with exact medians, scales to mean 0 and variance 1, and assembles a vector."""
 
-    DEFAULTS = {"outputCol": "features"}
+    together = param("together", "input columns that repeat as a whole, which speeds up the fit")
+
+    DEFAULTS = {"outputCol": "features", "together": []}
 
     def _fit(self, dataset: DataFrame) -> "PreparationModel":
         columns = self.getInputCols()
-        scaling = fit_scalings(dataset, columns)[NO_FOLD]
+        scaling = fit_scalings(dataset, columns, together=self.getOrDefault("together"))[NO_FOLD]
         return PreparationModel.of(columns, scaling, self.getOutputCol())
 
 

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tractwise.functions import as_column, is_missing, row_fingerprint
+from tractwise.operators.frames import union_all
 
 SPARSE_PERCENT = 5
 
+# Spark generates whole-stage code for up to 100 fields: three aggregates of so many columns.
+_GROUP_COLUMNS = 32
+
 
 def profile_columns(
     df: DataFrame, measures: Mapping[str, Callable[[StructField], Column]]
@@ -55,6 +59,19 @@ def missing_counts(df: DataFrame, markers: Mapping[str, str] | None = None) -> D
     return profile_columns(df, measures)
 
 
+def in_column_groups(df: DataFrame, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Profile a wide table a few columns at a time, which keeps each pass in generated code.
+
+    It suits columnar files, where the passes together read no more than one would.
+    """
+    return union_all(
+        profile(df.select(*map(as_column, df.columns[start : start + _GROUP_COLUMNS]))).withColumn(
+            "position", F.col("position") + start
+        )
+        for start in range(0, len(df.columns), _GROUP_COLUMNS)
+    )
+
+
 def is_sparse(missing: Column, rows: Column) -> Column:
     """Whether strictly more than 5% of the rows are missing, decided in whole numbers."""
     return missing * 100 > rows * SPARSE_PERCENT

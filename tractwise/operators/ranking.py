@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions import as_column
 from tractwise.operators.joins import lookup_join
+from tractwise.settings import HOT_KEY_ROWS
 from tractwise.storage import materialize
 
 
@@ -28,7 +29,17 @@ def running_totals(
     columns. It must hold for any run of rows that includes a row for which it holds, because it
     is first tried on whole ranges, so that those without a wanted row are never sorted.
     """
+    df = materialize(df)
     group = F.struct(F.lit(0).alias("_all"), *by)
+    wanted = F.lit(True) if where is None else where
+    if df.count() <= HOT_KEY_ROWS.get(df.sparkSession):
+        # No group can be too large for one task, so the same result needs no ranges.
+        in_group, weight = Window.partitionBy(group), as_column(weight)
+        so_far = in_group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        through, total = F.sum(weight).over(so_far), F.sum(weight).over(in_group)
+        totals = {"before": through - weight, "through": through, "total": total}
+        return df.withColumns(totals).where(wanted)
+
     ranged = materialize(
         df.repartitionByRange(*by, *order).withColumns(
             {"_range": F.spark_partition_id(), "_weight": as_column(weight)}
@@ -43,7 +54,6 @@ def running_totals(
         .withColumn("before", F.col("through") - F.col("_weight"))
         .withColumn("total", F.sum("_weight").over(whole_group))
     )
-    wanted = F.lit(True) if where is None else where
     offsets = ranges.where(wanted).select(
         "_group", "_range", F.col("before").alias("_offset"), "total"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions import as_doubles, nan_to_null
+from tractwise.operators.frames import union_all
 from tractwise.operators.ranking import exact_quantiles
 
 
@@ -18,9 +19,25 @@ def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     return stacked.withColumn("value", nan_to_null("value"))
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """How often each value, or null, occurs per group and column."""
-    return long_values(df, columns, by).groupBy(*by, "index", "value").count()
+def value_counts(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), together: Sequence[str] = ()
+) -> DataFrame:
+    """How often each value, or null, occurs per group and column.
+
+    If the table pairs the rows of two smaller ones, name the columns of one in ``together``. Each
+    side's distinct rows are then counted first, and only those are taken apart into cells.
+    """
+    if not together:
+        return long_values(df, columns, by).groupBy(*by, "index", "value").count()
+
+    def cells(side: list[str]) -> DataFrame:
+        rows = df.groupBy(*by, *side).count()
+        index = F.lit([columns.index(name) for name in side])[F.col("index")]
+        return long_values(rows, side, [*by, "count"]).withColumn("index", index)
+
+    sides = [[name for name in columns if (name in together) == own] for own in (True, False)]
+    stacked = union_all(cells(side) for side in sides if side)
+    return stacked.groupBy(*by, "index", "value").agg(F.sum("count").alias("count"))
 
 
 def column_quantiles(

@@ -1,11 +1,14 @@
 """Data-quality reports on the raw sources and the base tables. They report; they remove nothing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions import has_text, parse_integer, parse_year
 from tractwise.operators.frames import union_all
 from tractwise.operators.profiling import (
+    in_column_groups,
     is_sparse,
     key_repeats,
     missing_counts,
@@ -40,8 +43,9 @@ ASSUMED_KEYS = [
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty texts and suppression marks in every column of the seven raw tables."""
     markers = {"empty_count": "", "suppressed_count": SUPPRESSED}
+    count = partial(missing_counts, markers=markers)
     profiles = union_all(
-        _named(missing_counts(read_table(spark, data_dir, source), markers), table_name=source.name)
+        _named(in_column_groups(read_table(spark, data_dir, source), count), table_name=source.name)
         for source in RAW_SOURCES
     )
     missing = F.col("null_count") + F.col("empty_count") + F.col("suppressed_count")

@@ -14,13 +14,23 @@ from tractwise.plans.ingest import complaint_sample
 from tractwise.plans.records import labelled_tracts, tracts_with_label
 from tractwise.plans.schools import borough_outcome_pivot
 from tractwise.plans.tracts import complaint_pivot, eviction_pivot, tract_index
-from tractwise.sources.schemas import CENSUS, CENSUS_MEASURES, CRIME, EVICTIONS
+from tractwise.sources.schemas import (
+    CENSUS,
+    CENSUS_MEASURES,
+    CRIME,
+    EVICTIONS,
+    GRAD_OUTCOMES,
+    HS_INFO,
+)
 from tractwise.sources.tables import read_table
 from tractwise.threads import run_concurrently
 
 # The columns that identify a row of the panel base table.
 ROW_KEY = ["census_tract", "relative_data_year", "complaint_type"]
 
+# The sources that it is built from.
+PANEL_SOURCES = (CENSUS, CRIME, EVICTIONS, GRAD_OUTCOMES, HS_INFO)
+
 
 def tracts_over_panel(tracts: DataFrame, panel: DataFrame) -> DataFrame:
     """Each tract once for every year and offence level in its borough's panel."""

@@ -10,12 +10,13 @@ from tractwise.functions import (
     blank_to_null,
     fold_case,
     has_text,
+    parse_count,
     per_thousand,
     period_label,
     weighted_mean,
 )
 from tractwise.operators.frames import union_all
-from tractwise.operators.joins import join_all
+from tractwise.operators.joins import join_all, lookup_join
 from tractwise.operators.periods import YearSpan, dated_within
 from tractwise.operators.reshape import pivot_sum
 from tractwise.operators.spatial import POINT, located
@@ -30,8 +31,9 @@ from tractwise.plans.city import (
 )
 from tractwise.plans.ingest import complaint_sample
 from tractwise.plans.schools import outcomes_by_cohort
-from tractwise.sources.schemas import CENSUS, CRIME, EVICTIONS
+from tractwise.sources.schemas import CENSUS, CRIME, EVICTIONS, JOBS
 from tractwise.sources.tables import read_table
+from tractwise.storage import materialize
 
 BOROUGH_YEAR = ["borough", "relative_data_year"]
 
@@ -165,6 +167,42 @@ def borough_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def borough_job_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Public job openings per borough, beside its poverty, unemployment, complaints and dropouts.
+
+    A job counts once, in the alphabetically first borough that ends one of its work locations.
+    Jobs without any are gathered under a null borough.
+    """
+    profile = materialize(borough_profile(spark, data_dir))
+    place = F.lower(F.trim(F.substring_index("work_location", ",", -1)))
+    postings = read_table(spark, data_dir, JOBS).select(
+        "job_id", place.alias("place"), parse_count("num_of_positions").alias("openings")
+    )
+    known = profile.select(F.col("borough").alias("place"), "borough")
+    openings = (
+        lookup_join(postings, known, ["place"], "left")
+        .groupBy("job_id")
+        .agg(F.min("borough").alias("borough"), F.max("openings").alias("openings"))
+        .groupBy("borough")
+        .agg(F.count("*").alias("distinct_jobs"), F.sum("openings").alias("openings"))
+    )
+    return (
+        profile.join(openings, "borough", "full")
+        .fillna(0, ["distinct_jobs", "openings"])
+        .select(
+            "borough",
+            "distinct_jobs",
+            "openings",
+            "population",
+            per_thousand("openings", "population").alias("openings_per_1000"),
+            "childpoverty",
+            "unemployment",
+            "complaints_per_1000",
+            "dropout_share",
+        )
+    )
+
+
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate at how many different points each borough's events of each year took place."""
 

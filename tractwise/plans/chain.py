@@ -1,7 +1,8 @@
 """The whole way from raw delimited files to a saved model and scored rows, as resumable stages.
 
 Each stage reads only what earlier stages stored, and its output counts only once it is complete. A
-run that was stopped is simply started again with the same folders.
+run that was stopped is simply started again with the same folders. If the raw files are no longer
+those that the first stage saw, all stages are due again.
 """
 
 import logging
@@ -9,7 +10,7 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.plans.base_tables import panel_base_table
+from tractwise.plans.base_tables import PANEL_SOURCES, panel_base_table
 from tractwise.plans.city import with_complaints
 from tractwise.plans.encoding import encode, read_export, write_export
 from tractwise.plans.features import read_sets, write_sets
@@ -17,19 +18,20 @@ from tractwise.plans.ingest import (
     COMPLAINT_PARTITIONS,
     COMPLAINT_TABLE,
     register_sources,
+    require_all_rows,
     stage_raw_files,
 )
 from tractwise.plans.models import SCORED_COLUMNS
 from tractwise.plans.reports import report
 from tractwise.plans.searches import over_lasso_grid, search_lassos, weight_table
 from tractwise.sources.catalog import DEFAULT_DATABASE, Database, write_partitioned
-from tractwise.sources.schemas import CENSUS, CRIME, EVICTIONS, GRAD_OUTCOMES, HS_INFO, Source
-from tractwise.sources.versions import VersionedFolder
-from tractwise.storage import work_folder
+from tractwise.sources.schemas import CRIME, Source
+from tractwise.sources.tables import tables_digest
+from tractwise.sources.versions import VersionedFolder, load_table
+from tractwise.storage import listing_digest, work_folder
 
 logger = logging.getLogger(__name__)
 
-SOURCES = (CENSUS, CRIME, EVICTIONS, GRAD_OUTCOMES, HS_INFO)
 STAGES = ("register", "partition", "encode", "split", "tune", "score")
 
 
@@ -50,6 +52,9 @@ class Chain:
 
     def finished_stages(self) -> list[str]:
         """The leading stages whose output is complete, and newer than that of the stage before."""
+        first = self._outputs[STAGES[0]]
+        if not (first.exists() and first.is_built_from(self._input_digest())):
+            return []
         finished, newest = [], -1
         for stage, output in self._outputs.items():
             previous, newest = newest, output.last_number()
@@ -61,7 +66,7 @@ class Chain:
     def run(self) -> DataFrame:
         """Run from the first unfinished stage to the end, and return the scored rows."""
         for stage in STAGES[len(self.finished_stages()) :]:
-            self.run_stage(stage)
+            self._run_stage(stage)
         return self._spark.read.parquet(self._outputs["score"].current())
 
     def run_stage(self, stage: str) -> None:
@@ -69,6 +74,17 @@ class Chain:
         unfinished = STAGES[len(self.finished_stages()) : STAGES.index(stage)]
         if unfinished:
             raise UnfinishedStageError(f"Run {', '.join(unfinished)} before {stage}.")
+        self._run_stage(stage)
+
+    def probes(self) -> DataFrame:
+        """The size of each raw table and the outcome of its probe, from the first stage."""
+        return load_table(self._spark, f"{self._outputs['register'].current()}/reports/probes")
+
+    def _input_digest(self) -> str:
+        folders = [f"{self._raw_dir}/{source.name}" for source in PANEL_SOURCES]
+        return listing_digest(self._spark, folders)
+
+    def _run_stage(self, stage: str) -> None:
         logger.info("Running stage %s", stage)
         work = {
             "register": self._register,
@@ -79,11 +95,12 @@ class Chain:
             "score": self._score,
         }[stage]
         number = 1 + max(output.last_number() for output in self._outputs.values())
-        with self._outputs[stage].replacement(number) as path:
+        origin = self._input_digest() if stage == STAGES[0] else None
+        with self._outputs[stage].replacement(number, origin) as path:
             work(path)
 
     def _register(self, path: str) -> None:
-        report(register_sources(self._database, self._raw_dir, SOURCES), path, "probes")
+        report(register_sources(self._database, self._raw_dir, PANEL_SOURCES), path, "probes")
 
     def _partition(self, path: str) -> None:
         write_partitioned(self._raw_table(CRIME), path, COMPLAINT_PARTITIONS)
@@ -126,9 +143,17 @@ class Chain:
 def raw_files_to_scores(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Lay the tables out as raw files, and run or resume the whole chain on them."""
+    """Lay the tables out as raw files, and run or resume the whole chain on them.
+
+    Earlier work is resumed only for the same, unchanged tables; otherwise the chain starts again.
+    """
     folder = work_folder(spark, "chain", work_dir)
     raw_files = VersionedFolder(spark, f"{folder}/raw")
-    if not raw_files.exists():
-        stage_raw_files(spark, data_dir, raw_files.root, SOURCES)
-    return Chain(spark, raw_files.current(), folder).run()
+    origin = tables_digest(spark, data_dir, PANEL_SOURCES)
+    if not raw_files.is_built_from(origin):
+        stage_raw_files(spark, data_dir, raw_files.root, PANEL_SOURCES, origin)
+    chain = Chain(spark, raw_files.current(), folder)
+    if not chain.finished_stages():
+        chain.run_stage("register")
+    require_all_rows(spark, data_dir, PANEL_SOURCES, chain.probes().collect())
+    return chain.run()

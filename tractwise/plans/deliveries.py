@@ -1,5 +1,7 @@
 """Newly delivered files: reading them, checking them and merging them into stored tables."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from tractwise.functions import matches_whole
 from tractwise.operators.joins import lookup_join
 from tractwise.plans.boroughs import BOROUGH_YEAR, evictions_by_year
 from tractwise.plans.city import TRACT_CODE_LENGTH
+from tractwise.plans.ingest import describe_catalog
+from tractwise.sources.catalog import Database
 from tractwise.sources.delimited import field_count, parse_lines, read_delimited
 from tractwise.sources.landed import (
     MALFORMED,
@@ -14,12 +18,21 @@ from tractwise.sources.landed import (
     data_lines,
     infer_types,
     restore_files,
+    with_line_terminators,
+)
+from tractwise.sources.schemas import (
+    CENSUS,
+    CRIME,
+    DELIVERED_FEEDS,
+    EVICTIONS,
+    LANDED_LINES,
+    Source,
 )
-from tractwise.sources.schemas import CENSUS, CRIME, DELIVERED_FEEDS, EVICTIONS, LANDED_LINES
 from tractwise.sources.tables import read_table
 from tractwise.sources.upserts import UpsertTable
 from tractwise.sources.versions import VersionedFolder, store_table
-from tractwise.storage import materialize, work_folder
+from tractwise.storage import matching_paths, materialize, work_folder
+from tractwise.threads import run_concurrently
 
 
 def parse_eviction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +57,36 @@ def load_gzip_complaints(
     return read_delimited(spark, folder, CRIME)
 
 
+def register_delivered_feeds(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, database: str = "deliveries"
+) -> DataFrame:
+    """Make delivered files queryable in place, and list what the catalog then holds.
+
+    Each feed gets a table per line terminator that its files use, such as ``census_crlf``. Tables
+    of an earlier delivery for which there are no files now are dropped.
+    """
+    landed = with_line_terminators(read_table(spark, data_dir, LANDED_LINES))
+    files = VersionedFolder(spark, f"{work_folder(spark, 'delivery', work_dir)}/feed_files")
+    with files.replacement() as folder:
+
+        def restore(source: Source) -> None:
+            restore_files(landed, source, f"{folder}/{source.name}", ["line_terminator"])
+
+        run_concurrently(spark, restore, DELIVERED_FEEDS)
+
+    catalog, tables = Database(spark, database), []
+    for source, terminator in product(DELIVERED_FEEDS, ("LF", "CRLF")):
+        table = f"{source.name}_{terminator.lower()}"
+        location = f"{folder}/{source.name}/line_terminator={terminator}"
+        if matching_paths(spark, location):
+            catalog.register_delimited(source, location, table, terminator)
+            tables.append(table)
+        else:
+            catalog.drop(table)
+    catalog.require_tables(tables)
+    return describe_catalog(spark, database)
+
+
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that all delivered values of each column would fit: bigint, double or string."""
     return infer_types(read_table(spark, data_dir, LANDED_LINES), DELIVERED_FEEDS)
@@ -145,7 +188,7 @@ def census_revision_upsert(
 ) -> DataFrame:
     """Merge delivered census revisions into the stored tract table; the latest delivered wins."""
     folder = work_folder(spark, "delivery", work_dir)
-    stored = UpsertTable(spark, f"{folder}/census", latest_revisions)
+    stored = UpsertTable(spark, f"{folder}/census", ["censustract"], latest_revisions)
     if not stored.exists():
         census = read_table(spark, data_dir, CENSUS)
         stored.upsert(census.withColumn("line_id", F.lit(None).cast("long")))

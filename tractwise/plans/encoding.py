@@ -39,17 +39,20 @@ MEASURES = [name for name in [*_PANEL_MEASURE_TYPES, *CENSUS_MEASURES] if name !
 # Overall poverty all but gives child poverty away, so no model may see it.
 FEATURES = [name for name in [*INDICATORS, *MEASURES] if name != "poverty"]
 
-_EXPORT_SCHEMA = StructType(
+ENCODED_SCHEMA = StructType(
     [
         *StructType()
         .add("census_tract", "string")
         .add("relative_data_year", "integer")
         .add("complaint_type", "string"),
-        *[StructField(name, IntegerType()) for name in _HEADER_NAMES.values()],
+        *[StructField(name, IntegerType()) for name in INDICATORS],
         *[StructField(name, data_type) for name, data_type in _PANEL_MEASURE_TYPES.items()],
         *[CENSUS.schema[name] for name in CENSUS_MEASURES],
     ]
 )
+_EXPORT_SCHEMA = StructType(
+    [StructField(_HEADER_NAMES.get(one.name, one.name), one.dataType) for one in ENCODED_SCHEMA]
+)
 
 
 def encode(base_table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -4,30 +4,36 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tractwise.functions import stratum_key
 from tractwise.ml.preparation import Preparation, PreparationModel
-from tractwise.operators.frames import small_table, union_all
+from tractwise.operators.frames import small_table
 from tractwise.operators.splitting import stratified_split
 from tractwise.operators.statistics import approximate_medians, fill_with_medians, long_values
 from tractwise.plans.base_tables import ROW_KEY, abt_panel
 from tractwise.plans.city import LABEL, SEED
 from tractwise.plans.encoding import (
     BOROUGH_INDICATORS,
+    ENCODED_SCHEMA,
     FEATURES,
     MEASURES,
     abt_encoded_export,
     encoded_table,
 )
 from tractwise.plans.reports import report
+from tractwise.sources.schemas import CENSUS_MEASURES
 from tractwise.sources.versions import VersionedFolder
-from tractwise.storage import matching_paths, materialize, work_folder
+from tractwise.storage import matching_paths, materialize, touch, work_folder
 
 SPLITS = ("train", "test")
 TEST_SHARE = Fraction(1, 5)
 VARIANCE_THRESHOLD = 0.025
 MEDIAN_RANK_ERROR = 0.0002
 
+_MODEL_COLUMNS = [*ROW_KEY, "stratum", "split", LABEL, *FEATURES]
+_SET_SCHEMA = StructType(list(ENCODED_SCHEMA)).add("stratum", "string").add("split", "string")
+
 
 def split_by_row(encoded: DataFrame) -> DataFrame:
     """Add ``stratum`` and ``split``: a fifth of each borough's rows are test rows.
@@ -45,7 +51,7 @@ def split_by_tract(rows: DataFrame) -> DataFrame:
 
 def model_rows(encoded: DataFrame) -> DataFrame:
     """The row key, stratum, split, label and unprepared features of every row."""
-    return split_by_row(encoded).select(*ROW_KEY, "stratum", "split", LABEL, *FEATURES)
+    return split_by_row(encoded).select(_MODEL_COLUMNS)
 
 
 def training_rows(rows: DataFrame) -> DataFrame:
@@ -61,9 +67,14 @@ def stored_for_training(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def preparation(output: str = "features") -> Preparation:
+    """The unfitted imputation and scaling of the 48 features."""
+    return Preparation(inputCols=FEATURES, outputCol=output, together=CENSUS_MEASURES)
+
+
 def fit_preparation(rows: DataFrame) -> PreparationModel:
     """Medians and scaling of the features, which test rows never influence."""
-    return Preparation(inputCols=FEATURES).fit(training_rows(rows))
+    return preparation().fit(training_rows(rows))
 
 
 def feature_variances(rows: DataFrame) -> DataFrame:
@@ -83,10 +94,10 @@ def feature_variances(rows: DataFrame) -> DataFrame:
 
 
 def write_sets(encoded: DataFrame, folder: str) -> None:
-    """Split the rows and save them in ``train`` and ``test``, with a report on flat features."""
-    rows = model_rows(materialize(encoded))
+    """Save the rows in ``split=train`` and ``split=test``, with a report on flat features."""
+    model_rows(encoded).write.partitionBy("split").parquet(f"{folder}/rows")
     for split in SPLITS:
-        rows.where(F.col("split") == split).write.parquet(f"{folder}/{split}")
+        touch(encoded.sparkSession, f"{folder}/rows/split={split}/_SAVED")
     flat = feature_variances(read_sets(encoded.sparkSession, folder)).where(~F.col("kept"))
     report(flat, folder, "near_zero_variance")
 
@@ -94,9 +105,9 @@ def write_sets(encoded: DataFrame, folder: str) -> None:
 def read_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of both saved sets; an error if either is not there."""
     for split in SPLITS:
-        if not matching_paths(spark, f"{folder}/{split}"):
+        if not matching_paths(spark, f"{folder}/rows/split={split}/_SAVED"):
             raise FileNotFoundError(f"{folder} holds no {split} set.")
-    return union_all(spark.read.parquet(f"{folder}/{split}") for split in SPLITS)
+    return spark.read.schema(_SET_SCHEMA).parquet(f"{folder}/rows").select(_MODEL_COLUMNS)
 
 
 def train_test_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -143,7 +154,7 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 48 features of the whole base table, imputed and scaled to mean 0 and variance 1."""
     encoded = encoded_table(spark, data_dir)
-    prepared = Preparation(inputCols=FEATURES).fit(encoded).with_array(encoded)
+    prepared = preparation().fit(encoded).with_array(encoded)
     features = [F.get("features", at).alias(name) for at, name in enumerate(FEATURES)]
     return prepared.select(*ROW_KEY, LABEL, *features)
 

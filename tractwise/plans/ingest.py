@@ -1,17 +1,19 @@
 """Setting up the catalog: the raw sources as text tables and the complaints as a columnar one."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
+from tractwise.functions import as_column
 from tractwise.operators.frames import small_table, union_all
-from tractwise.operators.profiling import probe
+from tractwise.operators.profiling import probe, profile_columns
 from tractwise.operators.sampling import file_position, sample_rows
 from tractwise.plans.city import SEED
 from tractwise.plans.reports import report
 from tractwise.sources import schemas
-from tractwise.sources.catalog import DEFAULT_DATABASE, Database, write_partitioned
+from tractwise.sources.catalog import DEFAULT_DATABASE, Database, database_names, write_partitioned
 from tractwise.sources.delimited import write_delimited
 from tractwise.sources.schemas import CRIME, RAW_SOURCES, Source
 from tractwise.sources.tables import read_table
@@ -24,6 +26,11 @@ COMPLAINT_SAMPLE_TABLE = "crime_sample"
 COMPLAINT_PARTITIONS = ["law_cat_cd", "borough"]
 SAMPLE_FRACTION = 0.02
 
+_LISTING_SCHEMA = (
+    "database_name string, table_name string, line_terminator string, position int, "
+    "column_name string, data_type string, row_count long, null_count long, total_length long"
+)
+
 
 def is_bronx_misdemeanor() -> Column:
     """Matches in any case, but without trimming."""
@@ -50,10 +57,14 @@ def probe_conditions() -> dict[str, Column]:
 
 
 def stage_raw_files(
-    spark: SparkSession, data_dir: str, folder: str, sources: Sequence[Source]
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    sources: Sequence[Source],
+    origin: str | None = None,
 ) -> str:
     """Lay tables out as delimited files, replacing earlier ones; return the folder with them."""
-    with VersionedFolder(spark, folder).replacement() as raw_dir:
+    with VersionedFolder(spark, folder).replacement(origin=origin) as raw_dir:
 
         def stage(source: Source) -> None:
             write_delimited(read_table(spark, data_dir, source), f"{raw_dir}/{source.name}", source)
@@ -76,6 +87,43 @@ def register_sources(database: Database, raw_dir: str, sources: Sequence[Source]
     )
 
 
+def require_all_rows(
+    spark: SparkSession, data_dir: str, sources: Sequence[Source], probes: Iterable[Row]
+) -> None:
+    """Raise unless each probed table has as many rows as the table that it was staged from."""
+    counts = run_concurrently(spark, lambda one: read_table(spark, data_dir, one).count(), sources)
+    staged = {source.name: count for source, count in zip(sources, counts)}
+    for found in probes:
+        name, rows = found.table_name, found.row_count
+        if rows != staged[name]:
+            raise RuntimeError(f"The table {name} has {rows} rows, but {staged[name]} were staged.")
+
+
+def describe_catalog(spark: SparkSession, pattern: str) -> DataFrame:
+    """One row per column of each table in the matching databases, with its rows, nulls and text."""
+
+    def total_length(field: StructField) -> Column:
+        is_text = field.dataType == StringType()
+        return F.zeroifnull(F.sum(F.length(as_column(field.name)) if is_text else F.lit(0)))
+
+    measures = {
+        "null_count": lambda field: F.count_if(as_column(field.name).isNull()),
+        "total_length": total_length,
+    }
+    listings = [
+        profile_columns(database.table(table), measures).withColumns(
+            {
+                "database_name": F.lit(database.name),
+                "table_name": F.lit(table),
+                "line_terminator": F.lit(database.line_terminator(table)),
+            }
+        )
+        for database in (Database(spark, name) for name in database_names(spark, pattern))
+        for table in database.table_names()
+    ]
+    return union_all([small_table(spark, [], _LISTING_SCHEMA), *listings])
+
+
 def store_complaints(
     complaints: DataFrame, database: Database, table: str, folder: str
 ) -> DataFrame:
@@ -102,7 +150,10 @@ def register_raw_tables(
     """Register the seven sources as external tables over delimited files, and probe each one."""
     folder = work_folder(spark, "raw", work_dir)
     raw_dir = stage_raw_files(spark, data_dir, f"{folder}/raw", RAW_SOURCES)
-    return register_sources(Database(spark, database), raw_dir, RAW_SOURCES)
+    probes = register_sources(Database(spark, database), raw_dir, RAW_SOURCES)
+    found = probes.collect()
+    require_all_rows(spark, data_dir, RAW_SOURCES, found)
+    return small_table(spark, found, probes.schema)
 
 
 def catalog_listing(
@@ -110,19 +161,14 @@ def catalog_listing(
     data_dir: str,
     work_dir: str | None = None,
     database: str = DEFAULT_DATABASE,
+    pattern: str | None = None,
 ) -> DataFrame:
-    """Register the raw sources and list the catalog's columns for each, with the table's rows."""
-    row_counts = register_raw_tables(spark, data_dir, work_dir, database)
-    catalog = Database(spark, database)
-    columns = [
-        (source.name, position, name, data_type)
-        for source in RAW_SOURCES
-        for position, (name, data_type) in enumerate(catalog.table(source.name).dtypes, start=1)
-    ]
-    schema = "table_name string, position int, column_name string, data_type string"
-    return small_table(spark, columns, schema).join(
-        row_counts.select("table_name", "row_count"), "table_name"
-    )
+    """Register the raw sources, then list and measure every column that the catalog holds.
+
+    It covers the databases that match ``pattern``: by default ``database``, with '*' all of them.
+    """
+    register_raw_tables(spark, data_dir, work_dir, database)
+    return describe_catalog(spark, pattern or database)
 
 
 def crime_partitioned_table(

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tractwise.ml.boosting import BoostedTrees, fit_boosters
 from tractwise.ml.ensemble import weighted_ensemble
 from tractwise.ml.evaluation import error_metrics
-from tractwise.ml.forests import RandomForest
 from tractwise.ml.linear import lasso, least_squares
 from tractwise.ml.networks import NeuralNetwork
-from tractwise.ml.preparation import Preparation
+from tractwise.ml.repeatable import fit_repeatably
 from tractwise.ml.stages import load_model, save_model
 from tractwise.plans.base_tables import ROW_KEY, abt_panel
 from tractwise.plans.city import LABEL, SEED
@@ -19,6 +18,7 @@ from tractwise.plans.encoding import FEATURES, encode, encoded_table
 from tractwise.plans.features import (
     fit_preparation,
     model_rows,
+    preparation,
     split_by_row,
     stored_for_training,
     training_rows,
@@ -41,20 +41,15 @@ def booster(max_depth: int = 5, learning_rate: float = 0.1, loss: str = "squared
 
 
 def forest(
-    trees: int,
-    max_depth: int,
-    min_split_fraction: float,
-    min_leaf_fraction: float,
-    max_features: str,
-) -> RandomForest:
-    """A forest at one point of the search space."""
-    return RandomForest(
+    trees: int, max_depth: int, min_leaf_fraction: float, max_features: str
+) -> RandomForestRegressor:
+    """A seeded forest whose splits may use 'all' features or the 'sqrt' of their number."""
+    return RandomForestRegressor(
         labelCol=LABEL,
         numTrees=trees,
         maxDepth=max_depth,
-        minSplitFraction=min_split_fraction,
-        minLeafFraction=min_leaf_fraction,
-        maxFeatures=max_features,
+        minWeightFractionPerNode=min_leaf_fraction,
+        featureSubsetStrategy=max_features,
         seed=FOREST_SEED,
     )
 
@@ -66,9 +61,7 @@ def small_network() -> NeuralNetwork:
         hiddenLayers=[10, 7, 5],
         alpha=0.0,
         learningRate=0.01,
-        batchSize=None,
-        maxPasses=300,
-        minGain=None,
+        numSteps=300,
         seed=SEED,
     )
 
@@ -79,7 +72,13 @@ def perceptron(
     """``hidden_layers`` lists the layers' sizes as in '50,50'."""
     sizes = [int(size) for size in hidden_layers.split(",")]
     return NeuralNetwork(
-        labelCol=LABEL, hiddenLayers=sizes, activation=activation, alpha=alpha, seed=SEED
+        labelCol=LABEL,
+        hiddenLayers=sizes,
+        activation=activation,
+        alpha=alpha,
+        learningRate=0.05,
+        numSteps=100,
+        seed=SEED,
     )
 
 
@@ -112,15 +111,9 @@ def linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict child poverty with a random forest of 100 trees."""
-    estimator = RandomForestRegressor(
-        labelCol=LABEL,
-        numTrees=100,
-        maxDepth=6,
-        minWeightFractionPerNode=0.01,
-        featureSubsetStrategy="all",
-        seed=FOREST_SEED,
-    )
-    return _scores(prepared_rows(spark, data_dir), estimator)
+    rows = prepared_rows(spark, data_dir)
+    model = fit_repeatably(training_rows(rows), forest(100, 6, 0.01, "all"))
+    return model.transform(rows).select(*SCORED_COLUMNS, "prediction")
 
 
 def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +152,7 @@ def saved_model_scoring(
     """Save a Lasso model with its preparation, load it back and score unprepared rows with both."""
     folder = f"{work_folder(spark, 'model', work_dir)}/lasso_model"
     rows = stored_for_training(model_rows(encoded_table(spark, data_dir)))
-    stages = [Preparation(inputCols=FEATURES), lasso(LABEL, SAVED_MODEL_ALPHA)]
+    stages = [preparation(), lasso(LABEL, SAVED_MODEL_ALPHA)]
     model = Pipeline(stages=stages).fit(training_rows(rows))
     save_model(spark, model, folder)
     models = {"fitted": model, "reloaded_prediction": load_model(spark, folder)}

@@ -1,18 +1,26 @@
 """External tables in the session catalog. Dropping or replacing one never touches its files."""
 
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tractwise.functions import quoted
-from tractwise.sources.delimited import table_options
+from tractwise.sources.delimited import parsing_query, text_options
 from tractwise.sources.schemas import Source
 from tractwise.storage import absolute_path, shared_folder
 
 DEFAULT_DATABASE = "tractwise"
 
+_LINE = StructType().add("value", "string")
+_TERMINATOR = "line_terminator"
+
+
+def database_names(spark: SparkSession, pattern: str = "*") -> list[str]:
+    """The catalog's databases that match a pattern, in which * is anything and | separates."""
+    return sorted(name for (name,) in spark.sql(f"SHOW DATABASES {_literal(pattern)}").collect())
+
 
 class Database:
     """A catalog database, created if it is absent."""
@@ -26,20 +34,58 @@ class Database:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
 
-    def register_delimited(self, source: Source, folder: str) -> DataFrame:
-        """Drop and re-create the source's table over a folder of its delimited files."""
-        name = self._qualified(source.name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        return self.spark.catalog.createTable(
-            name, self._location(folder), "csv", source.schema, **table_options(source)
+    @cached_property
+    def lines(self) -> "Database":
+        """The companion database that holds the unparsed lines of this one's delimited tables."""
+        return Database(self.spark, f"{self.name}_lines")
+
+    def register_delimited(
+        self,
+        source: Source,
+        folder: str,
+        table: str | None = None,
+        line_terminator: str | None = None,
+    ) -> DataFrame:
+        """Drop and re-create a table, by default named as the source, over its delimited files.
+
+        Spark's CSV source would lose rows: it drops lines of empty fields and always has a quote
+        character. So the files become an external, splittable text table in :attr:`lines`, and the
+        table here is a view that applies the schema. Only ``line_terminator`` ends a line if it is
+        given; see ``LINE_TERMINATORS``.
+        """
+        table = table or source.name
+        text_table = self.lines._qualified(table)
+        self.drop(table)
+        self.spark.catalog.createTable(
+            text_table, self._location(folder), "text", _LINE, **text_options(line_terminator)
         )
+        self.spark.sql(
+            f"CREATE VIEW {self._qualified(table)} "
+            f"TBLPROPERTIES ({_TERMINATOR} = {_literal(line_terminator or 'ANY')}) "
+            f"AS {parsing_query(text_table, source)}"
+        )
+        return self.table(table)
+
+    def drop(self, table: str) -> None:
+        """Remove a table, and its lines if it has any, from the catalog. No file is touched."""
+        for name in (self._qualified(table), self.lines._qualified(table)):
+            if self.spark.catalog.tableExists(name):
+                kind = self.spark.catalog.getTable(name).tableType
+                if kind == "MANAGED":
+                    raise ValueError(f"{name} is a managed table; dropping it would delete data.")
+                self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+    def line_terminator(self, table: str) -> str | None:
+        """What the catalog says ends a table's lines; None unless it is over delimited files."""
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(table)}")
+        return dict(properties.collect()).get(_TERMINATOR)
 
     def register_partitioned(
         self, table: str, schema: StructType, folder: str, partition_by: Sequence[str]
     ) -> DataFrame:
         """Drop and re-create a table over partitioned Parquet, and discover its partitions."""
         name = self._qualified(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.drop(table)
         self.spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({', '.join(map(quoted, partition_by))}) "
@@ -55,7 +101,7 @@ class Database:
     def table_names(self) -> list[str]:
         """The tables that the catalog lists in this database."""
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}")
-        return sorted(row.tableName for row in listed.where(~F.col("isTemporary")).collect())
+        return sorted(row.tableName for row in listed.collect() if not row.isTemporary)
 
     def require_tables(self, tables: Iterable[str]) -> None:
         """Raise unless the catalog lists this database and all the given tables."""

@@ -13,15 +13,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField
 
-from tractwise.functions import as_column, blank_to_null, parse_decimal, parse_integer
+from tractwise.functions import as_column, decimal_text, quoted
+from tractwise.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tractwise.sources.schemas import Source
 
-_FIELD_PARSERS = {
-    StringType(): blank_to_null,
-    IntegerType(): parse_integer,
-    DoubleType(): parse_decimal,
+# What may be declared to end a line. Where nothing is declared, each of them does.
+LINE_TERMINATORS = {"LF": "\n", "CRLF": "\r\n", "CR": "\r"}
+
+# How a field is read as each type. It is SQL text, so that catalog views follow the same rules.
+_FIELD_RULES = {
+    StringType(): "nullif(FIELD, '')",
+    IntegerType(): rf"if(FIELD RLIKE r'\A{INTEGER_PATTERN}\z', try_cast(FIELD AS INT), NULL)",
+    DoubleType(): rf"if(FIELD RLIKE r'\A{DECIMAL_PATTERN}\z', try_cast(FIELD AS DOUBLE), NULL)",
 }
 
+# A generated row id has the row's number within its task in these bits.
+_ROW_IN_TASK = 2**33 - 1
+
 
 def split_fields(line: Column | str, separator: str) -> Column:
     """The fields of a line as an array; a trailing separator adds an empty one."""
@@ -40,21 +48,51 @@ def parse_lines(lines: DataFrame, source: Source, keep: Sequence[str] = ()) -> D
     Empty, absent and unreadable fields become null and surplus fields are dropped, so that every
     line gives a row.
     """
-    values = [
-        _FIELD_PARSERS[field.dataType](F.get("_fields", position)).alias(field.name)
+    split = lines.select(*keep, split_fields("line", source.separator).alias("_fields"))
+    return split.selectExpr(*map(quoted, keep), *_typed_fields(source))
+
+
+def parsing_query(text_table: str, source: Source) -> str:
+    """SQL for the rows that :func:`read_delimited` gives, from a text table over the same files.
+
+    Lines have no numbers, so one scan finds the id of each file's first line and a second, split in
+    the same way, leaves those out. No line is shuffled. The broadcast holds one number for each
+    file, which is less than the list of files that planning the scan already takes.
+    """
+    separator = re.sub(r"[^\w\s]", r"\\\g<0>", source.separator)
+    numbered = f"SELECT value, _metadata, monotonically_increasing_id() AS id FROM {text_table}"
+    return f"""
+        SELECT {", ".join(_typed_fields(source))}
+        FROM (
+            SELECT /*+ BROADCAST(headers) */ split(value, r'{separator}') AS _fields
+            FROM ({numbered}) AS lines
+            ANTI JOIN (
+                SELECT min(id) AS id FROM ({numbered})
+                WHERE _metadata.file_block_start = 0
+                GROUP BY _metadata.file_path
+            ) AS headers USING (id)
+            WHERE value != ''
+        )
+    """
+
+
+def _typed_fields(source: Source) -> list[str]:
+    return [
+        _FIELD_RULES[field.dataType].replace("FIELD", f"get(_fields, {position})")
+        + f" AS {quoted(field.name)}"
         for position, field in enumerate(source.schema)
     ]
-    split = lines.select(*keep, split_fields("line", source.separator).alias("_fields"))
-    return split.select(*keep, *values)
 
 
-def read_delimited(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, folder: str, source: Source, line_terminator: str | None = None
+) -> DataFrame:
     """Read all plain or gzipped files below ``folder``: one row per non-empty line but the first.
 
     Files are read as text because Spark's CSV reader loses rows here: it drops a line that holds
     only tabs, and takes the first row of data for the header if the file starts with an empty line.
     """
-    lines = spark.read.option("recursiveFileLookup", True).text(folder)
+    lines = spark.read.options(**text_options(line_terminator)).text(folder)
     # Large plain files are read in several splits, of which only the first holds the header.
     file_id = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
     body = lines.select(F.col("value").alias("line"), file_id.alias("file_id")).mapInArrow(
@@ -88,29 +126,20 @@ def write_delimited(df: DataFrame, folder: str, source: Source) -> None:
         if field.dataType == StringType():
             for character in (source.separator, "\r", "\n"):
                 value = F.replace(value, F.lit(character), F.lit(" "))
-        return value.alias(field.name)
-
-    # The writer quotes a line that starts with the comment mark, so that is one no value holds.
-    df.select(*map(flattened, source.schema)).write.option("comment", "\r").csv(
-        folder,
-        sep=source.separator,
-        header=True,
-        quote="",
-        escapeQuotes=False,
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        compression=source.compression,
-    )
-
-
-def table_options(source: Source) -> dict[str, str]:
-    """Options with which Spark's CSV source reads these files as a catalog table."""
-    return {
-        "sep": source.separator,
-        "header": "true",
-        "quote": "",
-        # Line by line, Spark takes a row of empty tab-separated fields for a blank line and drops
-        # it. File by file it keeps the row, at the price of one task per file.
-        "multiLine": str(source.separator.isspace()).lower(),
-    }
+        if field.dataType == DoubleType():
+            value = decimal_text(value)
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    # Each task writes one file, so its first row brings the header along.
+    is_first = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
+    header = F.when(is_first, f"{source.header}\n").otherwise("")
+    line = F.concat_ws(source.separator, *map(flattened, source.schema))
+    # This coalesce merges nothing, but keeps the planner from numbering literal rows as one task's.
+    lines = df.coalesce(2**31 - 1).select(F.concat(header, line))
+    lines.write.option("maxRecordsPerFile", 0).text(folder, compression=source.compression)
+
+
+def text_options(line_terminator: str | None) -> dict[str, str]:
+    """Options with which Spark's text source reads the lines of all files below a folder."""
+    declared = {"lineSep": LINE_TERMINATORS[line_terminator]} if line_terminator else {}
+    return {"recursiveFileLookup": "true", **declared}

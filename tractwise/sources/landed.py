@@ -10,6 +10,9 @@ from tractwise.operators.joins import lookup_join
 from tractwise.sources.delimited import field_count, split_fields
 from tractwise.sources.schemas import Source
 
+# The columns that identify a delivered file.
+FILE = ["feed", "file_name"]
+
 # Classes of line that are malformed rather than merely empty.
 MALFORMED = ("repeated_header", "short_line", "long_line")
 
@@ -106,24 +109,32 @@ def infer_types(landed: DataFrame, sources: Sequence[Source]) -> DataFrame:
     )
 
 
-def restore_files(landed: DataFrame, source: Source, folder: str) -> None:
+def restore_files(landed: DataFrame, source: Source, folder: str, by: Sequence[str] = ()) -> None:
     """Write each delivered file of a feed back as one file in a new folder, its lines in order.
 
     A gzip file is one stream, so one task writes it; its lines are sorted with spilling and never
-    held in memory together. Files are placed by a hash of their name, which may not be a safe path.
+    held in memory together. Files are placed by a hash of their name, which may not be a safe path,
+    in a subfolder ``<column>=<value>`` for each column in ``by``.
     """
     (
         landed.where(F.col("feed") == source.name)
-        .select(F.sha2("file_name", 256).alias("file"), "line_no", "line_id", "line")
+        .select(*by, F.sha2("file_name", 256).alias("file"), "line_no", "line_id", "line")
         .repartition("file")
-        .sortWithinPartitions("file", "line_no", "line_id")
-        .select("file", "line")
-        .write.partitionBy("file")
+        .sortWithinPartitions(*by, "file", "line_no", "line_id")
+        .select(*by, "file", "line")
+        .write.partitionBy(*by, "file")
         .option("maxRecordsPerFile", 0)
         .text(folder, compression=source.compression)
     )
 
 
+def with_line_terminators(landed: DataFrame) -> DataFrame:
+    """Add ``line_terminator``: 'CRLF' if the file's first line ends in a return, else 'LF'."""
+    has_return = F.min_by(F.col("line").endswith("\r"), F.struct("line_no", "line_id"))
+    terminator = F.when(has_return, "CRLF").otherwise("LF").alias("line_terminator")
+    return lookup_join(landed, landed.groupBy(*FILE).agg(terminator), FILE)
+
+
 def _by_feed(sources: Sequence[Source], expression: Callable[[Source], Column]) -> Column:
     """The expression for the source that a line's feed names; null for any other feed."""
     return F.coalesce(

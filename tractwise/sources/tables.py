@@ -1,9 +1,12 @@
 """The input tables: one Parquet file or folder ``<data_dir>/<name>.parquet`` per source."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.settings import STREAM_BATCH_BYTES
 from tractwise.sources.schemas import Source
+from tractwise.storage import listing_digest
 
 
 def read_table(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
@@ -11,6 +14,11 @@ def read_table(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     return spark.read.schema(source.schema).parquet(f"{data_dir}/{source.name}.parquet")
 
 
+def tables_digest(spark: SparkSession, data_dir: str, sources: Iterable[Source]) -> str:
+    """A digest that changes with the location and with any file of the sources' tables."""
+    return listing_digest(spark, [f"{data_dir}/{source.name}.parquet" for source in sources])
+
+
 def stream_table(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     """A source's table as a stream that picks up files as they are added."""
     # A file stream refuses a path that is a single file, but takes one that a glob matches.

@@ -1,9 +1,11 @@
 """Upserts into plain Parquet, which has no MERGE statement."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tractwise.settings import BROADCAST_BYTES
 from tractwise.sources.versions import VersionedFolder
 from tractwise.storage import stored_bytes
 
@@ -11,19 +13,29 @@ from tractwise.storage import stored_bytes
 _REWRITE_SHARE = 0.25
 _MAX_WAITING_BATCHES = 50
 
+# What the hash of one key takes in a broadcast hash table.
+_KEY_BYTES = 48
+
 
 class UpsertTable:
     """A stored table with one row per key, kept up to date by numbered batches.
 
-    ``merge`` reduces any rows to one per key, with unchanged columns. It has to be an aggregation
-    that may be applied in pieces, like a sum or a maximum.
+    ``merge`` reduces any rows to one per ``key``, with unchanged columns. It has to be an
+    aggregation that may be applied in pieces, like a sum or a maximum.
 
     Rewriting a large table for every small batch would cost far more than the batch. So a batch is
     stored beside the table and merged in on reading, until enough of them are waiting.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+    ):
         self._spark = spark
+        self._key = key
         self._merge = merge
         self._table = VersionedFolder(spark, f"{folder}/table")
         self._batches = VersionedFolder(spark, f"{folder}/batches")
@@ -32,10 +44,29 @@ class UpsertTable:
         return self._table.exists()
 
     def read(self) -> DataFrame:
-        """One row per key, reflecting every batch applied so far."""
+        """One row per key, reflecting every batch applied so far.
+
+        Only the stored rows whose keys have a batch waiting are shuffled, if the batches' keys fit
+        a broadcast. Keys are matched by hash, which covers nulls; a needless merge changes nothing.
+        """
         table, waiting = self._parts()
-        rows = self._spark.read.parquet(table, *waiting)
-        return self._merge(rows) if waiting else rows
+        stored = self._spark.read.parquet(table)
+        if not waiting:
+            return stored
+        batches = self._spark.read.schema(stored.schema).parquet(*waiting)
+        if batches.count() * _KEY_BYTES > BROADCAST_BYTES.get(self._spark):
+            return self._merge(stored.unionByName(batches))
+        key_hash = F.xxhash64(*self._key)
+        changed = F.broadcast(batches.select(key_hash.alias("_changed")))
+        touched = stored.join(changed, key_hash == F.col("_changed"), "left_semi")
+        untouched = stored.join(changed, key_hash == F.col("_changed"), "left_anti")
+        return untouched.unionByName(self._merge(touched.unionByName(batches)))
+
+    def superseded(self) -> list[str]:
+        """The paths of earlier tables, and of the batches that the current one already holds."""
+        _, waiting = self._parts()
+        merged = [batch.path for batch in self._batches.versions() if batch.path not in waiting]
+        return [*self._table.superseded(), *merged]
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Apply a batch completely or not at all. A batch number seen before changes nothing."""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tractwise.storage import matching_paths, touch
 
 _MARKER = "_FINISHED"
+_ORIGIN = "_FROM-"
 
 
 class Version(NamedTuple):
@@ -50,13 +51,27 @@ class VersionedFolder:
             raise FileNotFoundError(f"{self.root} holds no finished output.")
         return versions[-1].path
 
+    def superseded(self) -> list[str]:
+        """The paths of the finished versions that no new reader will open."""
+        return [version.path for version in self.versions()[:-1]]
+
+    def is_built_from(self, origin: str) -> bool:
+        """Whether there is a current version, and it was written with this ``origin``."""
+        markers = [f"{version.path}/{_ORIGIN}{origin}" for version in self.versions()[-1:]]
+        return any(matching_paths(self.spark, marker) for marker in markers)
+
     @contextmanager
-    def replacement(self, number: int | None = None) -> Iterator[str]:
-        """An unused path to write to. It becomes current if the block ends without an error."""
+    def replacement(self, number: int | None = None, origin: str | None = None) -> Iterator[str]:
+        """An unused path to write to. It becomes current if the block ends without an error.
+
+        ``origin`` is a digest of the input, by which a later run can tell if the output is its own.
+        """
         if number is None:
             number = self.last_number() + 1
         path = f"{self.root}/v{number:08d}-{uuid.uuid4().hex[:8]}"
         yield path
+        if origin:
+            touch(self.spark, f"{path}/{_ORIGIN}{origin}")
         touch(self.spark, f"{path}/{_MARKER}")
 
 

@@ -5,10 +5,11 @@ Everything stored there is readable from every executor and outlives the loss of
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,11 +47,15 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint, unless it is one."""
+    if vars(df).get("_is_checkpoint"):
+        return df
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    checkpoint = df.checkpoint()
+    checkpoint._is_checkpoint = True
+    return checkpoint
 
 
 def absolute_path(spark: SparkSession, location: str) -> str:
@@ -71,6 +76,13 @@ def stored_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def listing_digest(spark: SparkSession, locations: Sequence[str]) -> str:
+    """A digest of the paths, sizes and times of all files at or below some locations."""
+    files = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True)
+    entry = F.xxhash64("path", "length", "modificationTime")
+    return files.agg(F.hex(F.xxhash64(F.bit_xor(entry), F.count("*")))).first()[0]
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file and its parent folders; fail if the file exists."""
     file_system, path = _resolve(spark, location)

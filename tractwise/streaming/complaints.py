@@ -51,4 +51,4 @@ def stream_latest_complaints(
     folder = f"{work_folder(spark, 'stream', work_dir)}/latest_complaints"
     complaints = stream_table(spark, data_dir, CRIME)
     reports = complaints.select("cmplnt_num", "rpt_dt", *_REPORT_DETAILS)
-    return keep_upserted(reports, as_reports, latest_reports, folder)
+    return keep_upserted(reports, as_reports, ["cmplnt_num"], latest_reports, folder)

@@ -27,4 +27,4 @@ def stream_tract_year_evictions(
     folder = f"{work_folder(spark, 'stream', work_dir)}/tract_year_evictions"
     evictions = stream_table(spark, data_dir, EVICTIONS).select(EVICTION_EVENTS.date, *POINT)
     place = partial(evictions_by_tract_year, tracts=tract_index(spark, data_dir))
-    return keep_upserted(evictions, place, add_tract_years, folder)
+    return keep_upserted(evictions, place, ["census_tract", "year"], add_tract_years, folder)

@@ -4,7 +4,7 @@ After a stop Spark offers the last micro-batch again under the same number. Both
 batch atomically under its number, so a batch offered twice counts once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -31,7 +31,11 @@ def keep_totals(totals: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_upserted(
-    events: DataFrame, prepare: Transformation, merge: Transformation, folder: str
+    events: DataFrame,
+    prepare: Transformation,
+    key: Sequence[str],
+    merge: Transformation,
+    folder: str,
 ) -> DataFrame:
     """Upsert ``prepare(batch)`` into a stored table, for results that grow with the stream.
 
@@ -39,7 +43,7 @@ def keep_upserted(
     use operators that a streaming plan doesn't allow. See :class:`UpsertTable` for ``merge``.
     """
     spark = events.sparkSession
-    stored = UpsertTable(spark, folder, merge)
+    stored = UpsertTable(spark, folder, key, merge)
     _catch_up(events, "append", lambda rows, batch: stored.upsert(prepare(rows), batch), folder)
     if not stored.exists():
         return merge(prepare(small_table(spark, [], events.schema)))

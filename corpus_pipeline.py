@@ -2,8 +2,8 @@
 
 A stage is a function ``(spark, docs, sf_dir)``: ``docs`` is what the stage before it kept, and
 ``sf_dir`` is the folder of the input tables. All but the last return the columns that they got.
-Null and empty texts pass the filters like any clean text and take no room in a sequence. Of repeated
-rows one is left, and no documents give no sequences.
+Null and empty texts pass the filters like any clean text and take no room in a sequence. Of
+repeated rows one is left, and no documents give no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -9,7 +9,7 @@ from tractwise.llm.byte_network import ByteNetwork, byte_windows
 from tractwise.llm.jobs import predicted_languages
 from tractwise.llm.language import fit_languages, with_language
 
-# The first two use the same letters equally often, so only filters over several bytes separate them.
+# The first two use the same letters equally often, so only wider filters tell them apart.
 SYLLABLES = {"fore": "abc def ghi", "back": "cba fed ihg", "rare": "да не ло"}
 
 

@@ -81,7 +81,7 @@ def test_patterns_from_seeds_find_new_formats_which_teach_further_patterns(spark
     texts += [f"See version 2.{n}.10-rc1 today" for n in range(30)] + ["See version 1.2.3.4"] * 50
     texts += ["Please contact someone today"]
     first_pass = {*handles, "030 1234 567"}
-    assert discovered(spark, texts, bootstrap=Bootstrap(min_confidence=0.55, passes=1)) == first_pass
+    assert discovered(spark, texts, bootstrap=Bootstrap(passes=1)) == first_pass
     assert discovered(spark, texts) == first_pass | {"K-9001/b"}
 
 

@@ -56,7 +56,7 @@ def rows() -> list[tuple]:
     texts = [edited(crowd, n % 4) for n in range(48)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 100, 8)]
     texts += [" ".join(counted), " ".join(counted[:84]), " ".join(counted[21:])]
-    texts += [edited(long, 0), edited(long, 50), "Two Words", "two\n words ", *ODD_TEXTS, *ODD_TEXTS]
+    texts += [edited(long, 0), edited(long, 50), "Two Words", "two\n words ", *ODD_TEXTS * 2]
     return [*enumerate(texts), (1, texts[1]), (2, "another text"), (None, texts[50])]
 
 
@@ -118,9 +118,10 @@ def test_similarities_are_exact_when_computed_in_parts(rows, monkeypatch):
 
 
 def test_a_long_path_and_a_star_are_one_component_each(spark):
-    edges = [(n, n + 1) for n in range(150)] + [(1000, 1000 + n) for n in range(50)] + [(2000, 2000)]
+    edges = [(n, n + 1) for n in range(150)] + [(1000, 1000 + n) for n in range(50)]
+    edges.append((2000, 2000))
     with scratch_tables(spark, "test") as store:
         found = connected_components(small_table(spark, edges, "node long, other long"), store)
         groups = {(node // 1000, component) for node, component in found.collect()}
         assert found.count() == 202
-    assert sorted((group, component // 1000) for group, component in groups) == [(0, 0), (1, 1), (2, 2)]
+    assert len(groups) == 3 and all(component // 1000 == group for group, component in groups)

@@ -29,5 +29,9 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
 
 def _written(df: DataFrame, folder: str) -> DataFrame:
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() != "true":
+        # Each pass of a loop would otherwise leave a tiny file for every shuffle partition.
+        df = df.repartition(spark.sparkContext.defaultParallelism)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

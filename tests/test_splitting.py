@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of
+from tractwise.operators import splitting
 from tractwise.operators.frames import small_table
 from tractwise.operators.sampling import sample_rows
 from tractwise.operators.splitting import apportion, stratified_split, with_folds
@@ -59,6 +60,13 @@ def test_a_split_depends_on_the_seed_but_not_on_the_layout(spark):
     assert rows_of(split(rows)) != rows_of(split(rows, seed=2))
 
 
+def test_a_cut_far_from_its_expected_place_is_still_found(spark, monkeypatch):
+    rows = strata(spark, {"a": 300, "b": 200})
+    expected = rows_of(split(rows))
+    monkeypatch.setattr(splitting, "_REACH", 0.001)
+    assert_same_rows(split(rows), expected)
+
+
 def test_the_split_table_is_not_shuffled(spark):
     assert "Exchange hash" not in physical_plan(split(strata(spark, {"a": 30})))
 

@@ -5,7 +5,6 @@ from tractwise.functions.dates import is_date, parse_date, parse_year, year_digi
 from tractwise.functions.hashing import row_fingerprint, row_hash, uniform_draw
 from tractwise.functions.numbers import (
     as_doubles,
-    decimal_text,
     is_decimal,
     nan_to_null,
     parse_count,
@@ -29,7 +28,6 @@ __all__ = [
     "as_doubles",
     "blank_to_null",
     "code_prefix",
-    "decimal_text",
     "fold_case",
     "has_text",
     "is_date",

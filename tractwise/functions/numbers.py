@@ -38,19 +38,6 @@ def parse_count(text: Column | str) -> Column:
     return F.when(matches_whole(text, _COUNT_PATTERN), as_column(text).try_cast("int"))
 
 
-def decimal_text(number: Column | str) -> Column:
-    """A double as text without an exponent, which :func:`parse_decimal` reads back exactly."""
-    text = as_column(number).cast("string")
-    digits = F.translate(F.substring_index(text, "E", 1), "-.", "")
-    exponent = F.substring_index(text, "E", -1).try_cast("int")
-    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
-    large = F.overlay(padded, F.lit("."), exponent + 2, 0)
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    sign = F.when(text.startswith("-"), "-").otherwise("")
-    written_out = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
-    return F.when(text.contains("E"), written_out).otherwise(text)
-
-
 def nan_to_null(number: Column | str) -> Column:
     """The number as a double, with NaN turned into null so that aggregates skip it."""
     return F.nanvl(as_column(number).cast("double"), F.lit(None))

@@ -34,7 +34,7 @@ def running_totals(
     wanted = F.lit(True) if where is None else where
     if df.count() <= HOT_KEY_ROWS.get(df.sparkSession):
         # No group can be too large for one task, so the same result needs no ranges.
-        in_group, weight = Window.partitionBy(group), as_column(weight)
+        in_group, weight = Window.partitionBy(*by or [group]), as_column(weight)
         so_far = in_group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         through, total = F.sum(weight).over(so_far), F.sum(weight).over(in_group)
         totals = {"before": through - weight, "through": through, "total": total}

@@ -1,27 +1,29 @@
 """Random splits with exact sizes that depend only on the rows' keys and a seed.
 
 Every unit draws a ticket, the hash of its key, and the lowest tickets win. Rather than rank all
-units, we find the ticket at each cut: a histogram of the hashes' leading bits shows the bucket in
-which the cut lies, and only that bucket, one 4,096th of its stratum, is sorted. Rows then compare
-their own ticket with the cuts, so the table itself is never shuffled.
+units, we find the ticket at each cut. Hashes are spread evenly, so its place is known in advance
+to within a few times the square root of the stratum's size, and only the tickets around it are
+sorted. Rows then compare their own ticket with the cuts, so the table itself is never shuffled.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tractwise.functions import row_hash
 from tractwise.operators.frames import collect_bounded, small_table
-from tractwise.storage import materialize
 
 # The limit on strata bounds everything that is collected or broadcast here.
 MAX_STRATA = 10_000
 
-_BUCKET_BITS = 12
+# Tickets are sorted this many square roots of a stratum's size to each side of a cut's expected
+# place. That is at least six standard deviations; if it misses all the same, the search is widened.
+_REACH = 3.0
 
 
 def apportion(seats: int, sizes: Sequence[int]) -> list[int]:
@@ -87,38 +89,23 @@ def _deal(
     units = ticketed.select("_stratum", "_ticket")
     if grouped:
         units = units.distinct()
-    units = units.withColumn("_bucket", F.shiftright("_ticket._draw", 64 - _BUCKET_BITS))
-
-    histogram = materialize(units.groupBy("_stratum", "_bucket").count())
     strata = collect_bounded(
-        histogram.groupBy("_stratum").agg(F.sum("count")).orderBy("_stratum"), MAX_STRATA, "strata"
+        units.groupBy("_stratum").count().orderBy("_stratum"), MAX_STRATA, "strata"
     )
     ranks = cuts_for([size for _, size in strata])
-    cuts = small_table(
+    cuts = [
+        (name.asDict(), size, number, rank)
+        for (name, size), stratum_ranks in zip(strata, ranks)
+        for number, rank in enumerate(stratum_ranks)
+        if rank < size
+    ]
+    tickets = defaultdict(list)
+    for name, ticket in _tickets_at(units, cuts):
+        tickets[name].append(ticket.asDict())
+    first_tickets = small_table(
         df.sparkSession,
-        [
-            (name.asDict(), number, rank)
-            for (name, _), stratum_ranks in zip(strata, ranks)
-            for number, rank in enumerate(stratum_ranks)
-        ],
-        StructType([units.schema["_stratum"]]).add("_cut", "integer").add("_rank", "long"),
-    )
-
-    # The first ticket beyond a cut has the cut's rank, counted from 0.
-    through = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_bucket"))
-    cut_buckets = (
-        histogram.withColumn("_before", through - F.col("count"))
-        .join(F.broadcast(cuts), "_stratum")
-        .withColumn("_rank", F.col("_rank") - F.col("_before"))
-        .where((F.col("_rank") >= 0) & (F.col("_rank") < F.col("count")))
-    )
-    place = F.row_number().over(Window.partitionBy("_stratum", "_cut").orderBy("_ticket")) - 1
-    first_tickets = materialize(
-        units.join(F.broadcast(cut_buckets), ["_stratum", "_bucket"])
-        .withColumn("_place", place)
-        .where(F.col("_place") == F.col("_rank"))
-        .groupBy("_stratum")
-        .agg(F.collect_list("_ticket").alias("_first_tickets"))
+        [(name.asDict(), found) for name, found in tickets.items()],
+        units.select("_stratum", F.array("_ticket").alias("_first_tickets")).schema,
     )
 
     is_beyond = [
@@ -130,3 +117,31 @@ def _deal(
         .withColumn("_part", sum(is_beyond, F.lit(0)))
         .drop("_stratum", "_ticket", "_first_tickets")
     )
+
+
+def _tickets_at(units: DataFrame, cuts: list[tuple]) -> list[Row]:
+    """Stratum and ticket for each cut, given as its stratum, that one's size, a number and a rank.
+
+    The first ticket beyond a cut has the cut's rank, counted from 0.
+    """
+    fields = StructType.fromDDL("_size long, _cut int, _rank long")
+    wanted = small_table(units.sparkSession, cuts, StructType([units.schema["_stratum"], *fields]))
+    expected_place = (F.col("_ticket._draw") / 2.0**64 + 0.5) * F.col("_size")
+    distance = (expected_place - F.col("_rank")) / F.sqrt("_size")
+    in_order = Window.partitionBy("_stratum", "_cut").orderBy("_near")
+    reach, found = _REACH, []
+    while len(found) < len(cuts):
+        # All tickets far below a cut are counted together under null, which sorts first.
+        near = F.when(distance >= -reach, F.col("_ticket")).alias("_near")
+        found = (
+            units.join(F.broadcast(wanted), "_stratum")
+            .where(distance <= reach)
+            .groupBy("_stratum", "_cut", "_rank", near)
+            .count()
+            .withColumn("_beyond", F.sum("count").over(in_order) - F.col("_rank"))
+            .where(F.col("_near").isNotNull() & F.col("_beyond").between(1, F.col("count")))
+            .select("_stratum", "_near")
+            .collect()
+        )
+        reach *= 8
+    return found

@@ -89,7 +89,8 @@ def ensemble_boosters() -> list[BoostedTrees]:
 
 def prepare(rows: DataFrame) -> DataFrame:
     """Split rows with their features replaced by one prepared vector, ready for a fit."""
-    return stored_for_training(fit_preparation(rows).transform(rows).drop(*FEATURES))
+    rows = stored_for_training(rows)
+    return fit_preparation(rows).transform(rows).drop(*FEATURES)
 
 
 def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField
 
-from tractwise.functions import as_column, decimal_text, quoted
+from tractwise.functions import as_column, quoted
 from tractwise.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tractwise.sources.schemas import Source
 
@@ -120,25 +120,36 @@ def write_delimited(df: DataFrame, folder: str, source: Source) -> None:
     Without quoting a value cannot hold the separator or a line break, so these become spaces.
     Null becomes an empty field.
     """
-
-    def flattened(field: StructField) -> Column:
-        value = as_column(field.name)
-        if field.dataType == StringType():
-            for character in (source.separator, "\r", "\n"):
-                value = F.replace(value, F.lit(character), F.lit(" "))
-        if field.dataType == DoubleType():
-            value = decimal_text(value)
-        return F.coalesce(value.cast("string"), F.lit(""))
-
     # Each task writes one file, so its first row brings the header along.
     is_first = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
     header = F.when(is_first, f"{source.header}\n").otherwise("")
-    line = F.concat_ws(source.separator, *map(flattened, source.schema))
+    fields = ", ".join(_field_text(field, source.separator) for field in source.schema)
+    line = F.concat_ws(source.separator, F.expr(f"array({fields})"))
     # This coalesce merges nothing, but keeps the planner from numbering literal rows as one task's.
     lines = df.coalesce(2**31 - 1).select(F.concat(header, line))
     lines.write.option("maxRecordsPerFile", 0).text(folder, compression=source.compression)
 
 
+def _field_text(field: StructField, separator: str) -> str:
+    text = f"coalesce(cast({quoted(field.name)} AS STRING), '')"
+    if field.dataType == StringType():
+        for character in (separator, "\r", "\n"):
+            text = f"replace({text}, char({ord(character)}), ' ')"
+    if field.dataType == DoubleType():
+        text = _without_exponent(text)
+    return text
+
+
+def _without_exponent(number: str) -> str:
+    """SQL that writes out a number such as 1.5E-4 in full, since fields may not have exponents."""
+    digits = f"translate(substring_index({number}, 'E', 1), '-.', '')"
+    power = f"try_cast(substring_index({number}, 'E', -1) AS INT)"
+    padded = f"concat(repeat('0', -{power}), {digits}, repeat('0', {power}))"
+    pointed = f"overlay({padded}, '.', greatest({power}, 0) + 2, 0)"
+    sign = f"if(startswith({number}, '-'), '-', '')"
+    return f"if(contains({number}, 'E'), concat({sign}, {pointed}), {number})"
+
+
 def text_options(line_terminator: str | None) -> dict[str, str]:
     """Options with which Spark's text source reads the lines of all files below a folder."""
     declared = {"lineSep": LINE_TERMINATORS[line_terminator]} if line_terminator else {}

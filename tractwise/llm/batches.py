@@ -108,22 +108,28 @@ def split_words(texts: pa.Array) -> Pieces:
 
 
 class WordMemo:
-    """Remembers what a function made of short words, and starts afresh when it holds too many."""
-
-    def __init__(self, max_words: int = 400_000, max_chars: int = 32):
-        self._max_words, self._max_chars = max_words, max_chars
-        self._results = {}
-
-    def map(self, function: Callable[[str], object], words: pa.Array) -> list:
-        """``function(word)`` for each word. It must be the same function in every call."""
-        results = self._results
-        if len(results) > self._max_words:
-            results.clear()
-
-        def compute(word: str) -> object:
-            result = function(word)
-            if len(word) <= self._max_chars:
-                results[word] = result
-            return result
-
-        return [results.get(word) or compute(word) for word in words.to_numpy(zero_copy_only=False)]
+    """Remembers what a function made of words, and starts afresh beyond ``max_bytes`` of them."""
+
+    def __init__(self, max_bytes: int = 24 * 1024 * 1024):
+        self._max_bytes = max_bytes
+        self._forget()
+
+    def map(self, function: Callable[[str], object], words: pa.Array) -> np.ndarray:
+        """``function(word)`` for some distinct words. Every call must pass the same function."""
+        if self._words.nbytes > self._max_bytes:
+            self._forget()
+        words = words.cast(self._words.type)
+        positions = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = positions[positions >= 0]
+        results, is_new = np.empty(len(words), object), np.ones(len(words), bool)
+        results[known], is_new[known] = self._results[positions >= 0], False
+
+        new_words = words.filter(is_new)
+        computed = map(function, new_words.to_numpy(zero_copy_only=False))
+        results[is_new] = np.fromiter(computed, object)
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._results = np.concatenate([self._results, results[is_new]])
+        return results
+
+    def _forget(self) -> None:
+        self._words, self._results = pa.array([], pa.large_string()), np.empty(0, object)

@@ -10,8 +10,7 @@ there is no lattice and no backtracking. The rules are those of SentencePiece's
 - With byte fallback an unknown character costs a token per byte; without, a run of them costs one.
 """
 
-import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from pathlib import Path
 
 import ahocorasick
@@ -48,7 +47,7 @@ class UnigramCounter:
         self._unknown_score = min(pieces.values()) - _UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
         self._normalizer = normalizer
-        self._words_stand_alone = " " in pieces and not any(re.search("[^ ] ", p) for p in pieces)
+        self._may_cut = _cuttable_byte_pairs(pieces, byte_fallback)
         self._counts = WordMemo()
 
     @classmethod
@@ -67,22 +66,21 @@ class UnigramCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        words = self._split([self._normalize(text).encode() for text in texts.to_pylist()])
+        words = self._split(list(map(self._normalize, texts.cast(pa.large_binary()).to_pylist())))
         return words.totals(np.array(self._counts.map(self._viterbi, words.distinct), np.int64))
 
-    def _normalize(self, text: str) -> str:
-        if self._normalizer is not None:
-            return self._normalizer.normalize(text).replace(_SPACE_MARK, " ")
-        return f" {text}".replace(_SPACE_MARK, " ") if text else ""
+    def _normalize(self, text: bytes) -> bytes:
+        if text:
+            text = b" " + text if self._normalizer is None else self._normalizer.normalize(text)
+        return text.replace(_SPACE_MARK.encode(), b" ")
 
     def _split(self, texts: list[bytes]) -> Pieces:
-        """Cut before each run of spaces, if no token can reach across; every path passes there."""
+        """Cut wherever no token can reach across. Every path passes there, so counts add up."""
         data = b"".join(texts)
         text_offsets = offsets_of([len(text) for text in texts])
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._words_stand_alone:
-            is_space = np.frombuffer(data, np.uint8) == ord(" ")
-            is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        values = np.frombuffer(data, np.uint8)
+        is_cut[1:-1] = self._may_cut.ravel()[values[:-1] * np.uint16(256) + values[1:]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
@@ -124,3 +122,16 @@ def with_token_counts(docs: DataFrame, counter: UnigramCounter, text: str = "tex
     shared = share(docs.sparkSession, counter)
     count = map_texts(lambda texts: pa.array(shared.value.count(texts)), text, "long", _SLICE_BYTES)
     return docs.withColumn("n_tokens", count)
+
+
+def _cuttable_byte_pairs(pieces: Collection[str], byte_fallback: bool) -> np.ndarray:
+    """For any two bytes, whether a character starts between them and no token holds both."""
+    may_cut = np.ones((256, 256), bool)
+    may_cut[:, 0x80:0xC0] = False
+    if not byte_fallback:
+        # A run of unknown characters is one token, so a cut needs a known character after it.
+        may_cut &= [byte < 0x80 and chr(byte) in pieces for byte in range(256)]
+    for piece in map(str.encode, pieces):
+        for pair in zip(piece, piece[1:]):
+            may_cut[pair] = False
+    return may_cut

@@ -12,7 +12,7 @@ from tractwise.plans.deliveries import (
     register_delivered_feeds,
 )
 from tractwise.plans.maintenance import StoredBaseTable, deliveries_to_base_table
-from tractwise.sources.schemas import CENSUS, CRIME, EVICTIONS, LANDED_LINES
+from tractwise.sources.schemas import CENSUS, EVICTIONS, LANDED_LINES
 from tractwise.sources.versions import load_table
 
 KNOWN, UNTOUCHED, NEW = "00000000001", "00000000002", "00000000003"

@@ -52,8 +52,8 @@ def salted_join(
     """A shuffle join that cuts each hot key of the facts into slices of bounded work.
 
     A key is hot if it has many facts, or many pairs of a fact and a lookup row. Its lookup rows are
-    repeated for each of its slices, so the result is that of a plain join.
-    Null keys, which pile up in outer joins, are sliced like any other.
+    repeated for each of its slices, so the result is that of a plain join. Null keys, which pile up
+    in outer joins, are sliced like any other.
     """
     if how not in _LOOKUP_JOIN_TYPES:
         raise ValueError(f"how must be one of {_LOOKUP_JOIN_TYPES}, not {how!r}.")

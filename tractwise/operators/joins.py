@@ -15,7 +15,8 @@ from tractwise.storage import materialize
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
-# Only the heaviest keys are salted, which bounds their broadcast. The rest join as they are.
+# Only the heaviest keys are salted, which bounds their broadcast. Any other key holds under a
+# 100,000th of the work, and joins as it is.
 _MAX_HOT_KEYS = 100_000
 
 # The sizes of keys are estimated from a sample. That affects only the balance, never the result.
@@ -55,11 +56,7 @@ def salted_join(
     repeated for each of its slices, so the result is that of a plain join. Null keys, which pile up
     in outer joins, are sliced like any other.
     """
-    if how not in _LOOKUP_JOIN_TYPES:
-        raise ValueError(f"how must be one of {_LOOKUP_JOIN_TYPES}, not {how!r}.")
-    if facts.select(*on).dtypes != lookup.select(*on).dtypes:
-        raise TypeError(f"The join keys {list(on)} must have the same types on both sides.")
-
+    _check_sliceable(facts, lookup, on, how)
     rows_per_slice = HOT_KEY_ROWS.get(facts.sparkSession)
     fraction = min(_SAMPLED_ROWS_PER_SLICE / rows_per_slice, 1.0)
     key_hash = F.xxhash64(*on)
@@ -75,9 +72,51 @@ def salted_join(
         .orderBy(F.desc("_slices"))
         .limit(_MAX_HOT_KEYS)
     )
+    return _sliced_join(facts, lookup, on, how, hot_keys)
+
+
+def counted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Like :func:`salted_join`, but by exact counts, and a plain join if no key is hot.
+
+    ``counts`` has the keys and their ``count`` of facts. It saves a pass over the facts where they
+    have been aggregated already, and affects only the balance, never the result.
+    """
+    _check_sliceable(facts, lookup, on, how)
+    if counts is None:
+        counts = facts.groupBy(*on).count()
+    rows_per_slice = HOT_KEY_ROWS.get(facts.sparkSession)
+    hot = counts.where(F.col("count") > rows_per_slice)
+    if hot.isEmpty():
+        return facts.join(lookup, list(on), how)
+    hot_keys = (
+        hot.groupBy(F.xxhash64(*on).alias("_key"))
+        .agg(F.ceil(F.sum("count") / rows_per_slice).alias("_slices"))
+        .orderBy(F.desc("_slices"), "_key")
+        .limit(_MAX_HOT_KEYS)
+    )
+    return _sliced_join(facts, lookup, on, how, hot_keys)
+
+
+def _check_sliceable(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> None:
+    if how not in _LOOKUP_JOIN_TYPES:
+        raise ValueError(f"how must be one of {_LOOKUP_JOIN_TYPES}, not {how!r}.")
+    if facts.select(*on).dtypes != lookup.select(*on).dtypes:
+        raise TypeError(f"The join keys {list(on)} must have the same types on both sides.")
+
+
+def _sliced_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot_keys: DataFrame
+) -> DataFrame:
+    """The join, with the keys whose hash is a ``_key`` of ``hot_keys`` cut into ``_slices``."""
 
     def with_slices(df: DataFrame) -> DataFrame:
-        tagged = df.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
+        tagged = df.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot_keys), "_key", "left")
         return tagged.fillna({"_slices": 1}).drop("_key")
 
     # A row's values and its partition number, which separates identical rows, are the same when a

@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import physical_plan
 from tractwise.llm import scratch
+from tractwise.settings import HOT_KEY_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +20,8 @@ def corpus(corpus_dir) -> pd.DataFrame:
 
 
 @pytest.fixture
-def without_python(monkeypatch) -> Iterator[None]:
-    """Fails the test if any table that it stores is computed with Python in tasks."""
+def stored_plans(monkeypatch) -> list[str]:
+    """Gathers the physical plan of every table that the test stores."""
     plans, write = [], scratch._written
 
     def recording(df, folder):
@@ -28,7 +29,21 @@ def without_python(monkeypatch) -> Iterator[None]:
         return write(df, folder)
 
     monkeypatch.setattr(scratch, "_written", recording)
+    return plans
+
+
+@pytest.fixture
+def without_python(stored_plans) -> Iterator[None]:
+    """Fails the test if any table that it stores is computed with Python in tasks."""
     yield
-    assert plans
+    assert stored_plans
     for node in ("Python", "Arrow", "Pandas", "ExistingRDD", "Cartesian", "NestedLoop"):
-        assert not any(node in plan for plan in plans), node
+        assert not any(node in plan for plan in stored_plans), node
+
+
+@pytest.fixture
+def hot_keys(configure, stored_plans) -> Iterator[None]:
+    """Makes keys with over ten rows hot, and fails the test if none is salted."""
+    configure(HOT_KEY_ROWS.key, 10)
+    yield
+    assert any("_salt" in plan for plan in stored_plans)

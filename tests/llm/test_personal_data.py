@@ -92,6 +92,15 @@ def test_known_values_are_seeds_too(spark):
     assert discovered(spark, texts, known_values=known) == set(numbers)
 
 
+def test_hot_patterns_instances_and_copies_keep_all_their_spans(spark, hot_keys, without_python):
+    texts = [f"contact p{n:02d}@example.org" for n in range(30)] + ["contact user_007", None] * 15
+    texts += [f"{n:02d} p00@example.org" for n in range(15)]
+    expected = [[("email", 8, 23)]] * 30 + [[("identifier", 8, 16)], []] * 15
+    expected += [[("email", 3, 18)]] * 15
+    found = sorted(find_personal_data(documents(spark, enumerate(texts))).collect())
+    assert [[span[:3] for span in spans] for _, spans in found] == expected
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.llm.scratch import Store
+from tractwise.operators.joins import counted_join
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
@@ -26,9 +27,10 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
             return F.struct(F.xxhash64(F.lit(turn), node).alias("draw"), F.col(node).alias("node"))
 
         lowest = F.min(F.least(drawn("node"), drawn("other")))["node"]
-        merges.append(store(both_ways.groupBy("node").agg(lowest.alias("component"))))
+        degree = F.count("*").alias("count")
+        merges.append(store(both_ways.groupBy("node").agg(lowest.alias("component"), degree)))
         for end in ("node", "other"):
-            edges = _renamed(edges, end, merges[-1])
+            edges = _renamed(edges, end, merges[-1], degrees=merges[-1])
         edges = store(
             edges.where(F.col("node") != F.col("other"))
             .select(F.least("node", "other"), F.greatest("node", "other"))
@@ -39,11 +41,16 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
             break
     components = merges.pop()
     for earlier in reversed(merges):
-        components = _renamed(earlier, "component", components)
-    return components
+        components = _renamed(earlier, "component", components, degrees=earlier)
+    return components.select("node", "component")
 
 
-def _renamed(df: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by those that they were merged into, if any."""
-    joined = df.join(merge.toDF(column, "_merged"), column, "left")
+def _renamed(df: DataFrame, column: str, merge: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by those that they were merged into, if any.
+
+    The ``count`` of a node in ``degrees`` is about the most rows that can hold it.
+    """
+    targets = merge.select("node", "component").toDF(column, "_merged")
+    counts = degrees.select("node", "count").toDF(column, "count")
+    joined = counted_join(df, targets, [column], "left", counts)
     return joined.withColumn(column, F.coalesce("_merged", column)).select(df.columns)

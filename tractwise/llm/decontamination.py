@@ -21,6 +21,7 @@ from tractwise.llm.rows import packed, unpacked
 from tractwise.llm.scratch import scratch_tables, stored
 from tractwise.llm.wu_manber import PatternSearch
 from tractwise.operators.frames import union_all
+from tractwise.operators.joins import counted_join
 from tractwise.operators.ranking import running_totals
 
 _SLICE_BYTES = 2 * 1024 * 1024
@@ -71,7 +72,8 @@ def with_benchmark_overlap(
             _union(F.concat(f"overlap.{name}", F.coalesce(name, F.array()))).alias(name)
             for name in _LISTS
         ]
-        found = found.join(more, digest(F.col("row")[text]) == F.col("digest"), "left").select(
+        keyed = found.withColumn("digest", digest(F.col("row")[text]))
+        found = counted_join(keyed, more, ["digest"], "left").select(
             "row", F.struct("overlap.n_words", *both).alias("overlap")
         )
     results = {name: f"overlap.{name}" for name in ("n_words", *_LISTS)}

@@ -17,6 +17,7 @@ from tractwise.llm.corpus import digest, document_key, text_or_empty
 from tractwise.llm.rows import packed, unpacked
 from tractwise.llm.scratch import Store, scratch_tables, stored
 from tractwise.llm.suffix_arrays import common_prefixes, lcp_intervals, suffix_ranks
+from tractwise.operators.joins import counted_join
 
 _RUNS_TYPE = "array<struct<first: int, last: int>>"
 
@@ -81,12 +82,12 @@ def _stretches(lines: DataFrame, store: Store) -> DataFrame:
         lines.groupBy("content")
         .count()
         .where(F.col("count") > 1)
-        .select("content", F.monotonically_increasing_id().alias("symbol"))
+        .withColumn("symbol", F.monotonically_increasing_id())
     )
     index = F.row_number().over(Window.partitionBy("document").orderBy("position"))
     line = F.struct("position", "number", "chars", "symbol")
     return (
-        lines.join(line_ids, "content")
+        counted_join(lines, line_ids.drop("count"), ["content"], counts=line_ids)
         .drop("content")
         .distinct()
         .withColumn("stretch", F.col("position") - index)
@@ -101,10 +102,11 @@ def _copies(stretches: DataFrame, depth: int, store: Store) -> DataFrame:
     keyed = stretches.withColumn("content", digest(F.col("run.symbol")))
     originals = store(
         keyed.groupBy("content")
-        .agg(F.min(F.struct("document", "run")).alias("first"))
-        .select("content", "first.*", F.monotonically_increasing_id().alias("sequence"))
+        .agg(F.min(F.struct("document", "run")).alias("first"), F.count("*").alias("count"))
+        .select("content", "count", "first.*", F.monotonically_increasing_id().alias("sequence"))
     )
-    repeats = keyed.join(originals.select("content", _place().alias("earliest")), "content")
+    places = originals.select("content", _place().alias("earliest"))
+    repeats = counted_join(keyed, places, ["content"], counts=originals)
 
     ranks = suffix_ranks(originals.select("sequence", F.col("run.symbol").alias("symbols")), store)
     heads = F.transform("run", lambda _, offset: F.slice("run", offset + 1, depth))
@@ -115,7 +117,7 @@ def _copies(stretches: DataFrame, depth: int, store: Store) -> DataFrame:
     )
     prefixes = common_prefixes(suffixes.select("rank", F.col("run.symbol").alias("head")))
     occurrences = store(
-        suffixes.join(lcp_intervals(prefixes), "rank").select(
+        counted_join(suffixes, lcp_intervals(prefixes), ["rank"]).select(
             "length", "interval", "document", F.slice("run", 1, F.col("length")).alias("run")
         )
     )
@@ -125,7 +127,7 @@ def _copies(stretches: DataFrame, depth: int, store: Store) -> DataFrame:
         .where(F.col("count") > 1)
     )
     columns = ["document", "run", "earliest"]
-    parts = occurrences.join(firsts, ["length", "interval"]).select(columns)
+    parts = counted_join(occurrences, firsts, ["length", "interval"], counts=firsts).select(columns)
     return parts.unionByName(repeats.select(columns)).where(_place() > F.col("earliest"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tractwise.llm.corpus import digest, document_key
 from tractwise.llm.mentions import FORMATS, IDENTIFIER, find_mentions
 from tractwise.llm.scratch import Store, scratch_tables, stored
+from tractwise.operators.joins import counted_join
 
 _SPANS_TYPE = "array<struct<kind: string, start: int, end: int, score: double>>"
 
@@ -43,7 +44,7 @@ class Bootstrap:
         total_before = 0.0
         for _ in range(self.passes):
             reliable = store(
-                edges.join(scores, "instance", "left")
+                counted_join(edges, scores, ["instance"], "left")
                 .groupBy("pattern")
                 .agg(confidence.alias("confidence"))
                 .where(F.col("confidence") >= self.min_confidence)
@@ -52,7 +53,7 @@ class Bootstrap:
             if total - total_before < _SETTLED:
                 break
             total_before = total
-            vouched = edges.join(reliable, "pattern").select(
+            vouched = counted_join(edges, reliable, ["pattern"]).select(
                 "instance", (self.decay * F.col("confidence")).alias("score")
             )
             best = F.max("score").alias("score")
@@ -84,9 +85,10 @@ def find_personal_data(
             seeds = seeds.union(known_values.select(digest("value")))
         edges = mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct()
         scores = bootstrap.scores(store(edges), store(seeds.distinct()), store)
-        spans = stored(_spans_by_text(mentions.join(scores, "instance")), "personal-data")
-    rows = docs.select(F.inline(F.array(document_key(doc_id, text))))
-    return rows.join(spans, "digest", "left").select(
+        spans = _spans_by_text(counted_join(mentions, scores, ["instance"]))
+        rows = store(docs.select(F.inline(F.array(document_key(doc_id, text)))))
+        found = stored(counted_join(rows, spans, ["digest"], "left"), "personal-data")
+    return found.select(
         F.col("id").alias(doc_id), F.coalesce("spans", F.array().cast(_SPANS_TYPE)).alias("spans")
     )
 

@@ -23,6 +23,7 @@ from tractwise.llm.corpus import digest, document_key, text_or_empty
 from tractwise.llm.minhash import Banding, Shingles
 from tractwise.llm.rows import packed, unpacked
 from tractwise.llm.scratch import Store, scratch_tables, stored
+from tractwise.operators.joins import counted_join
 
 _SLICE_BYTES = 2 * 1024 * 1024
 
@@ -73,9 +74,10 @@ class JaccardJoin:
         with scratch_tables(docs.sparkSession, "jaccard-join") as store:
             nodes = store(_nodes(self._signatures(docs)))
             schema = "left long, right long, similarity double"
-            links = self._verified(docs, nodes, _pairs_of_tile, schema, store)
+            links = found = store(self._verified(docs, nodes, _pairs_of_tile, schema, store))
             for side in ("left", "right"):
-                links = links.join(nodes.select("node", "document").toDF(side, f"{side}_key"), side)
+                keys = nodes.select("node", "document").toDF(side, f"{side}_key")
+                links = counted_join(links, keys, [side], counts=found.groupBy(side).count())
             named = links.select(
                 F.least("left_key", "right_key")["id"].alias("left_id"),
                 F.greatest("left_key", "right_key")["id"].alias("right_id"),
@@ -99,10 +101,8 @@ class JaccardJoin:
                     (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
                 )
             )
-            leaders = store(linked.groupBy("component").agg(F.min("document").alias("leader")))
-            texts = linked.join(leaders, "component").select("document.digest", "leader", "n_links")
-            rows = signatures.select("document", "document.digest").join(texts, "digest", "left")
-            classified = rows.select(
+            rows = signatures.select("document", "document.digest")
+            classified = counted_join(rows, _leaders(linked, store), ["digest"], "left").select(
                 "document",
                 F.coalesce("leader", "document").alias("leader"),
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -121,24 +121,16 @@ class JaccardJoin:
             map_texts(band_hashes, self.text, "array<long>", _SLICE_BYTES).alias("bands"),
         )
 
-    def _buckets(self, members: DataFrame) -> DataFrame:
+    def _blocks(self, buckets: DataFrame) -> DataFrame:
         """The buckets that have pairs of their own to verify, and their numbers of ``blocks``.
 
         A bucket with the very same members as one in an earlier band has none.
         """
-        needed = F.greatest(F.col("size") / self.block_texts, F.col("bytes") / self.block_bytes)
+        needed = F.greatest(F.col("count") / self.block_texts, F.col("bytes") / self.block_bytes)
         return (
-            members.groupBy("band", "bucket")
-            .agg(
-                F.count("*").alias("size"),
-                F.sum("bytes").alias("bytes"),
-                F.min("node").alias("lowest"),
-                F.bit_xor(F.xxhash64("node")).alias("membership"),
-            )
-            .where(F.col("size") > 1)
-            .groupBy("size", "bytes", "lowest", "membership")
+            buckets.groupBy("count", "bytes", "lowest", "membership")
             .agg(F.min("band").alias("band"), F.min_by("bucket", "band").alias("bucket"))
-            .select("band", "bucket", F.least(F.ceil(needed), "size").cast("int").alias("blocks"))
+            .select("band", "bucket", F.least(F.ceil(needed), "count").cast("int").alias("blocks"))
         )
 
     def _verified(
@@ -146,8 +138,9 @@ class JaccardJoin:
     ) -> DataFrame:
         """What ``report`` makes of each tile and the matrix of the similarities of its links."""
         members = nodes.select("node", "bytes", F.posexplode("bands").alias("band", "bucket"))
+        shared = store(_shared_buckets(members))
         candidates = (
-            members.join(store(self._buckets(members)), ["band", "bucket"])
+            counted_join(members, self._blocks(shared), ["band", "bucket"], counts=shared)
             .groupBy("node")
             .agg(F.collect_list(F.struct("band", "bucket", "blocks")).alias("buckets"))
             .join(nodes, "node")
@@ -192,6 +185,28 @@ def _nodes(signatures: DataFrame) -> DataFrame:
     )
 
 
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several members: their ``count``, their ``bytes`` and a mark of the set."""
+    return (
+        members.groupBy("band", "bucket")
+        .agg(
+            F.count("*").alias("count"),
+            F.sum("bytes").alias("bytes"),
+            F.min("node").alias("lowest"),
+            F.bit_xor(F.xxhash64("node")).alias("membership"),
+        )
+        .where(F.col("count") > 1)
+    )
+
+
+def _leaders(linked: DataFrame, store: Store) -> DataFrame:
+    """Per text its ``digest``, its ``n_links`` and the first document of its component."""
+    first, size = F.min("document").alias("leader"), F.count("*").alias("count")
+    leaders = store(linked.groupBy("component").agg(first, size))
+    led = counted_join(linked, leaders, ["component"], counts=leaders)
+    return led.select("document.digest", "leader", "n_links")
+
+
 def _pairs_of_tile(tile: pa.Table, links: np.ndarray) -> pa.Table:
     left, right = np.nonzero(np.triu(links))
     nodes = tile["node"].to_numpy()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tractwise.llm.numbering import block_of, with_total_before
 from tractwise.llm.scratch import Store
 from tractwise.operators.frames import union_all
+from tractwise.operators.joins import counted_join
 
 # Follows the last symbol of a sequence, and sorts before every rank.
 _END = -1
@@ -30,7 +31,7 @@ def suffix_ranks(sequences: DataFrame, store: Store) -> DataFrame:
     )
     settled, sorted_symbols = [], 1
     while True:
-        refined = store(_split_ties(tied, sorted_symbols))
+        refined = store(_split_ties(tied, sorted_symbols, store))
         ranks = union_all([*settled, refined]).select(*_SUFFIX, "rank")
         if refined.where("tied").isEmpty():
             return ranks
@@ -72,13 +73,12 @@ def lcp_intervals(prefixes: DataFrame) -> DataFrame:
     return numbered.select("rank", "length", (F.col("opened") + opens).alias("interval"))
 
 
-def _split_ties(tied: DataFrame, sorted_symbols: int) -> DataFrame:
+def _split_ties(tied: DataFrame, sorted_symbols: int, store: Store) -> DataFrame:
     """Order the suffixes of each rank by ``next``. Only distinct pairs of the two are sorted."""
-    pairs = tied.groupBy("rank", "next").agg(
-        F.count("*").alias("count"), F.max(F.col("size") - F.col("offset")).alias("longest")
-    )
+    longest = F.max(F.col("size") - F.col("offset")).alias("longest")
+    pairs = store(tied.groupBy("rank", "next").agg(F.count("*").alias("count"), longest))
     placed = with_total_before(pairs, "ahead", ["rank"], block_of("next"), ["next"], F.col("count"))
-    return tied.join(placed, ["rank", "next"]).select(
+    return counted_join(tied, placed, ["rank", "next"], counts=pairs).select(
         *_SUFFIX,
         "size",
         (F.col("rank") + F.col("ahead")).alias("rank"),

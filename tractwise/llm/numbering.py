@@ -10,33 +10,39 @@ from tractwise.llm.scratch import Store
 BLOCK_BITS = 16
 
 
-def block_of(number: str) -> Column:
-    """Cuts whole numbers into blocks of at most 65,536 consecutive values."""
-    return F.shiftright(number, BLOCK_BITS)
+def block_of(number: str, bits: int = BLOCK_BITS) -> Column:
+    """Cuts whole numbers into blocks of at most ``2 ** bits`` consecutive values."""
+    return F.shiftright(number, bits)
 
 
 def with_total_before(
-    df: DataFrame, name: str, by: Sequence[str], block: Column, order: Sequence[str], weight: Column
+    df: DataFrame,
+    name: str,
+    by: Sequence[str],
+    block: Column,
+    order: Sequence[str],
+    weight: Column,
+    levels: int = 1,
 ) -> DataFrame:
     """Add the summed ``weight`` of the rows that come before each row in its group.
 
     ``block`` must never fall along ``order``, and neither it nor ``by`` may be null. One task sorts
-    one block of a group; only the totals of its blocks meet in one place.
+    one block of a group; only the totals of its blocks meet in one place. With more ``levels``,
+    those totals are accumulated in blocks as well.
     """
-    blocked = df.withColumns({"_block": block, "_weight": weight})
 
-    def before(window) -> Column:
-        through = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("_weight").over(through) - F.col("_weight")
-
-    offsets = (
-        blocked.groupBy(*by, "_block")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(*by, "_block", before(Window.partitionBy(*by).orderBy("_block")).alias("_offset"))
-    )
-    in_block = before(Window.partitionBy(*by, "_block").orderBy(*order))
-    return blocked.join(offsets, [*by, "_block"]).select(
-        *df.columns, (F.col("_offset") + in_block).alias(name)
+    def before(*group: str) -> Column:
+        window = Window.partitionBy(*group).orderBy(*order)
+        return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)) - weight
+
+    if levels == 0:
+        return df.withColumn(name, before(*by))
+    part, total, offset = f"_block{levels}", f"_total{levels}", f"_offset{levels}"
+    blocked = df.withColumn(part, block)
+    sums = blocked.groupBy(*by, part).agg(F.sum(weight).alias(total))
+    offsets = with_total_before(sums, offset, by, block_of(part), [part], F.col(total), levels - 1)
+    return blocked.join(offsets, [*by, part]).select(
+        *df.columns, (F.col(offset) + before(*by, part)).alias(name)
     )
 
 

@@ -17,6 +17,9 @@ from tractwise.operators.joins import counted_join
 _END = -1
 _SUFFIX = ["sequence", "offset"]
 
+# Intervals are numbered in blocks of 1,024 ranks, so that even a short array keeps many tasks busy.
+_INTERVAL_BLOCK_BITS = 10
+
 
 def suffix_ranks(sequences: DataFrame, store: Store) -> DataFrame:
     """The ``rank`` of the suffix at each ``offset`` of each ``sequence`` with its ``symbols``.
@@ -65,11 +68,10 @@ def lcp_intervals(prefixes: DataFrame) -> DataFrame:
     An interval is a maximal stretch of the suffix array in which neighbours share at least
     ``length`` symbols. It holds all occurrences of one run of that many symbols.
     """
-    levels = prefixes.select(
-        "rank", "lcp", F.explode(F.sequence(F.lit(1), "reach")).alias("length")
-    )
+    runs = prefixes.select("rank", "lcp", F.explode(F.sequence(F.lit(1), "reach")).alias("length"))
     opens = (F.col("lcp") < F.col("length")).cast("int")
-    numbered = with_total_before(levels, "opened", ["length"], block_of("rank"), ["rank"], opens)
+    block = block_of("rank", _INTERVAL_BLOCK_BITS)
+    numbered = with_total_before(runs, "opened", ["length"], block, ["rank"], opens, levels=2)
     return numbered.select("rank", "length", (F.col("opened") + opens).alias("interval"))
 
 

@@ -33,6 +33,9 @@ ROW_GROUP = "census_tract"
 FOREST_SEED = 42
 SAVED_MODEL_ALPHA = 0.1
 
+# The split statistics that a forest's task gathers in one pass; few enough for the CPU's cache.
+_FOREST_STATISTICS_MB = 8
+
 # The depth and learning rate of each booster in the ensemble, and its weight.
 ENSEMBLE_MEMBERS = [(2, 0.2), (3, 0.1), (4, 0.05), (5, 0.01), (6, 0.01)]
 ENSEMBLE_WEIGHTS = [0.2, 0.2, 0.2, 0.2, 0.2]
@@ -53,7 +56,7 @@ def forest(
     trees: int, max_depth: int, min_leaf_fraction: float, max_features: str
 ) -> RandomForestRegressor:
     """A seeded forest whose splits may use 'all' features or the 'sqrt' of their number."""
-    return RandomForestRegressor(
+    estimator = RandomForestRegressor(
         labelCol=LABEL,
         numTrees=trees,
         maxDepth=max_depth,
@@ -61,6 +64,8 @@ def forest(
         featureSubsetStrategy=max_features,
         seed=FOREST_SEED,
     )
+    # Where nodes draw their features, taking them in other batches would change the draws.
+    return estimator.setMaxMemoryInMB(_FOREST_STATISTICS_MB) if max_features == "all" else estimator
 
 
 def small_network() -> NeuralNetwork:

@@ -24,6 +24,7 @@ from tractwise.plans.ingest import (
 from tractwise.plans.models import SCORED_COLUMNS
 from tractwise.plans.reports import report
 from tractwise.plans.searches import over_lasso_grid, search_lassos, weight_table
+from tractwise.session import wide_rows
 from tractwise.sources.catalog import DEFAULT_DATABASE, Database, write_partitioned
 from tractwise.sources.schemas import CRIME, Source
 from tractwise.sources.tables import tables_digest
@@ -96,7 +97,7 @@ class Chain:
         }[stage]
         number = 1 + max(output.last_number() for output in self._outputs.values())
         origin = self._input_digest() if stage == STAGES[0] else None
-        with self._outputs[stage].replacement(number, origin) as path:
+        with self._outputs[stage].replacement(number, origin) as path, wide_rows(self._spark):
             work(path)
 
     def _register(self, path: str) -> None:

@@ -1,6 +1,7 @@
 """A Spark session with settings that suit these jobs. The library also works on any other."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+
+# The JVM never compiles a method with more bytecode than this, but interprets it for every row.
+_COMPILED_METHOD_BYTES = 8_000
+
 
 def build_session(
     app_name: str = "tractwise",
@@ -30,3 +36,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """In this block, Spark fuses operators only as far as the JVM will compile the result.
+
+    Work on dozens of columns easily exceeds that. A limit that the session already has is kept.
+    """
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(METHOD_LIMIT_SETTING, str(_COMPILED_METHOD_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.unset(METHOD_LIMIT_SETTING)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tractwise.functions import quoted
+from tractwise.session import wide_rows
 from tractwise.sources.delimited import parsing_query, text_options
 from tractwise.sources.schemas import Source
 from tractwise.storage import absolute_path, shared_folder
@@ -125,7 +126,8 @@ def write_partitioned(df: DataFrame, folder: str, partition_by: Sequence[str]) -
     Rebalancing gathers a small partition into one file, and lets adaptive execution share a large
     one between as many tasks as its size calls for.
     """
-    df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
+    with wide_rows(df.sparkSession):
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
 
 
 def _literal(text: str) -> str:

@@ -30,6 +30,9 @@ _FIELD_RULES = {
 # A generated row id has the row's number within its task in these bits.
 _ROW_IN_TASK = 2**33 - 1
 
+# One file per task, and gzip at its fastest level.
+_WRITE_OPTIONS = {"maxRecordsPerFile": 0, "zlib.compress.level": "BEST_SPEED"}
+
 
 def split_fields(line: Column | str, separator: str) -> Column:
     """The fields of a line as an array; a trailing separator adds an empty one."""
@@ -123,21 +126,23 @@ def write_delimited(df: DataFrame, folder: str, source: Source) -> None:
     # Each task writes one file, so its first row brings the header along.
     is_first = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
     header = F.when(is_first, f"{source.header}\n").otherwise("")
-    fields = ", ".join(_field_text(field, source.separator) for field in source.schema)
-    line = F.concat_ws(source.separator, F.expr(f"array({fields})"))
+    fields = F.expr(f"array({', '.join(map(_field_text, source.schema))})")
+
+    def unbroken(text: Column) -> Column:
+        for character in (source.separator, "\r", "\n"):
+            text = F.replace(text, F.lit(character), F.lit(" "))
+        return text
+
+    # Spelt out for every field, the replacements make a method too long for the JVM to compile.
+    line = F.concat_ws(source.separator, F.transform(fields, unbroken))
     # This coalesce merges nothing, but keeps the planner from numbering literal rows as one task's.
     lines = df.coalesce(2**31 - 1).select(F.concat(header, line))
-    lines.write.option("maxRecordsPerFile", 0).text(folder, compression=source.compression)
+    lines.write.options(**_WRITE_OPTIONS).text(folder, compression=source.compression)
 
 
-def _field_text(field: StructField, separator: str) -> str:
+def _field_text(field: StructField) -> str:
     text = f"coalesce(cast({quoted(field.name)} AS STRING), '')"
-    if field.dataType == StringType():
-        for character in (separator, "\r", "\n"):
-            text = f"replace({text}, char({ord(character)}), ' ')"
-    if field.dataType == DoubleType():
-        text = _without_exponent(text)
-    return text
+    return _without_exponent(text) if field.dataType == DoubleType() else text
 
 
 def _without_exponent(number: str) -> str:
